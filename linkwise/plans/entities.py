@@ -220,9 +220,11 @@ def ambiguous_records(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("ID").agg(F.count_distinct("_cand").alias("entities"))
         .where(F.col("entities") >= 2)
     )
-    chosen = master.select("ID", F.col("EntityId").alias("chosen_entity"))
-    return cands.join(chosen, "ID").join(store.staging_with_ids().select(F.col("master_id").alias("ID"), "batch", "id"), "ID").select(
-        "batch", "id", "entities", "chosen_entity"
+    chosen = master.select(F.col("ID").alias("master_id"), F.col("EntityId").alias("chosen_entity"))
+    landed = store.staging_with_ids().select("master_id", "batch", "id")
+    return (
+        cands.withColumnRenamed("ID", "master_id").join(chosen, "master_id").join(landed, "master_id")
+        .select("batch", "id", "entities", "chosen_entity")
     )
 
 
@@ -280,7 +282,7 @@ def self_excluded_entities(spark: SparkSession, data_dir: str, as_of: dt.date =
     """Entities with an account whose self-exclusion (a valid yyyy-MM-dd date) is still in force on ``as_of``."""
     master = _master(spark, data_dir)
     text = F.col("SelfExcludedUntil")
-    until = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    until = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
     excluded = until >= F.lit(as_of)
     per_entity = master.groupBy("EntityId").agg(
         F.max(F.when(excluded, until)).alias("excluded_until"),

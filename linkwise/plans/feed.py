@@ -178,7 +178,7 @@ def column_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed column, a one-pass sketch estimate of its distinct non-null values."""
-    feed = read_feed(spark, data_dir)
-    sketch = feed.agg(*[F.approx_count_distinct(_as_text(c), SKETCH_RSD).alias(c) for c in FEED_COLUMNS])
-    cells = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("est_distinct")) for c in FEED_COLUMNS]))
-    return sketch.select(cells.alias("c")).select("c.column_name", "c.est_distinct")
+    cells = _unpivot_columns(read_feed(spark, data_dir))
+    return cells.groupBy("column_name").agg(
+        F.approx_count_distinct("value", SKETCH_RSD).cast("double").alias("est_distinct")
+    )
