@@ -301,3 +301,112 @@ SELECT DISTINCT batch FROM customer_feed WHERE batch IN (SELECT batch FROM batch
 # Line contents repeated in the same file.
 REPEATED_LINES_SQL = r"""
 SELECT *, count(*) AS copies FROM customer_feed GROUP BY ALL HAVING count(*) > 1"""
+
+# The resolved master as a named step, for reports over it.
+_MASTER_CTES = "WITH RECURSIVE" + _BASE_CTES + "," + _PAIR_CTES + ",\nmaster AS (" + _MASTER_SELECT + "\n)"
+
+# Master rows of the first label only (the base master).
+BASE_MASTER_SQL = _MASTER_CTES + "\nSELECT * FROM master WHERE load_seq = 1"
+
+# New master rows of the second label, resolved against the base master.
+SECOND_LOAD_SQL = _MASTER_CTES + "\nSELECT * FROM master WHERE load_seq = 2"
+
+# Root rows of the second label.
+SECOND_LOAD_ROOTS_SQL = _MASTER_CTES + "\nSELECT * FROM master WHERE load_seq = 2 AND RelatedID = -1"
+
+# Version rows of the second label.
+SECOND_LOAD_VERSIONS_SQL = _MASTER_CTES + "\nSELECT * FROM master WHERE load_seq = 2 AND RelatedID <> -1"
+
+# Highest master ID and row count.
+MASTER_HIGH_WATER_SQL = _MASTER_CTES + "\nSELECT coalesce(max(ID), -1) AS max_id, count(*) AS rows FROM master"
+
+# The ledger after resolving every label.
+LEDGER_SQL = "WITH" + _BASE_CTES + "\nSELECT batch, load_seq, first_landed_at FROM load_order"
+
+# The staging table after resolving every label.
+STAGING_SQL = "WITH" + _BASE_CTES + r"""
+SELECT id, Userid, SkinID, username, first_name, last_name, email, gender, ip_address, RegDate, RegIP,
+       LastIP, DOB, Postcode, MobilePhone, Landline, Address1, City, County, Country, SelfExcludedUntil,
+       Status, batch, load_seq
+FROM cleansed"""
+
+# Entities by number of master rows.
+ENTITY_SIZES_SQL = _MASTER_CTES + r"""
+SELECT rows_per_entity, count(*) AS entities
+FROM (SELECT EntityId, count(*) AS rows_per_entity FROM master GROUP BY EntityId) GROUP BY rows_per_entity"""
+
+# Per label: rows written, versions, roots, share of versions.
+MATCH_RATE_SQL = _MASTER_CTES + r"""
+SELECT o.batch, o.load_seq, count(m.ID) AS records,
+       count(m.ID) FILTER (WHERE m.RelatedID <> -1) AS versions,
+       count(m.ID) FILTER (WHERE m.RelatedID = -1) AS roots,
+       CASE WHEN count(m.ID) = 0 THEN 0.0
+            ELSE (count(m.ID) FILTER (WHERE m.RelatedID <> -1))::DOUBLE / count(m.ID) END AS match_rate
+FROM load_order o LEFT JOIN master m ON m.load_seq = o.load_seq
+GROUP BY o.batch, o.load_seq"""
+
+# Per label and rule: versions linked through that rule.
+RULE_HITS_SQL = _MASTER_CTES + r"""
+SELECT r.batch, l.rule_no, count(*) AS records
+FROM links l JOIN records r ON r.rid = l.rid GROUP BY r.batch, l.rule_no"""
+
+# Row number within entity and predecessor.
+VERSION_HISTORY_SQL = _MASTER_CTES + r"""
+SELECT ID, EntityId, row_number() OVER (PARTITION BY EntityId ORDER BY ID) AS version_no,
+       lag(ID) OVER (PARTITION BY EntityId ORDER BY ID) AS previous_id, load_seq
+FROM master"""
+
+# Golden record per entity.
+GOLDEN_VIEW_SQL = _MASTER_CTES + r""",
+ranked AS (SELECT *, row_number() OVER (PARTITION BY EntityId ORDER BY ID DESC) AS rn,
+                  count(*) OVER (PARTITION BY EntityId) AS n,
+                  min(load_seq) OVER (PARTITION BY EntityId) AS fl, max(load_seq) OVER (PARTITION BY EntityId) AS ll
+           FROM master),
+accts AS (SELECT EntityId, count(DISTINCT Userid) AS accounts FROM master GROUP BY EntityId)
+SELECT r.EntityId, r.ID AS latest_id, r.Userid, r.SkinID, r.username, r.first_name, r.last_name, r.email, r.DOB,
+       r.Postcode, r.MobilePhone, r.Landline, r.Address1, r.City, r.Country, r.SelfExcludedUntil, r.Status,
+       r.n AS rows, r.fl AS first_load_seq, r.ll AS last_load_seq, a.accounts
+FROM ranked r JOIN accts a ON a.EntityId = r.EntityId WHERE r.rn = 1"""
+
+# Entities linking two or more accounts.
+MULTI_ACCOUNT_SQL = _MASTER_CTES + r"""
+SELECT EntityId, count(DISTINCT Userid) AS accounts, count(DISTINCT SkinID) AS sites, count(*) AS rows
+FROM master GROUP BY EntityId HAVING count(DISTINCT Userid) >= 2"""
+
+# Cleansed mobiles on rows of two or more entities.
+SHARED_MOBILE_SQL = _MASTER_CTES + r"""
+SELECT MobilePhone, count(DISTINCT EntityId) AS entities, count(*) AS rows, count(DISTINCT Userid) AS accounts
+FROM master WHERE MobilePhone IS NOT NULL GROUP BY MobilePhone HAVING count(DISTINCT EntityId) >= 2"""
+
+# IP addresses used by ten or more entities.
+SHARED_IP_SQL = _MASTER_CTES + r"""
+SELECT ip_address, count(DISTINCT EntityId) AS entities, count(*) AS rows, count(DISTINCT first_name) AS first_names
+FROM master WHERE ip_address IS NOT NULL GROUP BY ip_address HAVING count(DISTINCT EntityId) >= 10"""
+
+# Version rows beside the rows they were linked to.
+REVIEW_EXPORT_SQL = _MASTER_CTES + r"""
+SELECT v.ID AS version_id, l.matched_id, v.EntityId, l.rule_no,
+       v.first_name, v.last_name, v.username, v.ip_address, v.DOB, v.City, v.Postcode, v.MobilePhone, v.Address1,
+       m.first_name AS first_name_matched, m.last_name AS last_name_matched, m.username AS username_matched,
+       m.ip_address AS ip_address_matched, m.DOB AS DOB_matched, m.City AS City_matched,
+       m.Postcode AS Postcode_matched, m.MobilePhone AS MobilePhone_matched, m.Address1 AS Address1_matched
+FROM links l JOIN master v ON v.ID = l.rid JOIN master m ON m.ID = l.matched_id"""
+
+# Master rows of loads that first landed by 2024-02-01 00:00:00.
+MASTER_AS_OF_SQL = _MASTER_CTES + r"""
+SELECT m.* FROM master m JOIN load_order o ON o.load_seq = m.load_seq
+WHERE o.first_landed_at <= TIMESTAMPTZ '2024-02-01 00:00:00+00'"""
+
+# Per (label, rule): unordered agreeing pairs within the label.
+WITHIN_LABEL_PAIRS_SQL = "WITH" + _BASE_CTES + r""",
+wp AS (
+    SELECT r.batch, 1 AS rule_no FROM records r JOIN records s ON r.batch = s.batch AND r.rid < s.rid AND r.first_name = s.first_name AND r.ip_address = s.ip_address
+    UNION ALL SELECT r.batch, 2 FROM records r JOIN records s ON r.batch = s.batch AND r.rid < s.rid AND r.first_name = s.first_name AND r.username = s.username
+    UNION ALL SELECT r.batch, 3 FROM records r JOIN records s ON r.batch = s.batch AND r.rid < s.rid AND r.first_name = s.first_name AND r.DOB = s.DOB AND r.City = s.City
+    UNION ALL SELECT r.batch, 4 FROM records r JOIN records s ON r.batch = s.batch AND r.rid < s.rid AND r.first_name = s.first_name AND r.Postcode = s.Postcode
+    UNION ALL SELECT r.batch, 5 FROM records r JOIN records s ON r.batch = s.batch AND r.rid < s.rid AND r.DOB = s.DOB AND r.Postcode = s.Postcode
+    UNION ALL SELECT r.batch, 6 FROM records r JOIN records s ON r.batch = s.batch AND r.rid < s.rid AND r.Address1 = s.Address1 AND r.Postcode = s.Postcode
+    UNION ALL SELECT r.batch, 7 FROM records r JOIN records s ON r.batch = s.batch AND r.rid < s.rid AND r.first_name = s.first_name AND r.last_name = s.last_name AND r.Address1 = s.Address1 AND r.City = s.City
+    UNION ALL SELECT r.batch, 8 FROM records r JOIN records s ON r.batch = s.batch AND r.rid < s.rid AND r.first_name = s.first_name AND r.MobilePhone = s.MobilePhone
+)
+SELECT batch, rule_no, count(*) AS pairs FROM wp GROUP BY batch, rule_no"""
