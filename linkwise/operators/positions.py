@@ -44,3 +44,28 @@ def with_positions(df: DataFrame, order: list[Column], name: str, start: int = 0
         .withColumn(name, (F.col("_pos_offset") + F.col("_pos_index") + F.lit(start)).cast("long"))
         .drop("_pos_part", "_pos_index", "_pos_offset")
     )
+
+
+def running_total(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` over this row and every row before it in ``order``.
+
+    Rows are ranged and summed per partition; each partition adds the totals
+    of the partitions before it, so no single task sees every row.
+    """
+    n = shuffle_partitions(df.sparkSession)
+    source = df.persist(StorageLevel.MEMORY_AND_DISK)
+    inside = Window.partitionBy("_rt_part").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    ranged = cut_lineage(
+        source.repartitionByRange(n, *order).withColumn("_rt_part", F.spark_partition_id()),
+        "running-total",
+    )
+    source.unpersist()
+    sums = ranged.groupBy("_rt_part").agg(F.sum(value).alias("_rt_sum"))
+    before = Window.orderBy("_rt_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.select("_rt_part", F.coalesce(F.sum("_rt_sum").over(before), F.lit(0)).alias("_rt_offset"))
+    # One row per partition: bounded by the partition count, safe to broadcast.
+    return (
+        ranged.join(F.broadcast(offsets), "_rt_part")
+        .withColumn(name, (F.col("_rt_offset") + F.sum(value).over(inside)).cast("long"))
+        .drop("_rt_part", "_rt_offset")
+    )

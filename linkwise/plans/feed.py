@@ -78,11 +78,15 @@ def arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Files that deliver a label again after its first landing, and whether their lines are the same."""
+    """Files that deliver a label again after its first landing, and whether their lines are the same.
+
+    A file's arrival is the earliest ``landed_at`` of its lines (a re-delivered
+    file can trickle in over several days) and its lines are all of them.
+    """
     feed = read_feed(spark, data_dir)
     arrivals = label_arrivals(feed)
     files = (
-        feed.groupBy("source_file", "batch", "landed_at").agg(F.count(F.lit(1)).alias("lines"))
+        feed.groupBy("source_file", "batch").agg(F.min("landed_at").alias("landed_at"), F.count(F.lit(1)).alias("lines"))
         .join(arrivals, "batch")
         .where(F.col("landed_at") > F.col("first_landed_at"))
     )
