@@ -169,6 +169,7 @@ def link_records(records: DataFrame, master: DataFrame | None = None, four_of_fi
     before = Window.partitionBy(*RULE_KEY).orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
 
     current: DataFrame | None = None
+    previous_total = None
     for rounds in range(1, MAX_ROUNDS + 1):
         def entity_of(df: DataFrame, id_col: str) -> DataFrame:
             if current is None:
@@ -196,21 +197,19 @@ def link_records(records: DataFrame, master: DataFrame | None = None, four_of_fi
                 .select("row_id", F.lit(FOUR_OF_FIVE_RULE).alias("rule_no"), F.least(F.col("m_best"), F.col("p")).alias("best"))
             )
             nxt = nxt.unionByName(via9)
-        nxt = nxt.select("row_id", "rule_no", F.col("best.M").alias("matched_id"), F.col("best.E").alias("EntityId"))
-        if current is None:
-            nxt = nxt.withColumn("changed", F.lit(True))
-        else:
-            prev = current.select("row_id", F.col("EntityId").alias("_prevE"))
-            nxt = nxt.join(prev, "row_id", "left").withColumn(
-                "changed", F.coalesce(F.col("_prevE") != F.col("EntityId"), F.lit(True))
-            ).drop("_prevE")
-        nxt = cut_lineage(nxt)
+        nxt = cut_lineage(
+            nxt.select("row_id", "rule_no", F.col("best.M").alias("matched_id"), F.col("best.E").alias("EntityId"))
+        )
         current = nxt
-        if nxt.where("changed").limit(1).count() == 0:
+        # Entities never increase from one round to the next, so an unchanged
+        # sum means no record changed: one aggregate instead of a join.
+        total = nxt.agg(F.sum(F.col("EntityId").cast("decimal(38,0)"))).first()[0]
+        if total == previous_total:
             log.info("entity links converged after %d rounds", rounds)
             break
+        previous_total = total
     assert current is not None
-    return current.drop("changed")
+    return current
 
 
 def _stamps(label: Column) -> list[Column]:

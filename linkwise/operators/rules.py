@@ -62,19 +62,19 @@ def _key_parts(cols: list[str]) -> list[Column]:
 
 
 def rule_keys(df: DataFrame, carry: list[str], rules: list[tuple[int, list[str]]] = EXACT_RULES) -> DataFrame:
-    """One row per (row of ``df``, rule whose columns are all non-null): ``carry..., rule_no, k1..k4``."""
-    branches = []
+    """One row per (row of ``df``, rule whose columns are all non-null): ``carry..., rule_no, k1..k4``.
+
+    One scan: each row emits an array with one key struct per rule (null
+    when a part is null), exploded and filtered.
+    """
+    keys = []
     for rule_no, cols in rules:
         present = F.lit(True)
         for c in cols:
             present = present & F.col(c).isNotNull()
-        branches.append(
-            df.where(present).select(*[F.col(c) for c in carry], F.lit(rule_no).alias("rule_no"), *_key_parts(cols))
-        )
-    out = branches[0]
-    for b in branches[1:]:
-        out = out.unionByName(b)
-    return out
+        keys.append(F.when(present, F.struct(F.lit(rule_no).alias("rule_no"), *_key_parts(cols))))
+    exploded = df.select(*[F.col(c) for c in carry], F.explode(F.array(*keys)).alias("_rk"))
+    return exploded.where(F.col("_rk").isNotNull()).select(*carry, *[F.col(f"_rk.{c}").alias(c) for c in RULE_KEY])
 
 
 def key_parts_array(rule_no_col: str = "rule_no") -> Column:

@@ -410,3 +410,25 @@ wp AS (
     UNION ALL SELECT r.batch, 8 FROM records r JOIN records s ON r.batch = s.batch AND r.rid < s.rid AND r.first_name = s.first_name AND r.MobilePhone = s.MobilePhone
 )
 SELECT batch, rule_no, count(*) AS pairs FROM wp GROUP BY batch, rule_no"""
+
+# Rule 9 pairs by a blocking different from the Spark job's: any pair agreeing on four of
+# the five fields agrees on first name or on last name.
+_RULE9_PAIRS = r"""
+    UNION ALL SELECT rid, sid, 9 FROM (
+        SELECT r.rid, s.rid AS sid,
+               CAST(coalesce(r.first_name = s.first_name, false) AS INTEGER)
+             + CAST(coalesce(r.last_name = s.last_name, false) AS INTEGER)
+             + CAST(coalesce(r.DOB = s.DOB, false) AS INTEGER)
+             + CAST(coalesce(r.email = s.email, false) AS INTEGER)
+             + CAST(coalesce(r.Postcode = s.Postcode, false) AS INTEGER) AS agree
+        FROM records r JOIN records s
+          ON s.load_seq < r.load_seq AND (r.first_name = s.first_name OR r.last_name = s.last_name)
+    ) WHERE agree >= 4
+),"""
+
+# The master after resolving every label with the four-of-five rule as rule 9.
+RESOLVED_MASTER_FOUR_OF_FIVE_SQL = RESOLVED_MASTER_SQL.replace(
+    "r.first_name = s.first_name AND r.MobilePhone = s.MobilePhone\n),",
+    "r.first_name = s.first_name AND r.MobilePhone = s.MobilePhone" + _RULE9_PAIRS,
+    1,
+)

@@ -87,10 +87,14 @@ class TableStore:
         return (int(row["s"]) if row["s"] is not None else 0, int(row["h"]) if row["h"] is not None else -1)
 
     def create(self) -> None:
-        """Create the empty tables when the store does not exist yet."""
-        for name, schema in (("master", MASTER_SCHEMA), ("staging", STORED_STAGING_SCHEMA), ("links", LINKS_SCHEMA)):
-            if not path_exists(self.spark, self.path(name)):
-                self.spark.createDataFrame([], schema).write.partitionBy("load_seq").parquet(self.path(name))
+        """Create the (empty) table folders when the store does not exist yet; readers apply the schemas."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for name in ("master", "staging", "links"):
+            hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
+            fs = hpath.getFileSystem(conf)
+            if not fs.exists(hpath):
+                fs.mkdirs(hpath)
 
     def write_loads(self, loads: DataFrame, master_rows: DataFrame, staging_rows: DataFrame, links: DataFrame,
                     before_ledger=None) -> None:

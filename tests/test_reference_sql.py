@@ -8,6 +8,7 @@ from linkwise.plans import cleansing, entities, feed, matching, reference_sql as
 
 CASES = [
     (resolution.resolve_all_batches, R.RESOLVED_MASTER_SQL),
+    (resolution.resolve_with_four_of_five, R.RESOLVED_MASTER_FOUR_OF_FIVE_SQL),
     (resolution.bootstrap_master, R.BASE_MASTER_SQL),
     (resolution.resolve_batch, R.SECOND_LOAD_SQL),
     (resolution.insert_roots, R.SECOND_LOAD_ROOTS_SQL),
