@@ -269,3 +269,46 @@ def resolve(records: DataFrame, master: DataFrame | None = None, four_of_five: b
     """Resolve the loads in ``records`` against ``master``: ``(new master rows, links)``."""
     links = link_records(records, master, four_of_five)
     return master_rows(records, links, master), links
+
+
+def reference_rows(records: DataFrame, master: DataFrame | None, first_id: int) -> DataFrame:
+    """Master rows of one load in the original application's row shapes.
+
+    Every (record, earlier master row, rule) pair adds a version row with the
+    matched row's entity, first-seen values and composite keys (inherited,
+    not recomputed), and every record also adds a root row.  Within the load,
+    IDs follow record order (``row_id``), then rule, then matched ID, with
+    the record's root last.  Versions are matched again by later loads, so
+    the row count grows geometrically with how often a customer reappears;
+    this mode is meant for small loads and audits of the original behaviour.
+    """
+    from linkwise.operators.positions import with_positions
+    from linkwise.schemas import COMPOSITE_KEYS
+
+    roots = root_rows(records).withColumn("_order", F.struct(
+        F.col("ID").alias("p"), F.lit(1).alias("kind"), F.lit(0).alias("rule_no"), F.lit(0).cast("long").alias("m")
+    ))
+    rows = roots
+    if master is not None:
+        inherited = [name for name, _ in ORIGINAL_COLUMNS] + [name for name, _ in COMPOSITE_KEYS]
+        matched = master.select(F.col("ID").alias("_mid"), F.col("EntityId").alias("_mE"), *[F.col(c).alias(f"_m_{c}") for c in inherited])
+        pairs = rule_keys(records, ["row_id"]).join(
+            rule_keys(master.withColumnRenamed("ID", "_mid"), ["_mid"]), RULE_KEY
+        ).select("row_id", "rule_no", "_mid")
+        versions = records.join(pairs, "row_id").join(matched, "_mid").select(
+            F.col("row_id").cast("long").alias("ID"),
+            *[F.col(c) for c in ATTRIBUTE_FIELDS],
+            F.col("_mE").cast("long").alias("RelatedID"),
+            F.col("_mE").cast("long").alias("EntityId"),
+            *[F.col(f"_m_{c}").alias(c) for c in inherited],
+            *_stamps(F.col("batch")),
+            F.lit("0").alias("CompareStatus"),
+            F.col("load_seq").cast("long").alias("load_seq"),
+            F.struct(F.col("row_id").alias("p"), F.lit(0).alias("kind"), F.col("rule_no").cast("int").alias("rule_no"),
+                     F.col("_mid").cast("long").alias("m")).alias("_order"),
+        )
+        rows = roots.unionByName(versions.select(*roots.columns))
+    numbered = with_positions(rows, [F.col("_order")], "_new_id", start=first_id)
+    return numbered.withColumn("ID", F.col("_new_id")).withColumn(
+        "EntityId", F.when(F.col("RelatedID") == -1, F.col("_new_id")).otherwise(F.col("EntityId"))
+    ).select(*MASTER_COLUMNS)

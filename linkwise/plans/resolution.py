@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linkwise.operators.loads import sequence_loads
 from linkwise.operators.records import prepare_records
-from linkwise.operators.resolve import resolve
+from linkwise.operators.resolve import reference_rows, resolve
 from linkwise.schemas import RECORD_FIELDS
 from linkwise.session import work_dir
 from linkwise.sources.store import TableStore
@@ -147,3 +147,33 @@ def resume_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
     resolve_loads_into(store, feed, plan, sequence_loads(feed.join(tracker, "batch", "left_semi")))
     resolve_pending(store, feed, plan)
     return store.master()
+
+
+def resolve_reference_pending(store: TableStore, feed: DataFrame, plan: DataFrame) -> None:
+    """Resolve pending labels one at a time in the original row shapes (see ``reference_rows``).
+
+    Each label's versions are matched by later labels, so labels are
+    resolved in sequence; root rows keep their own composite keys, versions
+    inherit the matched row's.
+    """
+    last_seq, _ = store.high_water()
+    loads = sequence_loads(feed, exclude=store.ledger(), first_seq=last_seq + 1)
+    for row in loads.orderBy("load_seq").collect():
+        load = loads.where(F.col("load_seq") == row["load_seq"])
+        seq, high = store.high_water()
+        master = store.master() if seq > 0 else None
+        records = prepare_records(feed, plan, load, first_id=0)
+        rows = reference_rows(records, master, first_id=high + 1)
+        staging = records.select(*RECORD_FIELDS, "batch", "load_seq", F.lit(None).cast("long").alias("master_id"))
+        links = store.links().limit(0)
+        store.write_loads(load, rows, staging, links)
+
+
+def resolve_reference_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every label resolved in the original row shapes: a version per pair and rule, a root per record.
+
+    Rows grow geometrically with customer reappearances; run it on small feeds.
+    """
+    store = new_store(spark)
+    resolve_reference_pending(store, read_feed(spark, data_dir), read_phone_plan(spark, data_dir))
+    return store.master()

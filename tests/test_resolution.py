@@ -131,3 +131,31 @@ def test_result_does_not_depend_on_partitioning(spark):
     a = _resolve(spark, feed).master()
     b = _resolve(spark, feed.repartition(13, "Postcode")).master()
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+
+
+def test_reference_row_shapes(spark):
+    from linkwise.plans.resolution import resolve_reference_pending
+
+    feed = feed_rows(spark, [l for l in LINEAGE_LINES if l["batch"] in (A, B)])
+    store = new_store(spark, "test")
+    resolve_reference_pending(store, feed, read_phone_plan(spark, data_dir()))
+    rows = sorted(store.master().collect(), key=lambda r: r.ID)
+    assert [r.ID for r in rows] == list(range(8))
+    # Load A: three roots.  Load B, record 1: rule 1 pair with row 0, rule 5 pair with row 1, then its root;
+    # records 2 and 3 match nothing and get roots only.
+    assert [(r.RelatedID, r.EntityId) for r in rows] == [(-1, 0), (-1, 1), (-1, 2), (0, 0), (1, 1), (-1, 5), (-1, 6), (-1, 7)]
+    assert rows[3].Firstname_Postcode == "Ann_AB1"          # inherited from the matched row
+    assert rows[5].Firstname_Postcode == "Ann_CD2"          # the root's own keys
+
+
+def test_four_of_five_links_what_exact_rules_miss(spark):
+    # Made-up people: the later record agrees on first name, last name, DOB and email, but on none of the exact rules.
+    lines = [
+        line(A, TA, "a.csv", "1", "Cy", "cy1", "10.1.1.1", "1990-02-02", "ZZ1", last_name="Ng", email="cy@ng.io"),
+        line(B, TB, "b.csv", "2", "Cy", "cy2", "10.1.1.2", "1990-02-02", "YY2", last_name="Ng", email="cy@ng.io"),
+    ]
+    feed = feed_rows(spark, lines)
+    plain = {r.ID: (r.RelatedID, r.EntityId) for r in _resolve(spark, feed).master().collect()}
+    with_rule9 = {r.ID: (r.RelatedID, r.EntityId) for r in _resolve(spark, feed, four_of_five=True).master().collect()}
+    assert plain == {0: (-1, 0), 1: (-1, 1)}
+    assert with_rule9 == {0: (-1, 0), 1: (0, 0)}
