@@ -149,14 +149,32 @@ def _four_of_five_links(records: DataFrame, master: DataFrame | None, unmatched:
     return heads, edges
 
 
-def link_records(records: DataFrame, master: DataFrame | None = None, four_of_five: bool = False) -> DataFrame:
+_LINKS_DDL = "row_id long, rule_no int, matched_id long, EntityId long"
+
+
+def link_records(records: DataFrame, master: DataFrame | None = None, four_of_five: bool = False,
+                 single_load: bool = False) -> DataFrame:
     """Best link of every matched record: ``row_id, rule_no, matched_id, EntityId``.
 
     ``records`` are cleansed records with unique ``row_id`` and ``load_seq``
     (later loads have higher IDs); ``master`` holds the rows of all earlier
-    loads.  Unmatched records are absent from the result.
+    loads.  Unmatched records are absent from the result.  With
+    ``single_load`` every candidate is a master row, so links come straight
+    from the master index without iterating.
     """
+    if single_load and master is None:
+        return records.sparkSession.createDataFrame([], _LINKS_DDL)
     exact = cut_lineage(best_exact_rule(records, master))
+    if single_load:
+        links = exact.select("row_id", F.col("rule_no").cast("int").alias("rule_no"),
+                             F.col("m_best.M").alias("matched_id"), F.col("m_best.E").alias("EntityId"))
+        if four_of_five:
+            unmatched = records.select("row_id").join(exact.select("row_id"), "row_id", "left_anti")
+            heads9, _ = _four_of_five_links(records, master, unmatched)
+            links = links.unionByName(heads9.select(
+                "row_id", F.lit(FOUR_OF_FIVE_RULE).alias("rule_no"),
+                F.col("m_best.M").alias("matched_id"), F.col("m_best.E").alias("EntityId")))
+        return cut_lineage(links)
     if four_of_five:
         unmatched = records.select("row_id").join(exact.select("row_id"), "row_id", "left_anti")
         heads9, edges9 = _four_of_five_links(records, master, unmatched)
@@ -265,9 +283,10 @@ def master_rows(records: DataFrame, links: DataFrame, master: DataFrame | None =
     return roots.unionByName(versions).select(*MASTER_COLUMNS)
 
 
-def resolve(records: DataFrame, master: DataFrame | None = None, four_of_five: bool = False) -> tuple[DataFrame, DataFrame]:
+def resolve(records: DataFrame, master: DataFrame | None = None, four_of_five: bool = False,
+            single_load: bool = False) -> tuple[DataFrame, DataFrame]:
     """Resolve the loads in ``records`` against ``master``: ``(new master rows, links)``."""
-    links = link_records(records, master, four_of_five)
+    links = link_records(records, master, four_of_five, single_load)
     return master_rows(records, links, master), links
 
 

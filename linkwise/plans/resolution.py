@@ -25,7 +25,8 @@ def resolve_loads_into(store: TableStore, feed: DataFrame, plan: DataFrame, load
     last_seq, high = store.high_water()
     master = store.master() if last_seq > 0 else None
     records = prepare_records(feed, plan, loads, first_id=high + 1)
-    rows, links = resolve(records, master, four_of_five)
+    single_load = loads.limit(2).count() == 1
+    rows, links = resolve(records, master, four_of_five, single_load)
     staging = records.select(*RECORD_FIELDS, "batch", "load_seq", F.col("row_id").alias("master_id"))
     link_rows = links.join(records.select("row_id", "load_seq"), "row_id").select(
         F.col("row_id").alias("ID"), F.col("rule_no").cast("int").alias("rule_no"), "matched_id", "EntityId", "load_seq"
