@@ -432,3 +432,123 @@ RESOLVED_MASTER_FOUR_OF_FIVE_SQL = RESOLVED_MASTER_SQL.replace(
     "r.first_name = s.first_name AND r.MobilePhone = s.MobilePhone" + _RULE9_PAIRS,
     1,
 )
+
+# Records whose earlier agreeing rows span two or more entities.
+AMBIGUOUS_RECORDS_SQL = _MASTER_CTES + r"""
+SELECT r.batch, r.id, count(DISTINCT m.EntityId) AS entities, me.EntityId AS chosen_entity
+FROM pairs p JOIN records r ON r.rid = p.rid JOIN master m ON m.ID = p.sid JOIN master me ON me.ID = p.rid
+GROUP BY p.rid, r.batch, r.id, me.EntityId HAVING count(DISTINCT m.EntityId) >= 2"""
+
+# Rows of different entities agreeing under a rule, all pairs of master rows (both directions of time).
+_ROW_AGREEMENT = r""",
+agree AS (
+    SELECT a.EntityId AS ea, b.EntityId AS eb, 1 AS rule_no FROM master a JOIN master b ON a.first_name = b.first_name AND a.ip_address = b.ip_address
+    UNION ALL SELECT a.EntityId, b.EntityId, 2 FROM master a JOIN master b ON a.first_name = b.first_name AND a.username = b.username
+    UNION ALL SELECT a.EntityId, b.EntityId, 3 FROM master a JOIN master b ON a.first_name = b.first_name AND a.DOB = b.DOB AND a.City = b.City
+    UNION ALL SELECT a.EntityId, b.EntityId, 4 FROM master a JOIN master b ON a.first_name = b.first_name AND a.Postcode = b.Postcode
+    UNION ALL SELECT a.EntityId, b.EntityId, 5 FROM master a JOIN master b ON a.DOB = b.DOB AND a.Postcode = b.Postcode
+    UNION ALL SELECT a.EntityId, b.EntityId, 6 FROM master a JOIN master b ON a.Address1 = b.Address1 AND a.Postcode = b.Postcode
+    UNION ALL SELECT a.EntityId, b.EntityId, 7 FROM master a JOIN master b ON a.first_name = b.first_name AND a.last_name = b.last_name AND a.Address1 = b.Address1 AND a.City = b.City
+    UNION ALL SELECT a.EntityId, b.EntityId, 8 FROM master a JOIN master b ON a.first_name = b.first_name AND a.MobilePhone = b.MobilePhone
+)"""
+
+# Pairs of distinct entities with agreeing rows, lowest rule.
+MERGE_CANDIDATES_SQL = _MASTER_CTES + _ROW_AGREEMENT + r"""
+SELECT ea AS entity_a, eb AS entity_b, min(rule_no) AS rule_no FROM agree WHERE ea < eb GROUP BY ea, eb"""
+
+# Connected components of the entity agreement graph.
+ENTITY_CLUSTERS_SQL = _MASTER_CTES + _ROW_AGREEMENT + r""",
+edge AS (SELECT DISTINCT ea, eb FROM agree WHERE ea <> eb),
+reachable(e, o) AS (
+    SELECT DISTINCT EntityId, EntityId FROM master
+    UNION
+    SELECT r.e, g.eb FROM reachable r JOIN edge g ON g.ea = r.o
+),
+cluster AS (SELECT e AS EntityId, min(o) AS cluster_id FROM reachable GROUP BY e)
+SELECT EntityId, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM cluster"""
+
+# Violations of each structural law of the master.
+INTEGRITY_SQL = _MASTER_CTES + r""",
+roots AS (SELECT ID FROM master WHERE RelatedID = -1)
+SELECT 'duplicate_id' AS check_name, coalesce((SELECT sum(n) FROM (SELECT count(*) AS n FROM master GROUP BY ID HAVING count(*) > 1)), 0) AS violations
+UNION ALL SELECT 'root_shape', count(*) FROM master WHERE RelatedID = -1 AND (EntityId <> ID OR CompareStatus IS NOT NULL)
+UNION ALL SELECT 'version_shape', count(*) FROM master WHERE RelatedID <> -1 AND (RelatedID <> EntityId OR CompareStatus IS DISTINCT FROM '0')
+UNION ALL SELECT 'orphan_version', count(*) FROM master WHERE EntityId NOT IN (SELECT ID FROM roots)
+UNION ALL SELECT 'version_before_root', count(*) FROM master m WHERE RelatedID <> -1 AND ID < EntityId AND EntityId IN (SELECT ID FROM roots)
+UNION ALL SELECT 'null_id', count(*) FROM master WHERE ID IS NULL"""
+
+# Version rows and the tracked attributes differing from first-seen values.
+ATTRIBUTE_CHANGES_SQL = _MASTER_CTES + r""",
+v AS (SELECT ID, EntityId, list_filter([
+        CASE WHEN email IS DISTINCT FROM OriginalEmail THEN 'email' END,
+        CASE WHEN first_name IS DISTINCT FROM OriginalFirstname THEN 'first_name' END,
+        CASE WHEN last_name IS DISTINCT FROM OriginalLastname THEN 'last_name' END,
+        CASE WHEN RegDate IS DISTINCT FROM OriginalRegDate THEN 'RegDate' END,
+        CASE WHEN DOB IS DISTINCT FROM OriginalDOB THEN 'DOB' END,
+        CASE WHEN Postcode IS DISTINCT FROM OriginalPostcode THEN 'Postcode' END,
+        CASE WHEN MobilePhone IS DISTINCT FROM OriginalMobilePhone THEN 'MobilePhone' END,
+        CASE WHEN Address1 IS DISTINCT FROM OriginalAddress1 THEN 'Address1' END,
+        CASE WHEN City IS DISTINCT FROM OriginalCity THEN 'City' END], lambda x: x IS NOT NULL) AS changed
+      FROM master WHERE RelatedID <> -1)
+SELECT ID, EntityId, changed, CAST(len(changed) AS INTEGER) AS n_changed FROM v"""
+
+# Entities with a self-exclusion in force on 2024-04-30.
+SELF_EXCLUDED_SQL = _MASTER_CTES + r""",
+x AS (SELECT *, CASE WHEN regexp_full_match(SelfExcludedUntil, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                     THEN TRY_CAST(SelfExcludedUntil AS DATE) END AS until FROM master)
+SELECT EntityId, max(until) FILTER (WHERE until >= DATE '2024-04-30') AS excluded_until,
+       count(*) FILTER (WHERE until >= DATE '2024-04-30') AS excluded_rows, count(*) AS rows,
+       count(DISTINCT Userid) AS accounts
+FROM x GROUP BY EntityId HAVING count(*) FILTER (WHERE until >= DATE '2024-04-30') > 0"""
+
+# Best link per incoming record against the base master, with candidate entities.
+BEST_LINK_SQL = "WITH" + _BASE_CTES + r""",
+base AS (SELECT * FROM records WHERE load_seq = 1),
+incoming AS (SELECT * FROM records WHERE load_seq > 1),
+p AS (
+    SELECT i.rid, i.batch, i.id, b.rid AS matched_id, r.rule_no
+    FROM incoming i JOIN base b ON true JOIN (SELECT unnest(range(1, 9)) AS rule_no) r ON true
+    WHERE CASE r.rule_no
+        WHEN 1 THEN i.first_name = b.first_name AND i.ip_address = b.ip_address
+        WHEN 2 THEN i.first_name = b.first_name AND i.username = b.username
+        WHEN 3 THEN i.first_name = b.first_name AND i.DOB = b.DOB AND i.City = b.City
+        WHEN 4 THEN i.first_name = b.first_name AND i.Postcode = b.Postcode
+        WHEN 5 THEN i.DOB = b.DOB AND i.Postcode = b.Postcode
+        WHEN 6 THEN i.Address1 = b.Address1 AND i.Postcode = b.Postcode
+        WHEN 7 THEN i.first_name = b.first_name AND i.last_name = b.last_name AND i.Address1 = b.Address1 AND i.City = b.City
+        WHEN 8 THEN i.first_name = b.first_name AND i.MobilePhone = b.MobilePhone END
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY rule_no, matched_id) AS rn,
+                  count(DISTINCT matched_id) OVER (PARTITION BY rid) AS candidates FROM p)
+SELECT batch, id, matched_id, matched_id AS entity_id, rule_no, candidates FROM ranked WHERE rn = 1"""
+
+# Positions of accepted first-landed lines in (label order, id, other conformed columns) order.
+LINE_IDS_SQL = "WITH" + _BASE_CTES + r"""
+SELECT batch, id, row_number() OVER (ORDER BY load_seq,
+    id ASC NULLS FIRST, Userid ASC NULLS FIRST, SkinID ASC NULLS FIRST, username ASC NULLS FIRST,
+    first_name ASC NULLS FIRST, last_name ASC NULLS FIRST, email ASC NULLS FIRST, gender ASC NULLS FIRST,
+    ip_address ASC NULLS FIRST, RegDate ASC NULLS FIRST, RegIP ASC NULLS FIRST, LastIP ASC NULLS FIRST,
+    DOB ASC NULLS FIRST, Postcode ASC NULLS FIRST, MobilePhone ASC NULLS FIRST, Landline ASC NULLS FIRST,
+    Address1 ASC NULLS FIRST, City ASC NULLS FIRST, County ASC NULLS FIRST, Country ASC NULLS FIRST,
+    SelfExcludedUntil ASC NULLS FIRST, Status ASC NULLS FIRST, batch, source_file, landed_at) - 1 AS ID
+FROM first_lines"""
+
+# Accepted lines with typed ids.
+CONFORMED_LINES_SQL = "WITH" + _BASE_CTES + "\nSELECT * FROM conformed"
+
+# The master after a stop (ledger labels first, in arrival order) and a resume (the other labels, in arrival order).
+RESUMED_MASTER_SQL = RESOLVED_MASTER_SQL.replace(
+    "row_number() OVER (ORDER BY first_landed_at, batch) AS load_seq FROM arrivals",
+    "row_number() OVER (ORDER BY batch NOT IN (SELECT batch FROM batch_tracker), first_landed_at, batch) AS load_seq FROM arrivals",
+    1,
+)
+
+# Labels first landing over an hour after their own time, and labels that overtook them.
+LATE_LABELS_SQL = r"""
+WITH a AS (SELECT batch, try_strptime(batch, '%Y_%m_%d_%H_%M_%S') AS label_time, min(landed_at) AS first_landed_at
+           FROM customer_feed GROUP BY batch),
+b AS (SELECT * FROM a WHERE label_time IS NOT NULL)
+SELECT x.batch, x.label_time, x.first_landed_at,
+       CAST(epoch(x.first_landed_at) - epoch(x.label_time) AS BIGINT) AS delay_seconds,
+       (SELECT count(*) FROM b y WHERE y.label_time > x.label_time AND y.first_landed_at < x.first_landed_at) AS overtaken
+FROM b x WHERE epoch(x.first_landed_at) - epoch(x.label_time) > 3600"""

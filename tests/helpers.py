@@ -1,5 +1,7 @@
 """Helpers shared by the tests: comparing Spark results with DuckDB results as multisets."""
 
+import datetime as dt
+
 import duckdb
 import pandas as pd
 
@@ -24,6 +26,10 @@ def _cell(v):
         v = v.tolist()
     if isinstance(v, pd.Timestamp):
         v = v.tz_convert(None) if v.tzinfo is not None else v
+    elif isinstance(v, dt.datetime):
+        v = pd.Timestamp(v)
+    elif isinstance(v, dt.date):
+        v = pd.Timestamp(v)
     return str(v)
 
 

@@ -42,6 +42,16 @@ CASES = [
     (entities.match_review_export, R.REVIEW_EXPORT_SQL),
     (entities.master_as_of_batch, R.MASTER_AS_OF_SQL),
     (entities.within_batch_duplicates, R.WITHIN_LABEL_PAIRS_SQL),
+    (entities.ambiguous_records, R.AMBIGUOUS_RECORDS_SQL),
+    (entities.entity_merge_candidates, R.MERGE_CANDIDATES_SQL),
+    (entities.transitive_entity_clusters, R.ENTITY_CLUSTERS_SQL),
+    (entities.master_integrity_check, R.INTEGRITY_SQL),
+    (entities.version_attribute_changes, R.ATTRIBUTE_CHANGES_SQL),
+    (entities.self_excluded_entities, R.SELF_EXCLUDED_SQL),
+    (matching.best_link_per_record, R.BEST_LINK_SQL),
+    (feed.ingest_landed_csv, R.CONFORMED_LINES_SQL),
+    (resolution.resume_after_stop, R.RESUMED_MASTER_SQL),
+    (feed.late_batches, R.LATE_LABELS_SQL),
 ]
 
 
@@ -51,3 +61,12 @@ def test_matches_reference(spark, job, sql):
     got = job(spark, folder).toPandas()
     expected = duckdb_over(folder).sql(sql).df()
     assert_same_rows(got, expected)
+
+
+def test_assign_ids_matches_reference(spark):
+    # The reference names its id column ID_1: DuckDB, like Spark, folds case, so compare by position.
+    folder = data_dir("sf0.001")
+    got = matching.assign_ids(spark, folder).toPandas()
+    expected = duckdb_over(folder).sql(R.LINE_IDS_SQL).df()
+    got.columns = expected.columns = ["batch", "id", "position"]
+    assert_same_rows(got, expected)
