@@ -552,3 +552,103 @@ SELECT x.batch, x.label_time, x.first_landed_at,
        CAST(epoch(x.first_landed_at) - epoch(x.label_time) AS BIGINT) AS delay_seconds,
        (SELECT count(*) FROM b y WHERE y.label_time > x.label_time AND y.first_landed_at < x.first_landed_at) AS overtaken
 FROM b x WHERE epoch(x.first_landed_at) - epoch(x.label_time) > 3600"""
+
+# Base-master pairs of one exact rule.
+def single_rule_pairs_sql(rule_no: int) -> str:
+    return f"SELECT batch, id, matched_id, entity_id FROM ({BASE_RULE_PAIRS_SQL}) WHERE rule_no = {int(rule_no)}"
+
+
+NAME_IP_PAIRS_SQL = single_rule_pairs_sql(1)
+NAME_USERNAME_PAIRS_SQL = single_rule_pairs_sql(2)
+NAME_DOB_CITY_PAIRS_SQL = single_rule_pairs_sql(3)
+NAME_POSTCODE_PAIRS_SQL = single_rule_pairs_sql(4)
+DOB_POSTCODE_PAIRS_SQL = single_rule_pairs_sql(5)
+ADDRESS_POSTCODE_PAIRS_SQL = single_rule_pairs_sql(6)
+FULLNAME_ADDRESS_PAIRS_SQL = single_rule_pairs_sql(7)
+NAME_MOBILE_PAIRS_SQL = single_rule_pairs_sql(8)
+
+# The nine composite keys of every cleansed line.
+COMPOSITE_KEYS_SQL = "SELECT id, batch, " + r"""
+       first_name || '_' || last_name || '_' || RegIP AS Firstname_Lastname_RegIP,
+       first_name || '_' || last_name || '_' || LastIP AS Firstname_Lastname_LastIP,
+       first_name || '_' || last_name || '_' || username AS Firstname_Lastname_Username,
+       first_name || '_' || DOB || '_' || City AS Firstname_DOB_City,
+       first_name || '_' || Postcode AS Firstname_Postcode,
+       first_name || '_' || MobilePhone AS Firstname_Mobilephone,
+       DOB || '_' || Postcode AS DOB_Postcode,
+       Address1 || '_' || Postcode AS Address1_Postcode,
+       first_name || '_' || last_name || '_' || Address1 || '_' || City AS Firstname_Lastname_Address1_City
+FROM (""" + CLEANSED_FEED_SQL + ")"
+
+# Mobiles whose calling code differs from their region's.
+PHONE_COUNTRY_MISMATCH_SQL = "WITH" + _BASE_CTES + r"""
+SELECT c.Country, m.cc AS calling_code, count(*) AS records
+FROM conformed c JOIN phone_plan p ON p.region = c.Country
+JOIN mobile_clean m ON m.MobilePhone = c.MobilePhone AND m.Country = c.Country
+WHERE m.mobile_clean IS NOT NULL AND m.cc <> p.calling_code
+GROUP BY c.Country, m.cc"""
+
+# Per country as written: records with usable email, landline and mobile.
+CONTACT_QUALITY_SQL = "WITH" + _BASE_CTES + r""",
+f AS (
+    SELECT c.Country,
+           coalesce(regexp_full_match(c.email, '[A-Za-z0-9.+_-]+@[A-Za-z0-9._-]+[.][a-zA-Z]*'), false) AS e,
+           coalesce(length(replace(c.Landline, '-', '')) = 10, false) AS l,
+           coalesce(m.mobile_valid, false) AS m
+    FROM conformed c LEFT JOIN mobile_clean m ON m.MobilePhone = c.MobilePhone AND m.Country IS NOT DISTINCT FROM c.Country
+)
+SELECT Country, count(*) AS records, count(*) FILTER (WHERE e) AS valid_email, count(*) FILTER (WHERE l) AS valid_landline,
+       count(*) FILTER (WHERE m) AS valid_mobile, count(*) FILTER (WHERE NOT (e OR l OR m)) AS no_contact
+FROM f GROUP BY Country"""
+
+# Per landed column: lines, nulls, distinct values, longest value.
+_PROFILED = [
+    "id", "Userid", "SkinID", "username", "first_name", "last_name", "email", "gender", "ip_address", "RegDate",
+    "RegIP", "LastIP", "DOB", "Postcode", "MobilePhone", "Landline", "Address1", "City", "County", "Country",
+    "SelfExcludedUntil", "Status", "batch", "source_file", "landed_at",
+]
+COLUMN_PROFILE_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS column_name, count(*) AS lines, count(*) - count({c}) AS nulls, "
+    f"count(DISTINCT {c}) AS distinct_values, "
+    + ("CAST(NULL AS INTEGER)" if c == "landed_at" else f"CAST(max(length({c})) AS INTEGER)")
+    + " AS max_length FROM customer_feed"
+    for c in _PROFILED
+)
+
+
+# Files delivering a label again, and whether their lines equal the first delivery's.
+REDELIVERED_FILES_SQL = r"""
+WITH files AS (SELECT source_file, batch, min(landed_at) AS landed_at, count(*) AS lines FROM customer_feed GROUP BY ALL),
+firsts AS (SELECT batch, min(landed_at) AS first_landed_at FROM customer_feed GROUP BY batch),
+again AS (SELECT f.*, a.first_landed_at FROM files f JOIN firsts a USING (batch) WHERE f.landed_at > a.first_landed_at),
+mine AS (SELECT g.source_file AS k, c.* EXCLUDE (source_file, landed_at), count(*) AS n
+         FROM again g JOIN customer_feed c ON c.source_file = g.source_file GROUP BY ALL),
+orig AS (SELECT g.source_file AS k, c.* EXCLUDE (source_file, landed_at), count(*) AS n
+         FROM again g JOIN customer_feed c ON c.batch = g.batch AND c.landed_at = g.first_landed_at GROUP BY ALL),
+diff AS (SELECT k FROM (SELECT * FROM mine EXCEPT SELECT * FROM orig) UNION SELECT k FROM (SELECT * FROM orig EXCEPT SELECT * FROM mine))
+SELECT source_file, batch, landed_at, first_landed_at, lines, source_file NOT IN (SELECT k FROM diff) AS same_lines FROM again"""
+
+# Standing counts.
+ROW_COUNTS_SQL = _MASTER_CTES + r""",
+rp AS (SELECT rule_no, count(*) AS n FROM (""" + BASE_RULE_PAIRS_SQL.replace("WITH" + _BASE_CTES + ",", "WITH ", 1) + r""") GROUP BY rule_no)
+SELECT 'master_rows' AS measure, (SELECT count(*) FROM master) AS n
+UNION ALL SELECT 'raw_lines', (SELECT count(*) FROM customer_feed)
+UNION ALL SELECT 'pending_lines', (SELECT count(*) FROM customer_feed WHERE batch NOT IN (SELECT batch FROM batch_tracker))
+UNION ALL SELECT 'entities', (SELECT count(DISTINCT EntityId) FROM master)
+UNION ALL SELECT 'rule_' || r.rule_no, coalesce(rp.n, 0) FROM (SELECT unnest(range(1, 9)) AS rule_no) r LEFT JOIN rp USING (rule_no)"""
+
+# Ten most frequent key values per rule over first-landed cleansed records.
+HOT_KEYS_SQL = "WITH" + _BASE_CTES + r""",
+k AS (
+    SELECT 1 AS rule_no, [first_name, ip_address] AS key_parts FROM cleansed WHERE first_name IS NOT NULL AND ip_address IS NOT NULL
+    UNION ALL SELECT 2, [first_name, username] FROM cleansed WHERE first_name IS NOT NULL AND username IS NOT NULL
+    UNION ALL SELECT 3, [first_name, DOB, City] FROM cleansed WHERE first_name IS NOT NULL AND DOB IS NOT NULL AND City IS NOT NULL
+    UNION ALL SELECT 4, [first_name, Postcode] FROM cleansed WHERE first_name IS NOT NULL AND Postcode IS NOT NULL
+    UNION ALL SELECT 5, [DOB, Postcode] FROM cleansed WHERE DOB IS NOT NULL AND Postcode IS NOT NULL
+    UNION ALL SELECT 6, [Address1, Postcode] FROM cleansed WHERE Address1 IS NOT NULL AND Postcode IS NOT NULL
+    UNION ALL SELECT 7, [first_name, last_name, Address1, City] FROM cleansed WHERE first_name IS NOT NULL AND last_name IS NOT NULL AND Address1 IS NOT NULL AND City IS NOT NULL
+    UNION ALL SELECT 8, [first_name, MobilePhone] FROM cleansed WHERE first_name IS NOT NULL AND MobilePhone IS NOT NULL
+),
+c AS (SELECT rule_no, key_parts, count(*) AS records FROM k GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY rule_no ORDER BY records DESC, key_parts ASC) AS rank FROM c)
+SELECT CAST(rule_no AS INTEGER) AS rule_no, CAST(rank AS INTEGER) AS rank, key_parts, records FROM r WHERE rank <= 10"""

@@ -52,6 +52,21 @@ CASES = [
     (feed.ingest_landed_csv, R.CONFORMED_LINES_SQL),
     (resolution.resume_after_stop, R.RESUMED_MASTER_SQL),
     (feed.late_batches, R.LATE_LABELS_SQL),
+    (matching.match_name_ip, R.NAME_IP_PAIRS_SQL),
+    (matching.match_name_username, R.NAME_USERNAME_PAIRS_SQL),
+    (matching.match_name_dob_city, R.NAME_DOB_CITY_PAIRS_SQL),
+    (matching.match_name_postcode, R.NAME_POSTCODE_PAIRS_SQL),
+    (matching.match_dob_postcode, R.DOB_POSTCODE_PAIRS_SQL),
+    (matching.match_address_postcode, R.ADDRESS_POSTCODE_PAIRS_SQL),
+    (matching.match_fullname_address, R.FULLNAME_ADDRESS_PAIRS_SQL),
+    (matching.match_name_mobile, R.NAME_MOBILE_PAIRS_SQL),
+    (cleansing.composite_keys, R.COMPOSITE_KEYS_SQL),
+    (cleansing.phone_country_mismatch, R.PHONE_COUNTRY_MISMATCH_SQL),
+    (cleansing.contact_quality_by_country, R.CONTACT_QUALITY_SQL),
+    (feed.column_null_profile, R.COLUMN_PROFILE_SQL),
+    (feed.redelivered_files, R.REDELIVERED_FILES_SQL),
+    (entities.row_counts, R.ROW_COUNTS_SQL),
+    (entities.hot_match_keys, R.HOT_KEYS_SQL),
 ]
 
 
