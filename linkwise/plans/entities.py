@@ -204,27 +204,62 @@ def _entity_keys(master: DataFrame) -> DataFrame:
     )
 
 
+def _entities_before(keys: DataFrame, entity_keys: DataFrame) -> DataFrame:
+    """For each (rule key, load) of ``keys``: how many entities showed that key in an earlier load.
+
+    Entities are counted per (key, first load) and summed in load order; the
+    record loads are deduplicated first, so a key shared by a third of all
+    records is one short sequence of (load, count) rows, never a pair list.
+    """
+    firsts = entity_keys.groupBy(*RULE_KEY, F.col("first_seq").alias("seq")).agg(F.count(F.lit(1)).alias("cnt"))
+    probes = keys.select(*RULE_KEY, F.col("load_seq").alias("seq")).distinct().withColumn("cnt", F.lit(None).cast("long"))
+    # At equal load a probe sorts first, so entities first seen in the record's own load are not counted.
+    ordered = firsts.withColumn("_probe", F.lit(1)).unionByName(probes.withColumn("_probe", F.lit(0)))
+    running = Window.partitionBy(*RULE_KEY).orderBy("seq", "_probe").rowsBetween(Window.unboundedPreceding, 0)
+    counted = ordered.withColumn("n_before", F.coalesce(F.sum("cnt").over(running), F.lit(0)))
+    return counted.where(F.col("_probe") == 0).select(*RULE_KEY, F.col("seq").alias("load_seq"), "n_before")
+
+
 def ambiguous_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records whose agreeing earlier rows belonged to two or more entities when they were resolved.
 
-    Candidate rows are first reduced to distinct (rule key, entity) with the
-    load the entity first showed that key, so a record meets each candidate
-    entity once per rule rather than once per row.
+    The distinct entities over a record's eight candidate groups are counted
+    without listing the largest group: its size comes from a running count
+    per key, and only candidates of the record's other rules are listed and
+    checked for membership in it.  A placeholder key shared by millions of
+    records is thus never expanded into pairs.
     """
     store = resolved_store(spark, data_dir)
     master = store.master()
-    keys = rule_keys(master, ["ID", "load_seq"])
-    seen = _entity_keys(master).select(*RULE_KEY, F.col("EntityId").alias("_cand"), "first_seq")
-    cands = (
-        keys.join(seen, RULE_KEY).where(F.col("first_seq") < F.col("load_seq"))
-        .groupBy("ID").agg(F.count_distinct("_cand").alias("entities"))
-        .where(F.col("entities") >= 2)
+    keys = cut_lineage(rule_keys(master, ["ID", "load_seq"]), "ambiguous")
+    ek = cut_lineage(_entity_keys(master), "ambiguous")
+    sizes = keys.join(_entities_before(keys, ek), RULE_KEY + ["load_seq"]).where(F.col("n_before") > 0)
+    # The record's largest candidate group (ties by rule number).
+    biggest = sizes.groupBy("ID", "load_seq").agg(
+        F.max(F.struct("n_before", (-F.col("rule_no")).alias("neg_rule"), *[F.col(k) for k in RULE_KEY])).alias("b")
+    ).select("ID", "load_seq", F.col("b.n_before").alias("n_big"), *[F.col(f"b.{k}").alias(f"big_{k}") for k in RULE_KEY])
+    others = (
+        sizes.join(biggest, ["ID", "load_seq"])
+        .where(F.col("rule_no") != F.col("big_rule_no"))
+        .join(ek.select(*RULE_KEY, F.col("EntityId").alias("_cand"), F.col("first_seq")), RULE_KEY)
+        .where(F.col("first_seq") < F.col("load_seq"))
+        .select("ID", "load_seq", "_cand", *[f"big_{k}" for k in RULE_KEY])
+        .distinct()
+    )
+    in_big = ek.select(*[F.col(k).alias(f"big_{k}") for k in RULE_KEY], F.col("EntityId").alias("_cand"), F.col("first_seq").alias("_big_seq"))
+    extra = (
+        others.join(in_big, [f"big_{k}" for k in RULE_KEY] + ["_cand"], "left")
+        .where(F.col("_big_seq").isNull() | (F.col("_big_seq") >= F.col("load_seq")))
+        .groupBy("ID").agg(F.count(F.lit(1)).alias("n_extra"))
     )
+    counts = biggest.join(extra, "ID", "left").select(
+        "ID", (F.col("n_big") + F.coalesce(F.col("n_extra"), F.lit(0))).alias("entities")
+    ).where(F.col("entities") >= 2)
     chosen = master.select(F.col("ID").alias("master_id"), F.col("EntityId").alias("chosen_entity"))
     landed = store.staging_with_ids().select("master_id", "batch", "id")
     return (
-        cands.withColumnRenamed("ID", "master_id").join(chosen, "master_id").join(landed, "master_id")
-        .select("batch", "id", "entities", "chosen_entity")
+        counts.withColumnRenamed("ID", "master_id").join(chosen, "master_id").join(landed, "master_id")
+        .select("batch", "id", F.col("entities").cast("long").alias("entities"), "chosen_entity")
     )
 
 
