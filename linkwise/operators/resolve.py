@@ -59,6 +59,10 @@ log = logging.getLogger(__name__)
 # Upper bound on fixpoint rounds; each round extends resolved chains by one link.
 MAX_ROUNDS = 10_000
 
+# Linked records above which later rounds recompute only key groups touched by
+# the previous round's changes; below it, recomputing everything costs fewer jobs.
+INCREMENTAL_MIN_LINKS = 2_000_000
+
 _LINK_TYPE = T.StructType([T.StructField("E", T.LongType()), T.StructField("M", T.LongType())])
 
 
@@ -186,48 +190,98 @@ def link_records(records: DataFrame, master: DataFrame | None = None, four_of_fi
     )
     before = Window.partitionBy(*RULE_KEY).orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
 
-    current: DataFrame | None = None
+    # Semi-naive rounds: the first round links every record from E = ID; each
+    # later round recomputes only records whose best key group (or rule 9
+    # edge) holds a row whose entity changed in the round before.  Results
+    # are kept as a log of round tables; a row's link is the least over the
+    # log, since entities only decrease and, at its final entity, the matched
+    # row only decreases too.
+    log_tables: list[DataFrame] = []
+    changed: DataFrame | None = None
+    incremental = exact.count() >= INCREMENTAL_MIN_LINKS
     previous_total = None
-    for rounds in range(1, MAX_ROUNDS + 1):
-        def entity_of(df: DataFrame, id_col: str) -> DataFrame:
-            if current is None:
-                return df.withColumn("_E", F.col(id_col))
-            cur = current.select(F.col("row_id").alias("_cid"), F.col("EntityId").alias("_cE"))
-            return df.join(cur, df[id_col] == cur["_cid"], "left").withColumn(
-                "_E", F.coalesce(F.col("_cE"), F.col(id_col))
-            ).drop("_cid", "_cE")
 
+    def entity_of(df: DataFrame, id_col: str) -> DataFrame:
+        if not log_tables:
+            return df.withColumn("_E", F.col(id_col))
+        if incremental:
+            ids = df.select(F.col(id_col).alias("row_id")).distinct()
+            known = (
+                _union(log_tables).join(ids, "row_id", "left_semi")
+                .groupBy("row_id").agg(F.min("EntityId").alias("_cE"))
+                .withColumnRenamed("row_id", "_cid")
+            )
+        else:
+            known = log_tables[-1].select(F.col("row_id").alias("_cid"), F.col("EntityId").alias("_cE"))
+        return df.join(known, df[id_col] == known["_cid"], "left").withColumn(
+            "_E", F.coalesce(F.col("_cE"), F.col(id_col))
+        ).drop("_cid", "_cE")
+
+    for rounds in range(1, MAX_ROUNDS + 1):
+        if changed is None or not incremental:
+            group_members, targets = members, exact
+        else:
+            groups = members.join(changed, "row_id", "left_semi").select(*RULE_KEY).distinct()
+            group_members = members.join(groups, RULE_KEY, "left_semi")
+            targets = exact.join(groups, RULE_KEY, "left_semi")
         per_load = (
-            entity_of(members, "row_id")
+            entity_of(group_members, "row_id")
             .groupBy(*RULE_KEY, "load_seq")
             .agg(F.min(_link(F.col("_E"), F.col("row_id"))).alias("g"))
         )
         earlier = per_load.select(*RULE_KEY, "load_seq", F.min("g").over(before).alias("p"))
-        nxt = exact.join(earlier, RULE_KEY + ["load_seq"], "left").select(
+        nxt = targets.join(earlier, RULE_KEY + ["load_seq"], "left").select(
             "row_id", "rule_no", F.least(F.col("m_best"), F.col("p")).alias("best")
         )
         if four_of_five:
+            edges = edges9 if changed is None or not incremental else edges9.join(changed.withColumnRenamed("row_id", "src"), "src", "left_semi")
+            heads = heads9 if changed is None or not incremental else heads9.join(edges.select("row_id"), "row_id", "left_semi")
+            edges = edges9.join(heads.select("row_id"), "row_id", "left_semi")
             via9 = (
-                entity_of(edges9, "src")
+                entity_of(edges, "src")
                 .groupBy("row_id")
                 .agg(F.min(_link(F.col("_E"), F.col("src"))).alias("p"))
-                .join(heads9, "row_id", "right")
+                .join(heads, "row_id", "right")
                 .select("row_id", F.lit(FOUR_OF_FIVE_RULE).alias("rule_no"), F.least(F.col("m_best"), F.col("p")).alias("best"))
             )
             nxt = nxt.unionByName(via9)
-        nxt = cut_lineage(
-            nxt.select("row_id", "rule_no", F.col("best.M").alias("matched_id"), F.col("best.E").alias("EntityId"))
-        )
-        current = nxt
-        # Entities never increase from one round to the next, so an unchanged
-        # sum means no record changed: one aggregate instead of a join.
-        total = nxt.agg(F.sum(F.col("EntityId").cast("decimal(38,0)"))).first()[0]
-        if total == previous_total:
+        nxt = nxt.select("row_id", F.col("rule_no").cast("int").alias("rule_no"),
+                         F.col("best.M").alias("matched_id"), F.col("best.E").alias("EntityId"))
+        if not incremental:
+            # Every round is complete and entities never increase, so an
+            # unchanged sum means no record changed: one aggregate, no join.
+            nxt = cut_lineage(nxt)
+            log_tables[:] = [nxt]
+            total = nxt.agg(F.sum(F.col("EntityId").cast("decimal(38,0)"))).first()[0]
+            if total == previous_total:
+                log.info("entity links converged after %d rounds", rounds)
+                break
+            previous_total = total
+            continue
+        if log_tables:
+            before_round = entity_of(nxt.select("row_id"), "row_id").withColumnRenamed("_E", "_prevE")
+            nxt = nxt.join(before_round, "row_id").withColumn("_moved", F.col("EntityId") < F.col("_prevE")).drop("_prevE")
+        else:
+            nxt = nxt.withColumn("_moved", F.col("EntityId") < F.col("row_id"))
+        nxt = cut_lineage(nxt)
+        log_tables.append(nxt.drop("_moved"))
+        changed = nxt.where("_moved").select("row_id")
+        if changed.limit(1).count() == 0:
             log.info("entity links converged after %d rounds", rounds)
             break
-        previous_total = total
-    assert current is not None
-    return current
+    if not incremental:
+        return log_tables[-1]
+    final = _union(log_tables).groupBy("row_id").agg(
+        F.min(F.struct("EntityId", "matched_id")).alias("b"), F.min("rule_no").alias("rule_no")
+    )
+    return final.select("row_id", "rule_no", F.col("b.matched_id").alias("matched_id"), F.col("b.EntityId").alias("EntityId"))
+
+
+def _union(tables: list[DataFrame]) -> DataFrame:
+    out = tables[0]
+    for t in tables[1:]:
+        out = out.unionByName(t)
+    return out
 
 
 def _stamps(label: Column) -> list[Column]:
