@@ -190,12 +190,13 @@ def link_records(records: DataFrame, master: DataFrame | None = None, four_of_fi
     )
     before = Window.partitionBy(*RULE_KEY).orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
 
-    # Semi-naive rounds: the first round links every record from E = ID; each
-    # later round recomputes only records whose best key group (or rule 9
-    # edge) holds a row whose entity changed in the round before.  Results
-    # are kept as a log of round tables; a row's link is the least over the
-    # log, since entities only decrease and, at its final entity, the matched
-    # row only decreases too.
+    # The first round links every record from E = ID.  Small inputs then
+    # recompute every link each round (fewest jobs).  Large inputs run
+    # semi-naive rounds: only records whose best key group (or rule 9 edge)
+    # holds a row whose entity changed in the round before are recomputed,
+    # and results are kept as a log of round tables; a row's link is the least
+    # over the log, since entities only decrease and, at its final entity, the
+    # matched row only decreases too.
     log_tables: list[DataFrame] = []
     changed: DataFrame | None = None
     incremental = exact.count() >= INCREMENTAL_MIN_LINKS
