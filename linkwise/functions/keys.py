@@ -10,9 +10,6 @@ from linkwise.schemas import COMPOSITE_KEYS, ORIGINAL_COLUMNS
 # Format of a batch label; it names a UTC time and sorts chronologically.
 LABEL_FORMAT = "yyyy_MM_dd_HH_mm_ss"
 
-# Format of the master's Load_date and LastModifiedDate stamps.
-STAMP_FORMAT = "MM-dd-yyyy HH:mm:ss"
-
 
 def composite_key(parts: list[str]) -> Column:
     """Parts joined with '_', null when any part is null."""
@@ -34,10 +31,17 @@ def original_columns() -> list[Column]:
 
 
 def label_time(label: Column) -> Column:
-    """The UTC time a batch label names, or null when it does not parse."""
-    return F.try_to_timestamp(label, F.lit(LABEL_FORMAT))
+    """The instant a batch label names (labels are UTC, whatever the session time zone), or null when it does not parse."""
+    return F.try_to_timestamp(F.concat(label, F.lit("+0000")), F.lit(LABEL_FORMAT + "Z"))
 
 
 def audit_stamp(label: Column) -> Column:
-    """Load stamp of a batch: its label time as MM-dd-yyyy HH:mm:ss."""
-    return F.date_format(label_time(label), STAMP_FORMAT)
+    """Load stamp of a batch: its label time as MM-dd-yyyy HH:mm:ss (UTC), null when the label does not parse.
+
+    The stamp is the label's own fields rearranged, so it does not depend on
+    the session time zone.
+    """
+    rearranged = F.regexp_replace(
+        label, r"^([0-9]{4})_([0-9]{2})_([0-9]{2})_([0-9]{2})_([0-9]{2})_([0-9]{2})$", "$2-$3-$1 $4:$5:$6"
+    )
+    return F.when(label_time(label).isNotNull(), rearranged)

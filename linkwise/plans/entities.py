@@ -20,7 +20,7 @@ from linkwise.session import cut_lineage
 from linkwise.sources.tables import read_feed, read_tracker
 
 # The master as of this time: loads whose label first landed at or before it.
-MASTER_AS_OF = dt.datetime(2024, 2, 1, 0, 0, 0)
+MASTER_AS_OF = dt.datetime(2024, 2, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 # Self-exclusions still in force on this day are reported.
 EXCLUSION_AS_OF = dt.date(2024, 4, 30)

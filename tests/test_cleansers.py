@@ -91,3 +91,16 @@ def test_mobile_null_number(spark):
     out, parts = with_phone_parts(df, plan)
     row = out.select(mobile_clean(parts).alias("c"), mobile_valid(parts).alias("v")).first()
     assert (row["c"], row["v"]) == (None, False)
+
+
+def test_label_time_and_stamp_ignore_session_time_zone(spark):
+    from linkwise.functions.keys import audit_stamp, label_time
+
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        df = spark.createDataFrame([("2024_01_01_00_00_00",), ("2024_13_01_00_00_00",), ("junk",)], "b string")
+        rows = df.select(F.unix_seconds(label_time(F.col("b"))).alias("t"), audit_stamp(F.col("b")).alias("s")).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert [(r.t, r.s) for r in rows] == [(1704067200, "01-01-2024 00:00:00"), (None, None), (None, None)]
