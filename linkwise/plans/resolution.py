@@ -71,33 +71,41 @@ def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
     return tuple(sig)
 
 
+def _resolved_key(spark: SparkSession, data_dir: str, four_of_five: bool) -> tuple:
+    return (spark.sparkContext.applicationId, data_dir, four_of_five, _input_signature(spark, data_dir))
+
+
+def rebuild_store(spark: SparkSession, data_dir: str, four_of_five: bool = False) -> TableStore:
+    """Resolve every label of ``data_dir`` into a new store from an empty master.
+
+    The store is remembered for this application and input state, so reports
+    run afterwards read it instead of resolving again.
+    """
+    key = _resolved_key(spark, data_dir, four_of_five)
+    store = new_store(spark)
+    resolve_pending(store, read_feed(spark, data_dir), read_phone_plan(spark, data_dir), four_of_five=four_of_five)
+    _RESOLVED[key] = store
+    return store
+
+
 def resolved_store(spark: SparkSession, data_dir: str, four_of_five: bool = False) -> TableStore:
     """The store after resolving every label of ``data_dir`` from an empty master.
 
     Reports over the resolved master share one resolution per application
     and input state instead of rebuilding it for each report.
     """
-    key = (spark.sparkContext.applicationId, data_dir, four_of_five, _input_signature(spark, data_dir))
-    store = _RESOLVED.get(key)
-    if store is None:
-        store = new_store(spark)
-        resolve_pending(store, read_feed(spark, data_dir), read_phone_plan(spark, data_dir), four_of_five=four_of_five)
-        _RESOLVED[key] = store
-    return store
+    store = _RESOLVED.get(_resolved_key(spark, data_dir, four_of_five))
+    return store if store is not None else rebuild_store(spark, data_dir, four_of_five)
 
 
 def resolve_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the master from an empty store by resolving every label in processing order."""
-    store = new_store(spark)
-    resolve_pending(store, read_feed(spark, data_dir), read_phone_plan(spark, data_dir))
-    return store.master()
+    return rebuild_store(spark, data_dir).master()
 
 
 def resolve_with_four_of_five(spark: SparkSession, data_dir: str) -> DataFrame:
     """As ``resolve_all_batches``, with the four-of-five rule as rule 9 after the exact rules."""
-    store = new_store(spark)
-    resolve_pending(store, read_feed(spark, data_dir), read_phone_plan(spark, data_dir), four_of_five=True)
-    return store.master()
+    return rebuild_store(spark, data_dir, four_of_five=True).master()
 
 
 def bootstrap_store(spark: SparkSession, data_dir: str) -> TableStore:
