@@ -15,14 +15,14 @@ from linkwise.sources.tables import read_feed, read_phone_plan, read_tracker, ta
 
 
 def resolve_loads_into(store: TableStore, feed: DataFrame, plan: DataFrame, loads: DataFrame,
-                       four_of_five: bool = False, before_ledger=None) -> None:
+                       four_of_five: bool = False, before_ledger=None, high_water: tuple[int, int] | None = None) -> None:
     """Resolve the labels of ``loads`` (``batch, first_landed_at, load_seq``) into ``store``.
 
     ``load_seq`` values must follow the store's last load.  All labels are
     resolved in one pass with the sequential semantics: each sees the master
     as it stood before it.
     """
-    last_seq, high = store.high_water()
+    last_seq, high = high_water if high_water is not None else store.high_water()
     master = store.master() if last_seq > 0 else None
     records = prepare_records(feed, plan, loads, first_id=high + 1)
     single_load = loads.limit(2).count() == 1
@@ -31,7 +31,8 @@ def resolve_loads_into(store: TableStore, feed: DataFrame, plan: DataFrame, load
     link_rows = links.join(records.select("row_id", "load_seq"), "row_id").select(
         F.col("row_id").alias("ID"), F.col("rule_no").cast("int").alias("rule_no"), "matched_id", "EntityId", "load_seq"
     )
-    store.write_loads(loads, rows, staging, link_rows, before_ledger=before_ledger)
+    # Records are range-partitioned by (load_seq, id, ...) already, so staging keeps that layout.
+    store.write_loads(loads, rows, staging, link_rows, before_ledger=before_ledger, prior_high=high, staging_ranged=True)
 
 
 def resolve_pending(store: TableStore, feed: DataFrame, plan: DataFrame, four_of_five: bool = False,
@@ -41,11 +42,12 @@ def resolve_pending(store: TableStore, feed: DataFrame, plan: DataFrame, four_of
     ``only_first`` limits the run to that many of the pending labels (the
     rest stay pending).  Returns the labels resolved.
     """
-    last_seq, _ = store.high_water()
+    mark = store.high_water()
+    last_seq = mark[0]
     loads = sequence_loads(feed, exclude=store.ledger(), first_seq=last_seq + 1)
     if only_first is not None:
         loads = loads.where(F.col("load_seq") <= last_seq + only_first)
-    resolve_loads_into(store, feed, plan, loads, four_of_five)
+    resolve_loads_into(store, feed, plan, loads, four_of_five, high_water=mark)
     return loads
 
 

@@ -97,22 +97,27 @@ class TableStore:
                 fs.mkdirs(hpath)
 
     def write_loads(self, loads: DataFrame, master_rows: DataFrame, staging_rows: DataFrame, links: DataFrame,
-                    before_ledger=None) -> None:
+                    before_ledger=None, prior_high: int | None = None, staging_ranged: bool = False) -> None:
         """Write the loads' partitions, then append their ledger rows last.
 
         ``loads`` has ``batch, load_seq, first_landed_at``.  ``before_ledger``
         is called between the table writes and the ledger append (a hook for
-        fault-injection tests).
+        fault-injection tests).  ``prior_high`` is the highest ID before these
+        loads when the caller already knows it.  ``staging_ranged`` says the
+        staging rows are already range-partitioned by load, so they are written
+        without another shuffle.
         """
         self.create()
         for name, rows, order in (("master", master_rows, "ID"), ("staging", staging_rows, "master_id"), ("links", links, "ID")):
             # Contiguous (load_seq, id) ranges per task: few files per load, no task holding a whole large load.
-            (rows.repartitionByRange("load_seq", order).write.mode("overwrite")
+            ranged = rows if (name == "staging" and staging_ranged) else rows.repartitionByRange("load_seq", order)
+            (ranged.write.mode("overwrite")
              .option("partitionOverwriteMode", "dynamic")
              .partitionBy("load_seq").parquet(self.path(name)))
         if before_ledger is not None:
             before_ledger()
-        _, prior_high = self.high_water()
+        if prior_high is None:
+            _, prior_high = self.high_water()
         written = self._read("master", MASTER_SCHEMA).join(loads.select("load_seq"), "load_seq", "left_semi")
         highs = written.groupBy("load_seq").agg(F.max("ID").alias("_h"))
         upto = Window.orderBy("load_seq").rowsBetween(Window.unboundedPreceding, 0)
