@@ -17,13 +17,22 @@ from linkwise.operators.records import prepare_records
 from linkwise.operators.resolve import four_of_five_pairs
 from linkwise.operators.rules import EXACT_RULES, RULE_KEY, rule_keys
 from linkwise.schemas import FEED_COLUMNS
+from linkwise.plans.resolution import cached_store
 from linkwise.sources.tables import read_feed, read_phone_plan
 
 
 def base_and_incoming(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``(base master rows, incoming records)``; both carry ``row_id`` (master ID), ``batch`` and the record fields."""
-    feed = read_feed(spark, data_dir)
-    records = prepare_records(feed, read_phone_plan(spark, data_dir), sequence_loads(feed))
+    """``(base master rows, incoming records)``; both carry ``row_id`` (master ID), ``batch`` and the record fields.
+
+    When the feed was already resolved in this application, its staging table
+    holds exactly these cleansed, numbered records and is read instead.
+    """
+    store = cached_store(spark, data_dir)
+    if store is not None:
+        records = store.staging_with_ids().withColumnRenamed("master_id", "row_id")
+    else:
+        feed = read_feed(spark, data_dir)
+        records = prepare_records(feed, read_phone_plan(spark, data_dir), sequence_loads(feed))
     base = records.where(F.col("load_seq") == 1).withColumn("EntityId", F.col("row_id"))
     return base, records.where(F.col("load_seq") > 1)
 
