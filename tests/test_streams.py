@@ -1,8 +1,6 @@
 """Landing round trips and streaming jobs: exact raw copies, restarts, and stream = batch resolution."""
 
-import datetime as dt
 
-from pyspark.sql import functions as F
 
 from conftest import data_dir
 from linkwise.operators.loads import first_landed
