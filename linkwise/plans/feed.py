@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwise.functions.conform import conform_feed, rejects
 from linkwise.functions.keys import label_time
 from linkwise.operators.loads import first_landed, label_arrivals, sequence_loads
+from linkwise.operators.positions import running_total
 from linkwise.schemas import FEED_COLUMNS, LANDED_FIELDS
 from linkwise.session import work_dir
 from linkwise.sources.tables import read_feed, read_tracker
@@ -72,9 +73,7 @@ def arrival_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     per_label = loads.join(records, "batch", "left").select(
         "batch", "load_seq", F.coalesce(F.col("records"), F.lit(0)).cast("long").alias("records")
     )
-    # One row per label: the running total is a window over the small label table.
-    running = F.sum("records").over(Window.orderBy("load_seq").rowsBetween(Window.unboundedPreceding, 0))
-    return per_label.withColumn("cumulative", running.cast("long"))
+    return running_total(per_label, [F.col("load_seq")], "records", "cumulative")
 
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -32,7 +32,7 @@ def resolve_loads_into(store: TableStore, feed: DataFrame, plan: DataFrame, load
         F.col("row_id").alias("ID"), F.col("rule_no").cast("int").alias("rule_no"), "matched_id", "EntityId", "load_seq"
     )
     # Records are range-partitioned by (load_seq, id, ...) already, so staging keeps that layout.
-    store.write_loads(loads, rows, staging, link_rows, before_ledger=before_ledger, prior_high=high, staging_ranged=True)
+    store.write_loads(loads, rows, staging, link_rows, before_ledger=before_ledger, staging_ranged=True)
 
 
 def resolve_pending(store: TableStore, feed: DataFrame, plan: DataFrame, four_of_five: bool = False,

@@ -16,7 +16,7 @@ same partitions.  One writer per store is assumed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -97,13 +97,12 @@ class TableStore:
                 fs.mkdirs(hpath)
 
     def write_loads(self, loads: DataFrame, master_rows: DataFrame, staging_rows: DataFrame, links: DataFrame,
-                    before_ledger=None, prior_high: int | None = None, staging_ranged: bool = False) -> None:
+                    before_ledger=None, staging_ranged: bool = False) -> None:
         """Write the loads' partitions, then append their ledger rows last.
 
         ``loads`` has ``batch, load_seq, first_landed_at``.  ``before_ledger``
         is called between the table writes and the ledger append (a hook for
-        fault-injection tests).  ``prior_high`` is the highest ID before these
-        loads when the caller already knows it.  ``staging_ranged`` says the
+        fault-injection tests).  ``staging_ranged`` says the
         staging rows are already range-partitioned by load, so they are written
         without another shuffle.
         """
@@ -116,15 +115,14 @@ class TableStore:
              .partitionBy("load_seq").parquet(self.path(name)))
         if before_ledger is not None:
             before_ledger()
-        if prior_high is None:
-            _, prior_high = self.high_water()
+        # Each load records its own highest ID (null when it wrote no rows); the
+        # store's high-water mark is the maximum over the ledger, so no running
+        # maximum across loads is needed.
         written = self._read("master", MASTER_SCHEMA).join(loads.select("load_seq"), "load_seq", "left_semi")
-        highs = written.groupBy("load_seq").agg(F.max("ID").alias("_h"))
-        upto = Window.orderBy("load_seq").rowsBetween(Window.unboundedPreceding, 0)
+        highs = written.groupBy("load_seq").agg(F.max("ID").alias("id_high"))
         ledger_rows = (
             loads.select("batch", "load_seq", "first_landed_at")
             .join(highs, "load_seq", "left")
-            .withColumn("id_high", F.greatest(F.max("_h").over(upto), F.lit(prior_high).cast("long")))
             .select(*STORED_LEDGER_SCHEMA.fieldNames())
         )
         ledger_rows.write.mode("append").parquet(self.path("ledger"))
