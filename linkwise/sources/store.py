@@ -81,6 +81,13 @@ class TableStore:
     def links(self) -> DataFrame:
         return self._committed(self._read("links", LINKS_SCHEMA)).select(*LINKS_SCHEMA.fieldNames())
 
+    def register_views(self, prefix: str = "") -> list[str]:
+        """Expose the committed tables to Spark SQL as temporary views ``<prefix>master``, ``staging``, ``links``, ``ledger``."""
+        views = {"master": self.master(), "staging": self.staging(), "links": self.links(), "ledger": self.ledger()}
+        for name, df in views.items():
+            df.createOrReplaceTempView(f"{prefix}{name}")
+        return [f"{prefix}{name}" for name in views]
+
     def high_water(self) -> tuple[int, int]:
         """``(last load_seq, highest master ID)``; ``(0, -1)`` for an empty store."""
         row = self.ledger().agg(F.max("load_seq").alias("s"), F.max("id_high").alias("h")).first()

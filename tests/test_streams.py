@@ -76,3 +76,21 @@ def test_stream_arrival_counts_running_total(spark):
     for r in out:
         total += r.lines
         assert r.cumulative == total
+
+
+def test_store_tables_are_queryable_by_name(spark):
+    store = resolution.bootstrap_store(spark, data_dir())
+    names = store.register_views(prefix="t_")
+    assert names == ["t_master", "t_staging", "t_links", "t_ledger"]
+    row = spark.sql("SELECT count(*) AS n, count(DISTINCT EntityId) AS e FROM t_master").first()
+    assert row.n == row.e == store.master().count()
+    assert spark.sql("SELECT load_seq FROM t_ledger").first().load_seq == 1
+
+
+def test_inferred_types_are_opt_in(spark):
+    folder = work_dir(spark, "infer-test")
+    out = streams.land_feed_batches(spark, data_dir())
+    assert all(t == "string" for _, t in out.dtypes)
+    land_labels(first_landed(read_feed(spark, data_dir())), folder)
+    inferred = read_labels(spark, folder, infer_types=True)
+    assert dict(inferred.dtypes)["Status"] == "string"
