@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwise.llm import decontamination, language, toxicity
+from linkwise.llm import bpe, decontamination, language, toxicity
+
+#: Definition of the tokenizer in the folder that TOKENIZER_DIR names.
+TOKENIZER_FILE = "word_bpe_49k.json"
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -17,6 +23,10 @@ def _fold(of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
 
 
+def _tokenizer() -> str:
+    return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document stand in ten-word passages of the benchmark, and in passages of which items."""
     found = decontamination.find_benchmark_passages(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"))
@@ -40,3 +50,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents")
     found = language.identify(docs, language.dictionaries(docs.where(_fold(3) != 1)))
     return found.select("doc_id", (_fold(3) == 1).alias("held_out"), "lang_pred", "score", "decided")
+
+
+def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and digest of each document's ids, and digest of the text that they decode to."""
+    tokenizer = _tokenizer()
+    decoded = bpe.decode(bpe.encode(_read(spark, data_dir, "documents").select("doc_id", "text"), tokenizer).drop("text"), tokenizer)
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

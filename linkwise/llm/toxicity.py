@@ -118,7 +118,9 @@ def fit(
     kept = (chosen[at] == names)[column]
     x[row[kept], at[column[kept]]] = 1
     swaps = np.concatenate([_swaps(x, np.searchsorted(chosen, group)) for group in groups]) if groups else x[:0]
-    model.weights, model.bias = _descend(x, y, swaps, swap_penalty)
+    # Both labels count the same, however rare toxic texts are.
+    weight = np.where(y == 1, 0.5 / rate, 0.5 / (1 - rate)).astype(np.float32)
+    model.weights, model.bias = _descend(x, y, weight, swaps, swap_penalty)
     return model
 
 
@@ -134,20 +136,20 @@ def _swaps(x: np.ndarray, group: np.ndarray) -> np.ndarray:
     return np.concatenate(changes) if changes else x[:0]
 
 
-def _descend(x: np.ndarray, y: np.ndarray, swaps: np.ndarray, swap_penalty: float, steps: int = 400) -> tuple[np.ndarray, float]:
+def _descend(x: np.ndarray, y: np.ndarray, weight: np.ndarray, swaps: np.ndarray, swap_penalty: float, steps: int = 1000) -> tuple[np.ndarray, float]:
     """Accelerated gradient descent on the logistic loss and both penalties."""
-    w, b = np.zeros(x.shape[1], np.float32), float(np.log(y.mean() / (1 - y.mean())))
+    w, b = np.zeros(x.shape[1], np.float32), 0.0
     # A bound of the curvature: largest squared row norms, by power iteration.
     v = np.ones(x.shape[1], np.float32)
     for _ in range(20):
-        u = x.T @ (x @ v) / len(x) / 4 + swap_penalty * (swaps.T @ (swaps @ v)) + v / 4
+        u = x.T @ (x @ v * weight) / len(x) / 4 + swap_penalty * (swaps.T @ (swaps @ v)) + v / 4
         curve, v = float(np.linalg.norm(u)), u / np.linalg.norm(u)
     rate = np.float32(0.9 / (curve + 0.25 + WEIGHT_PENALTY))
     last_w, last_b = w, b
     for k in range(steps):
         ahead = np.float32(k / (k + 3))
         at_w, at_b = w + ahead * (w - last_w), b + ahead * (b - last_b)
-        error = 1 / (1 + np.exp(-(x @ at_w + np.float32(at_b)))) - y
+        error = (1 / (1 + np.exp(-(x @ at_w + np.float32(at_b)))) - y) * weight
         last_w, last_b = w, b
         w = at_w - rate * (x.T @ error / len(x) + swap_penalty * (swaps.T @ (swaps @ at_w)) + WEIGHT_PENALTY * at_w)
         b = at_b - rate * float(error.mean())
