@@ -8,10 +8,21 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwise.llm import bpe, decontamination, language, toxicity
+from linkwise.llm import bpe, credentials, decontamination, exact_dedup, language, packed_ids, toxicity, url_filter
+from linkwise.session import work_dir
 
 #: Definition of the tokenizer in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "word_bpe_49k.json"
+#: Ends each document in a file of ids.
+END_ID = 2
+#: Sites to keep and to leave out: host, start of the path, verdict.
+URL_RULES = (
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+)
 
 
 def _read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -58,3 +69,35 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     decoded = bpe.decode(bpe.encode(_read(spark, data_dir, "documents").select("doc_id", "text"), tokenizer).drop("text"), tokenizer)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the ids of all documents packed, read them back, and return where each document's ids are, with a checksum."""
+    path = work_dir(spark, "packed-ids")
+    packed_ids.write(_read(spark, data_dir, "documents"), path, _tokenizer(), END_ID)
+    return packed_ids.read(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Credentials in each document, with those that look live."""
+    found = credentials.scan(_read(spark, data_dir, "documents"))
+
+    def of(*kinds: str) -> Column:
+        return F.filter("spans", lambda s: s["kind"].isin(*kinds))
+
+    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.KINDS]
+    base = F.sha2(credentials.listed(of(*credentials.KINDS[:3])).cast("binary"), 256)
+    return found.select("doc_id", *counts, base.alias("base_sha256"), credentials.listed(F.col("spans")).alias("spans"))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page may be kept, by the list of sites."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge(_read(spark, data_dir, "pages"), rules)
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays for each text; the lower half of the ids is the history that the rest is looked up in."""
+    docs = _read(spark, data_dir, "documents")
+    found = exact_dedup.keepers(docs, exact_dedup.lower_half(docs))
+    return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
