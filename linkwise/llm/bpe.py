@@ -13,6 +13,7 @@ Two ways lead to exactly the ids of ``Tokenizer.encode``:
 from __future__ import annotations
 
 import unicodedata
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -32,7 +33,7 @@ from linkwise.session import cut_lineage
 LEAF_CHARS = 32_768
 #: Tokens on each side of a join that are encoded anew at first.
 JOIN_TOKENS = 8
-#: Words that an encoder remembers; it starts afresh beyond that.
+#: Words after which an encoder begins to forget those that it has not met for as many.
 KNOWN_WORDS = 600_000
 
 _IN_WORD = np.ones(256, bool)
@@ -64,7 +65,9 @@ class WordEncoder:
 
     def __init__(self, tokenizer: Tokenizer, known_words: int = KNOWN_WORDS) -> None:
         self.tokenizer, self.known_words = tokenizer, known_words
+        #: Ids of words in use, and of those used before; the latter are forgotten when there are too many.
         self.known: dict[str, bytes] = {}
+        self.before: dict[str, bytes] = {}
         probe = "Ab  c1d.\n e, 'tis"
         parts = [i for word in ("ab", "c1d", ".", "e", ",", "'tis") for i in self._ids(word)]
         #: Whether white space, and the case of A-Z, never matter to the ids.
@@ -103,14 +106,18 @@ class WordEncoder:
         return out, np.concatenate([[0], to])[first]
 
     def _lookup(self, wanted: list[str]) -> list[bytes]:
+        for word in wanted:
+            if word not in self.known and word in self.before:
+                self.known[word] = self.before[word]
         new = [w for w in wanted if w not in self.known]
-        if len(self.known) + len(new) > self.known_words:
-            self.known, new = {}, wanted
         for i in range(0, len(new), 10_000):
             some = new[i : i + 10_000]
             for word, e in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self.known[word] = np.array(e.ids, np.uint32).tobytes()
-        return [self.known[w] for w in wanted]
+                self.known[word] = array("I", e.ids).tobytes()
+        found = [self.known[w] for w in wanted]
+        if len(self.known) > self.known_words:
+            self.known, self.before = {}, self.known
+        return found
 
 
 def _can_cut(text: str, at: int) -> bool:

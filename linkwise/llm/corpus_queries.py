@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import os
+from fractions import Fraction
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwise.llm import bpe, credentials, decontamination, exact_dedup, language, packed_ids, toxicity, url_filter
+from linkwise.llm import bpe, credentials, decontamination, exact_dedup, language, packed_ids, shingle_join, toxicity, url_filter
 from linkwise.session import work_dir
 
 #: Definition of the tokenizer in the folder that TOKENIZER_DIR names.
@@ -101,3 +102,8 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _read(spark, data_dir, "documents")
     found = exact_dedup.keepers(docs, exact_dedup.lower_half(docs))
     return found.select("doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing nine tenths of their three-word shingles."""
+    return shingle_join.linked_components(_read(spark, data_dir, "documents"), shingle_words=3, similarity=Fraction(9, 10))
