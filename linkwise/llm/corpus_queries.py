@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwise.llm import bpe, credentials, decontamination, exact_dedup, language, packed_ids, shingle_join, toxicity, url_filter
+from linkwise.llm import bpe, credentials, decontamination, exact_dedup, language, packed_ids, shingle_join, substring_dedup, toxicity, url_filter
 from linkwise.session import work_dir
 
 #: Definition of the tokenizer in the folder that TOKENIZER_DIR names.
@@ -107,3 +107,9 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by sharing nine tenths of their three-word shingles."""
     return shingle_join.linked_components(_read(spark, data_dir, "documents"), shingle_words=3, similarity=Fraction(9, 10))
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the passages of thirteen words or more that earlier documents hold."""
+    found = substring_dedup.remove_repeats(_read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
