@@ -28,7 +28,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from linkwise.llm import words
+from linkwise.llm import cells, words
 from linkwise.llm.components import connected
 from linkwise.session import cut_lineage
 
@@ -157,15 +157,16 @@ def linked_components(docs: DataFrame, id_column: str = "doc_id", text_column: s
     # Texts of equal sets are one class, named by its least id.
     key = ["n", "key1", "key2"]
     classes = cut_lineage(sets.where("n > 0").groupBy(*key).agg(F.min(F.struct("id", "short")).alias("least")).select(*key, "least.*"), "classes")
-    lists = classes.select("id", "n", F.posexplode("short").alias("rank", "shingle"))
-    # Lists of one text find nothing.
-    common = lists.groupBy("shingle").agg(F.min(F.struct("rank", "id", "n")).alias("hub"), F.count(F.lit(1)).alias("texts")).where("texts > 1").select("shingle", "hub")
-    entries = cut_lineage(lists.join(cut_lineage(common, "hubs"), "shingle"), "entries")
+    shared = spark.sparkContext.broadcast(cells.met(classes.select("short"), _cells_of_lists, times=2))
+    entries = classes.select("id", "n", "short").mapInArrow(_common_lists(shared), "shingle long, id long, n long, rank long, lone long")
+    # The most typical text of a list is the one with the fewest shingles of its own: near copies agree on it in all their lists.
+    hubs = entries.groupBy("shingle").agg(F.min(F.struct("lone", "id", "n", "rank")).alias("hub"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
+    entries = cut_lineage(entries.join(cut_lineage(hubs.select("shingle", "hub"), "hubs"), "shingle"), "entries")
 
     hub = entries.select(F.col("id").alias("a"), F.col("hub.id").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"), F.col("rank").alias("rank_a"), F.col("hub.rank").alias("rank_b"))
     to_hubs = hub.where((F.col("a") != F.col("b")) & _can_reach(similarity)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    involved = entries.select("id").distinct()
-    full = cut_lineage(_full_sets(texts.join(involved, "id", "left_semi"), shingle_words), "sets")
+    involved = spark.sparkContext.broadcast(cells.met(entries.select("id"), _cells_of_ids, times=1))
+    full = cut_lineage(texts.mapInArrow(_full_sets(involved, shingle_words), "id long, shingles binary").dropDuplicates(["id"]), "sets")
     links = cut_lineage(_verified(to_hubs, full, similarity), "links")
     joined = connected(links)
 
@@ -193,13 +194,44 @@ def _can_reach(least: Fraction) -> Column:
     return (F.least(n, m) * below >= F.greatest(n, m) * top) & (after * (top + below) >= (n + m) * top)
 
 
-def _full_sets(texts: DataFrame, shingle_words: int) -> DataFrame:
+def _cells_of_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield cells.cells(batch.column(0).flatten().to_numpy().view(np.uint64))
+
+
+def _cells_of_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    for batch in batches:
+        yield cells.cells(words.mix(batch.column(0).to_numpy().view(np.uint64)))
+
+
+def _common_lists(shared: Broadcast):
+    """Each text's entries in the short lists that hold other texts too: its rank there, and the shingles before its first such list."""
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids, shingles, first in _each_slice(batches, shingle_words):
-            column = pa.array([shingles[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)], pa.binary())
-            yield pa.RecordBatch.from_arrays([ids, column], names=["id", "shingles"])
+        for batch in batches:
+            sizes = batch.column("short").value_lengths().to_numpy()
+            shingle, owner = batch.column("short").flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
+            rank = np.arange(len(shingle)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            kept = np.flatnonzero(cells.holds(shared.value, shingle.view(np.uint64)))
+            lone = np.full(len(sizes), len(shingle))
+            np.minimum.at(lone, owner[kept], rank[kept])
+            columns = [shingle[kept], *(batch.column(c).to_numpy()[owner[kept]] for c in ("id", "n")), rank[kept], lone[owner[kept]]]
+            yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["shingle", "id", "n", "rank", "lone"])
 
-    return texts.mapInArrow(run, "id long, shingles binary")
+    return run
+
+
+def _full_sets(involved: Broadcast, shingle_words: int):
+    """Whole sets of the texts whose id may be among those involved."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            some = batch.filter(pa.array(cells.holds(involved.value, words.mix(batch.column(0).to_numpy().view(np.uint64)))))
+            for ids, shingles, first in _each_slice([some], shingle_words):
+                column = pa.array([shingles[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)], pa.binary())
+                yield pa.RecordBatch.from_arrays([ids, column], names=["id", "shingles"])
+
+    return run
 
 
 def _verified(pairs: DataFrame, full: DataFrame, least: Fraction) -> DataFrame:
