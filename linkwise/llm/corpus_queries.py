@@ -35,7 +35,7 @@ def _fold(of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % of
 
 
-def _tokenizer() -> str:
+def read_tokenizer() -> str:
     return Path(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE).read_text(encoding="utf-8")
 
 
@@ -66,7 +66,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's ids, and digest of the text that they decode to."""
-    tokenizer = _tokenizer()
+    tokenizer = read_tokenizer()
     decoded = bpe.decode(bpe.encode(_read(spark, data_dir, "documents").select("doc_id", "text"), tokenizer).drop("text"), tokenizer)
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
@@ -75,7 +75,7 @@ def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def packed_token_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the ids of all documents packed, read them back, and return where each document's ids are, with a checksum."""
     path = work_dir(spark, "packed-ids")
-    packed_ids.write(_read(spark, data_dir, "documents"), path, _tokenizer(), END_ID)
+    packed_ids.write(_read(spark, data_dir, "documents"), path, read_tokenizer(), END_ID)
     return packed_ids.read(spark, path).select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
 
 

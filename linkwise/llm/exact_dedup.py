@@ -34,7 +34,7 @@ def normalised(text: Column) -> Column:
 
 
 def _place(keys: np.ndarray, level: int, size: int) -> np.ndarray:
-    return (words.mix(keys + np.uint64(level + 1) * np.uint64(0x9E3779B97F4A7C15)) % np.uint64(size)).astype(np.int64)
+    return (words.mix(keys + np.uint64((level + 1) * 0x9E3779B97F4A7C15 % (1 << 64))) % np.uint64(size)).astype(np.int64)
 
 
 @dataclass

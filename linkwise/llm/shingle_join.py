@@ -147,7 +147,7 @@ def linked_components(docs: DataFrame, id_column: str = "doc_id", text_column: s
     words, with A-Z as a-z) have a Jaccard similarity of ``similarity`` or
     more.  A text of fewer words is one shingle.  One without words, or null,
     links to nothing.  Repeated rows are linked like any equal texts.  Ids
-    must be whole numbers.
+    must be whole numbers, and rows of equal id hold equal texts.
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
@@ -165,9 +165,7 @@ def linked_components(docs: DataFrame, id_column: str = "doc_id", text_column: s
 
     hub = entries.select(F.col("id").alias("a"), F.col("hub.id").alias("b"), F.col("n").alias("n_a"), F.col("hub.n").alias("n_b"), F.col("rank").alias("rank_a"), F.col("hub.rank").alias("rank_b"))
     to_hubs = hub.where((F.col("a") != F.col("b")) & _can_reach(similarity)).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    involved = spark.sparkContext.broadcast(cells.met(entries.select("id"), _cells_of_ids, times=1))
-    full = cut_lineage(texts.mapInArrow(_full_sets(involved, shingle_words), "id long, shingles binary").dropDuplicates(["id"]), "sets")
-    links = cut_lineage(_verified(to_hubs, full, similarity), "links")
+    links = _verified(to_hubs, texts, shingle_words, similarity)
     joined = connected(links)
 
     # What its hub has not joined is compared with every text of the list that is still apart.
@@ -177,7 +175,7 @@ def linked_components(docs: DataFrame, id_column: str = "doc_id", text_column: s
     y = placed.select("shingle", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("rank").alias("rank_b"), F.col("component").alias("component_b"), "hub_id")
     apart = x.join(y, "shingle").where((F.col("component_a") != F.col("component_b")) & (F.col("b") != F.col("hub_id")) & _can_reach(similarity))
     rest = apart.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = cut_lineage(_verified(rest, full, similarity), "links")
+    more = _verified(rest, texts, shingle_words, similarity)
     if not more.isEmpty():
         joined = connected(links.unionByName(more))
 
@@ -234,10 +232,17 @@ def _full_sets(involved: Broadcast, shingle_words: int):
     return run
 
 
-def _verified(pairs: DataFrame, full: DataFrame, least: Fraction) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
+    """The pairs whose whole sets reach the overlap.  Only the texts in ``pairs`` are made into sets again."""
+    pairs = cut_lineage(pairs, "pairs")
+    if pairs.isEmpty():
+        return pairs
+    ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    involved = texts.sparkSession.sparkContext.broadcast(cells.met(ids, _cells_of_ids, times=1))
+    full = cut_lineage(texts.mapInArrow(_full_sets(involved, shingle_words), "id long, shingles binary"), "sets")
     a = full.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
     b = full.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-    return pairs.join(a, "a").join(b, "b").mapInArrow(_overlap(least), "a long, b long")
+    return cut_lineage(pairs.join(a, "a").join(b, "b").mapInArrow(_overlap(least), "a long, b long"), "links")
 
 
 def _with_component(rows: DataFrame, components: DataFrame, id_column: str, name: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 A logistic regression over the presence of words is trained on labelled texts.
 Each training text that names a group ("women", "muslims") also stands there
-with that name swapped for the other names of its set, and the training
-penalises every change of score between the two.  So a group's name gains no
+with that name swapped for the other names of its set, and for a neutral word,
+and the training penalises every change of score between the two.  So a group's name gains no
 weight of its own from being frequent in toxic texts, and neutral mentions stay
 clean.
 """
@@ -125,13 +125,15 @@ def fit(
 
 
 def _swaps(x: np.ndarray, group: np.ndarray) -> np.ndarray:
-    """What changes in a text's features when each name of a group gives way to each other one."""
+    """What changes in a text's features when each name of a group gives way to each other one, or to a neutral word."""
     changes = []
     for a in group:
         n = np.count_nonzero(x[:, a])
-        for b in group[group != a] if n else ():
+        for b in (None, *group[group != a]) if n else ():
             change = np.zeros((1, x.shape[1]), np.float32)
-            change[0, a], change[0, b] = -1, 1
+            change[0, a] = -1
+            if b is not None:
+                change[0, b] = 1
             changes.append(change * np.float32(np.sqrt(n / len(x))))  # once for all texts that name it
     return np.concatenate(changes) if changes else x[:0]
 
