@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from linkwise.schemas import FEED_COLUMNS, INTEGER_FIELDS
 
 # Whole-value form of an integer id: optional sign, then ASCII digits only.
-INTEGER_FORM = r"^[+-]?[0-9]+$"
+INTEGER_FORM = r"\A[+-]?[0-9]+\z"
 
 
 def int32_or_null(text: Column) -> Column:

@@ -43,7 +43,6 @@ MAX_NATIONAL_DIGITS = 17
 # Calling codes have one to three digits.
 MAX_CALLING_CODE_DIGITS = 3
 
-_MOBILE_COLUMNS = ["_ph_cc", "_ph_national", "_ph_pattern"]
 
 
 def region_plan(plan: DataFrame) -> DataFrame:
@@ -110,7 +109,7 @@ def with_phone_parts(df: DataFrame, plan: DataFrame, number: str = "MobilePhone"
     out = out.withColumns({
         "_ph_digits": digits,
         "_ph_intl": F.coalesce(plus | idd_hit, F.lit(False)),
-        "_ph_intl_digits": F.when(plus, digits).when(idd_hit, digits.substr(F.length(F.col("_ph_idd")) + 1, F.lit(1 << 20))),
+        "_ph_intl_digits": F.when(plus, digits).when(idd_hit, digits.substr(F.length(F.col("_ph_idd")) + 1, F.length(digits))),
     })
 
     # International numbers: the longest leading calling code of the plan.
@@ -119,15 +118,15 @@ def with_phone_parts(df: DataFrame, plan: DataFrame, number: str = "MobilePhone"
         out = out.join(side, F.substring(F.col("_ph_intl_digits"), 1, width) == F.col(f"_ph_cc{width}"), "left")
     intl_cc = F.coalesce(*[F.col(f"_ph_cc{w}") for w in range(MAX_CALLING_CODE_DIGITS, 0, -1)])
     intl_pattern = F.coalesce(*[F.col(f"_ph_pat{w}") for w in range(MAX_CALLING_CODE_DIGITS, 0, -1)])
-    intl_national = F.col("_ph_intl_digits").substr(F.length(intl_cc) + 1, F.lit(1 << 20))
+    intl_national = F.col("_ph_intl_digits").substr(F.length(intl_cc) + 1, F.length("_ph_intl_digits"))
 
     # National numbers: the Country's region, trying the plain, calling-code-stripped and trunk-stripped digits.
     d = F.col("_ph_digits")
     region_cc = F.col("_ph_region_cc")
     region_pattern = F.col("_ph_region_pattern")
     trunk = F.col("_ph_trunk")
-    less_cc = F.when(F.startswith(d, region_cc), d.substr(F.length(region_cc) + 1, F.lit(1 << 20)))
-    less_trunk = F.when(trunk.isNotNull() & F.startswith(d, trunk), d.substr(F.length(trunk) + 1, F.lit(1 << 20)))
+    less_cc = F.when(F.startswith(d, region_cc), d.substr(F.length(region_cc) + 1, F.length(d)))
+    less_trunk = F.when(trunk.isNotNull() & F.startswith(d, trunk), d.substr(F.length(trunk) + 1, F.length(d)))
     national_national = (
         F.when(_is_valid(d, region_pattern), d)
         .when(_is_valid(less_cc, region_pattern), less_cc)
@@ -171,10 +170,6 @@ def mobile_valid(parts: PhoneParts) -> Column:
     return F.coalesce(mobile_clean(parts).isNotNull() & F.regexp_like(parts.repaired, parts.pattern), F.lit(False))
 
 
-def drop_phone_parts(df: DataFrame) -> DataFrame:
-    return df.drop(*_MOBILE_COLUMNS)
-
-
 def normalize_mobiles(df: DataFrame, plan: DataFrame, number: str = "MobilePhone", country: str = "Country") -> DataFrame:
     """Replace ``number`` by its clean form, keeping every row and every other column."""
     cols = df.columns

@@ -35,6 +35,8 @@ unmatched, and enter the same iteration as explicit edges.
 
 from __future__ import annotations
 
+from itertools import count
+
 import logging
 
 from pyspark.sql import Column, DataFrame, Window
@@ -56,8 +58,6 @@ from linkwise.session import cut_lineage
 
 log = logging.getLogger(__name__)
 
-# Upper bound on fixpoint rounds; each round extends resolved chains by one link.
-MAX_ROUNDS = 10_000
 
 # Linked records above which later rounds recompute only key groups touched by
 # the previous round's changes; below it, recomputing everything costs fewer jobs.
@@ -218,7 +218,7 @@ def link_records(records: DataFrame, master: DataFrame | None = None, four_of_fi
             "_E", F.coalesce(F.col("_cE"), F.col(id_col))
         ).drop("_cid", "_cE")
 
-    for rounds in range(1, MAX_ROUNDS + 1):
+    for rounds in count(1):
         if changed is None or not incremental:
             group_members, targets = members, exact
         else:

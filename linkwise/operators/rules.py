@@ -41,20 +41,6 @@ KEY_COLUMNS = [f"k{i + 1}" for i in range(KEY_WIDTH)]
 RULE_KEY = ["rule_no"] + KEY_COLUMNS
 
 
-def rule_columns(rule_no: int) -> list[str]:
-    return dict(EXACT_RULES)[rule_no]
-
-
-def rule_fields() -> list[str]:
-    """Every column some exact rule reads, in first-use order."""
-    seen: list[str] = []
-    for _, cols in EXACT_RULES:
-        for c in cols:
-            if c not in seen:
-                seen.append(c)
-    return seen
-
-
 def _key_parts(cols: list[str]) -> list[Column]:
     parts = [F.col(c).alias(f"k{i + 1}") for i, c in enumerate(cols)]
     parts += [F.lit("").alias(f"k{i + 1}") for i in range(len(cols), KEY_WIDTH)]

@@ -35,10 +35,8 @@ HOT_KEYS_PER_RULE = 10
 HEAVY_HITTER_SHARE = 0.001
 
 # Relative standard deviation of the distinct-count sketches (HyperLogLog++).
-SKETCH_RSD = 0.01
+SKETCH_RSD = 0.004
 
-# Fixpoint bound of the connected-components iteration.
-MAX_CLUSTER_ROUNDS = 10_000
 
 
 def _master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -287,7 +285,7 @@ def transitive_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     shared = membership.groupBy(*RULE_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
     edges = cut_lineage(membership.join(shared, RULE_KEY, "left_semi"), "clusters")
     labels = cut_lineage(master.select("EntityId").distinct().withColumn("label", F.col("EntityId")), "clusters")
-    for _ in range(MAX_CLUSTER_ROUNDS):
+    while True:
         key_min = edges.join(labels, "EntityId").groupBy(*RULE_KEY).agg(F.min("label").alias("_kl"))
         pulled = edges.join(key_min, RULE_KEY).groupBy("EntityId").agg(F.min("_kl").alias("_nl"))
         nxt = labels.join(pulled, "EntityId", "left").select(
@@ -308,7 +306,7 @@ def within_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     groups = rule_keys(staging, ["batch"]).groupBy("batch", *RULE_KEY).agg(F.count(F.lit(1)).alias("n"))
     return (
         groups.where(F.col("n") > 1)
-        .groupBy("batch", "rule_no").agg(F.sum(F.col("n") * (F.col("n") - 1) / 2).cast("long").alias("pairs"))
+        .groupBy("batch", "rule_no").agg(F.expr("sum((n * (n - 1)) div 2)").alias("pairs"))
         .select("batch", F.col("rule_no").cast("int").alias("rule_no"), "pairs")
     )
 

@@ -17,7 +17,7 @@ from linkwise.sources.tables import read_feed, read_tracker
 LATE_AFTER_SECONDS = 3600
 
 # Relative standard deviation asked of the one-pass distinct-count sketches.
-SKETCH_RSD = 0.01
+SKETCH_RSD = 0.004
 
 
 def ingest_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +121,7 @@ def late_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     arrivals = label_arrivals(read_feed(spark, data_dir)).withColumn("label_time", label_time(F.col("batch")))
     arrivals = arrivals.where(F.col("label_time").isNotNull())
     late = arrivals.where(
-        F.col("first_landed_at").cast("long") - F.col("label_time").cast("long") > LATE_AFTER_SECONDS
+        F.col("first_landed_at").cast("double") - F.col("label_time").cast("double") > LATE_AFTER_SECONDS
     )
     # A label y overtakes a late label x when lt_x < lt_y and fl_y < fl_x.  Then
     # min(lt_y, fl_y) < fl_x and max(lt_y, fl_y) > lt_x, so y's interval meets x's.

@@ -10,29 +10,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwise.functions.conform import conform
-from linkwise.operators.loads import first_landed, sequence_loads
-from linkwise.operators.positions import with_positions
+from linkwise.operators.loads import sequence_loads
 from linkwise.operators.records import prepare_records
 from linkwise.operators.resolve import four_of_five_pairs
 from linkwise.operators.rules import EXACT_RULES, RULE_KEY, rule_keys
-from linkwise.schemas import FEED_COLUMNS
-from linkwise.plans.resolution import cached_store
 from linkwise.sources.tables import read_feed, read_phone_plan
 
 
 def base_and_incoming(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """``(base master rows, incoming records)``; both carry ``row_id`` (master ID), ``batch`` and the record fields.
-
-    When the feed was already resolved in this application, its staging table
-    holds exactly these cleansed, numbered records and is read instead.
-    """
-    store = cached_store(spark, data_dir)
-    if store is not None:
-        records = store.staging_with_ids().withColumnRenamed("master_id", "row_id")
-    else:
-        feed = read_feed(spark, data_dir)
-        records = prepare_records(feed, read_phone_plan(spark, data_dir), sequence_loads(feed))
+    """``(base master rows, incoming records)``; both carry ``row_id`` (master ID), ``batch`` and the record fields."""
+    feed = read_feed(spark, data_dir)
+    records = prepare_records(feed, read_phone_plan(spark, data_dir), sequence_loads(feed))
     base = records.where(F.col("load_seq") == 1).withColumn("EntityId", F.col("row_id"))
     return base, records.where(F.col("load_seq") > 1)
 
@@ -90,14 +78,11 @@ def best_link_per_record(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def assign_ids(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A deterministic, gap-free 64-bit ID per accepted line of each label's first-landed files.
+    """The master ID of every record: its position among all records, by load, then id, then the other cleansed columns.
 
-    Labels run in processing order; within a label, lines are ordered by id,
-    then the other conformed columns in order (nulls first, text by code
-    point).  The numbering does not depend on partitioning.
+    The numbering is gap-free, does not depend on partitioning, and is the one
+    that resolution gives the records.
     """
     feed = read_feed(spark, data_dir)
-    loads = sequence_loads(feed)
-    lines = conform(first_landed(feed)).join(loads.select("batch", "load_seq"), "batch").select(*FEED_COLUMNS, "load_seq")
-    order = [F.col("load_seq")] + [F.col(c) for c in FEED_COLUMNS]
-    return with_positions(lines, order, "_position").select("batch", "id", F.col("_position").alias("ID"))
+    records = prepare_records(feed, read_phone_plan(spark, data_dir), sequence_loads(feed))
+    return records.select("batch", "id", F.col("row_id").cast("long").alias("master_id"))

@@ -522,8 +522,6 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY rule_no, match
                   count(DISTINCT matched_id) OVER (PARTITION BY rid) AS candidates FROM p)
 SELECT batch, id, matched_id, matched_id AS entity_id, rule_no, candidates FROM ranked WHERE rn = 1"""
 
-# Positions of accepted first-landed lines in (label order, id, other conformed columns) order.
-LINE_IDS_SQL = "WITH" + _BASE_CTES + r"""
 SELECT batch, id, row_number() OVER (ORDER BY load_seq,
     id ASC NULLS FIRST, Userid ASC NULLS FIRST, SkinID ASC NULLS FIRST, username ASC NULLS FIRST,
     first_name ASC NULLS FIRST, last_name ASC NULLS FIRST, email ASC NULLS FIRST, gender ASC NULLS FIRST,

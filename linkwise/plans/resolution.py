@@ -90,11 +90,6 @@ def rebuild_store(spark: SparkSession, data_dir: str, four_of_five: bool = False
     return store
 
 
-def cached_store(spark: SparkSession, data_dir: str, four_of_five: bool = False) -> TableStore | None:
-    """The store already resolved in this application for ``data_dir``, if any."""
-    return _RESOLVED.get(_resolved_key(spark, data_dir, four_of_five))
-
-
 def resolved_store(spark: SparkSession, data_dir: str, four_of_five: bool = False) -> TableStore:
     """The store after resolving every label of ``data_dir`` from an empty master.
 

@@ -64,7 +64,7 @@ class TableStore:
         return self._read("ledger", STORED_LEDGER_SCHEMA)
 
     def _committed(self, df: DataFrame) -> DataFrame:
-        return df.join(F.broadcast(self.ledger().select("load_seq").distinct()), "load_seq", "left_semi")
+        return df.join(self.ledger().select("load_seq").distinct(), "load_seq", "left_semi")
 
     def master(self) -> DataFrame:
         """Committed master rows: 45 columns plus ``load_seq``."""

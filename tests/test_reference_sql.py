@@ -78,10 +78,10 @@ def test_matches_reference(spark, job, sql):
     assert_same_rows(got, expected)
 
 
-def test_assign_ids_matches_reference(spark):
-    # The reference names its id column ID_1: DuckDB, like Spark, folds case, so compare by position.
+def test_assigned_ids_are_those_of_the_master(spark, tmp_path):
     folder = data_dir("sf0.001")
-    got = matching.assign_ids(spark, folder).toPandas()
-    expected = duckdb_over(folder).sql(R.LINE_IDS_SQL).df()
-    got.columns = expected.columns = ["batch", "id", "position"]
+    matching.assign_ids(spark, folder).write.parquet(f"{tmp_path}/ids")
+    got = spark.read.parquet(f"{tmp_path}/ids").toPandas()
+    expected = resolution.resolved_store(spark, folder).staging_with_ids().select("batch", "id", "master_id").toPandas()
+    assert sorted(got["master_id"]) == list(range(len(got)))
     assert_same_rows(got, expected)
