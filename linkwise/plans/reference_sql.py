@@ -522,15 +522,6 @@ ranked AS (SELECT *, row_number() OVER (PARTITION BY rid ORDER BY rule_no, match
                   count(DISTINCT matched_id) OVER (PARTITION BY rid) AS candidates FROM p)
 SELECT batch, id, matched_id, matched_id AS entity_id, rule_no, candidates FROM ranked WHERE rn = 1"""
 
-SELECT batch, id, row_number() OVER (ORDER BY load_seq,
-    id ASC NULLS FIRST, Userid ASC NULLS FIRST, SkinID ASC NULLS FIRST, username ASC NULLS FIRST,
-    first_name ASC NULLS FIRST, last_name ASC NULLS FIRST, email ASC NULLS FIRST, gender ASC NULLS FIRST,
-    ip_address ASC NULLS FIRST, RegDate ASC NULLS FIRST, RegIP ASC NULLS FIRST, LastIP ASC NULLS FIRST,
-    DOB ASC NULLS FIRST, Postcode ASC NULLS FIRST, MobilePhone ASC NULLS FIRST, Landline ASC NULLS FIRST,
-    Address1 ASC NULLS FIRST, City ASC NULLS FIRST, County ASC NULLS FIRST, Country ASC NULLS FIRST,
-    SelfExcludedUntil ASC NULLS FIRST, Status ASC NULLS FIRST, batch, source_file, landed_at) - 1 AS ID
-FROM first_lines"""
-
 # Accepted lines with typed ids.
 CONFORMED_LINES_SQL = "WITH" + _BASE_CTES + "\nSELECT * FROM conformed"
 
