@@ -36,7 +36,7 @@ IDENTITY_TERMS = (
     ("frauen", "männer"),
 )
 #: Most labelled texts that the classifier is fitted on, and most words that it weighs.
-TRAINING_ROWS = 20_000
+TRAINING_ROWS = 8_000
 FEATURES = 512
 SWAP_PENALTY = 10.0
 WEIGHT_PENALTY = 1e-4
@@ -96,12 +96,12 @@ def fit(
     The distinct words of the sample are gathered as hashes and fitted at once.
     """
     rows = labelled.where(F.col(label_column).isNotNull()).select(F.col(label_column).cast("int").alias("toxic"), F.col(text_column).alias("text"))
-    rows = rows.mapInArrow(_distinct_words, "toxic int, words binary").collect()
-    y = np.array([r["toxic"] for r in rows], np.float32)
+    rows = rows.mapInArrow(_distinct_words, "toxic int, words binary").toArrow()
+    y = rows["toxic"].to_numpy().astype(np.float32)
     if not len(y) or y.min() == y.max():
         rate = float(np.clip(y.mean() if len(y) else 0, 1e-6, 1 - 1e-6))
         return Classifier(np.zeros(0, np.uint64), np.zeros(0, np.float32), float(np.log(rate / (1 - rate))))
-    found = [np.frombuffer(r["words"], np.uint64) for r in rows]
+    found = [np.frombuffer(r.as_buffer(), np.uint64) for r in rows["words"]]
     names, column = np.unique(np.concatenate(found), return_inverse=True)
     row = np.repeat(np.arange(len(found)), [len(f) for f in found])
     toxic = np.bincount(column, weights=y[row], minlength=len(names))
