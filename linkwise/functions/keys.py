@@ -45,3 +45,12 @@ def audit_stamp(label: Column) -> Column:
         label, r"^([0-9]{4})_([0-9]{2})_([0-9]{2})_([0-9]{2})_([0-9]{2})_([0-9]{2})$", "$2-$3-$1 $4:$5:$6"
     )
     return F.when(label_time(label).isNotNull(), rearranged)
+
+
+def time_label(time: Column) -> Column:
+    """The batch label of a time: ``yyyy_MM_dd_HH_mm_ss`` in UTC, whatever the session time zone; fractions are dropped."""
+    seconds = F.unix_seconds(time)
+    second = F.pmod(seconds, F.lit(86400))
+    day = F.date_from_unix_date(((seconds - second) / 86400).cast("int"))
+    clock = [F.floor(second / 3600), F.floor(second % 3600 / 60), second % 60]
+    return F.concat_ws("_", F.replace(day.cast("string"), F.lit("-"), F.lit("_")), *[F.lpad(c.cast("string"), 2, "0") for c in clock])

@@ -28,6 +28,12 @@ def first_landed(feed: DataFrame) -> DataFrame:
     ).drop("_fl_batch")
 
 
+def load_files(feed: DataFrame, loads: DataFrame) -> DataFrame:
+    """The files that the labels of ``loads`` are read from: ``batch, source_file``, each once."""
+    files = feed.select("batch", "source_file", F.col("landed_at").alias("first_landed_at"))
+    return files.join(loads, ["batch", "first_landed_at"], "left_semi").select("batch", "source_file").distinct()
+
+
 def load_order(arrivals: DataFrame, first_seq: int = 1) -> DataFrame:
     """Number labels by (first_landed_at, batch): ``batch, first_landed_at, load_seq``."""
     return with_positions(

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwise.operators.loads import sequence_loads
+from linkwise.operators.loads import load_files, sequence_loads
 from linkwise.operators.records import prepare_records
 from linkwise.operators.resolve import reference_rows, resolve
 from linkwise.schemas import RECORD_FIELDS
@@ -32,7 +32,7 @@ def resolve_loads_into(store: TableStore, feed: DataFrame, plan: DataFrame, load
         F.col("row_id").alias("ID"), F.col("rule_no").cast("int").alias("rule_no"), "matched_id", "EntityId", "load_seq"
     )
     # Records are range-partitioned by (load_seq, id, ...) already, so staging keeps that layout.
-    store.write_loads(loads, rows, staging, link_rows, before_ledger=before_ledger, staging_ranged=True)
+    store.write_loads(loads, rows, staging, link_rows, load_files(feed, loads), before_ledger=before_ledger, staging_ranged=True)
 
 
 def resolve_pending(store: TableStore, feed: DataFrame, plan: DataFrame, four_of_five: bool = False,
@@ -177,7 +177,7 @@ def resolve_reference_pending(store: TableStore, feed: DataFrame, plan: DataFram
         rows = reference_rows(records, master, first_id=high + 1)
         staging = records.select(*RECORD_FIELDS, "batch", "load_seq", F.lit(None).cast("long").alias("master_id"))
         links = store.links().limit(0)
-        store.write_loads(load, rows, staging, links)
+        store.write_loads(load, rows, staging, links, load_files(feed, load))
 
 
 def resolve_reference_mode(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,28 +1,35 @@
-"""The table store: master, staging, links and ledger under one folder.
-
-* ``master``  - master rows, partitioned by ``load_seq``;
-* ``staging`` - every cleansed record of every load, partitioned by ``load_seq``;
-* ``links``   - why each version row was linked (best rule and matched row);
-* ``ledger``  - one row per resolved label: ``batch, load_seq,
-  first_landed_at, id_high`` (the highest master ID once that load is written).
-
-Parquet has no multi-table transaction, so a load is made replay-safe by
-order of writes: the load's partitions of master, staging and links are
-written with dynamic partition overwrite, and only then is the ledger row
-appended.  Readers see only partitions the ledger lists, so a load that
-failed before its ledger row is invisible, and its retry overwrites the
-same partitions.  One writer per store is assumed.
+"""The table store: master, staging, links, files and ledger under one folder.
+
+* ``master``    - master rows, with the load that brought them (``load_seq``);
+* ``staging``   - every cleansed record of every load;
+* ``links``     - why each version row was linked (best rule and matched row);
+* ``files``     - the source files that each load was read from;
+* ``ledger``    - one row per resolved label: ``batch, load_seq,
+  first_landed_at, id_high`` (the highest master ID of that load) and the pass
+  that wrote it;
+* ``set_aside`` - landed lines that no load can take, with the reason.
+
+Parquet has no multi-table transaction, so a pass is made replay-safe by order
+of writes: each pass writes its rows into folders of its own, and only then
+appends its ledger rows.  Readers see only passes that the ledger lists, so
+whatever a failed pass wrote stays invisible, also after its retry.  One writer
+per store is assumed.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkwise.schemas import LEDGER_SCHEMA, MASTER_SCHEMA, STAGING_SCHEMA
+from linkwise.schemas import LANDED_SCHEMA, LEDGER_SCHEMA, MASTER_SCHEMA, STAGING_SCHEMA
+
+# Names the pass that wrote a row; the folder of each pass carries it.
+PASS = T.StructField("pass", T.StringType(), True)
 
-STORED_LEDGER_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("id_high", T.LongType(), True)])
+STORED_LEDGER_SCHEMA = T.StructType(LEDGER_SCHEMA.fields + [T.StructField("id_high", T.LongType(), True), PASS])
 
 # Staging rows are stored with the master ID of their record (named apart from ``id``,
 # since column names resolve case-insensitively).
@@ -36,6 +43,18 @@ LINKS_SCHEMA = T.StructType([
     T.StructField("load_seq", T.LongType(), True),
 ])
 
+FILES_SCHEMA = T.StructType([
+    T.StructField("batch", T.StringType(), True),
+    T.StructField("source_file", T.StringType(), True),
+])
+
+SET_ASIDE_SCHEMA = T.StructType(LANDED_SCHEMA.fields + [
+    T.StructField("source_file", T.StringType(), True),
+    T.StructField("landed_at", T.TimestampType(), True),
+    T.StructField("raw_line", T.StringType(), True),
+    T.StructField("reason", T.StringType(), True),
+])
+
 
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -63,12 +82,13 @@ class TableStore:
         """Resolved labels with their load sequence (stored columns)."""
         return self._read("ledger", STORED_LEDGER_SCHEMA)
 
-    def _committed(self, df: DataFrame) -> DataFrame:
-        return df.join(self.ledger().select("load_seq").distinct(), "load_seq", "left_semi")
+    def _committed(self, name: str, schema: T.StructType) -> DataFrame:
+        rows = self._read(name, T.StructType(schema.fields + [PASS]))
+        return rows.join(self.ledger().select("pass").distinct(), "pass", "left_semi").select(*schema.fieldNames())
 
     def master(self) -> DataFrame:
         """Committed master rows: 45 columns plus ``load_seq``."""
-        return self._committed(self._read("master", MASTER_SCHEMA)).select(*MASTER_SCHEMA.fieldNames())
+        return self._committed("master", MASTER_SCHEMA)
 
     def staging(self) -> DataFrame:
         """Committed staging rows: 23 cleansed record columns plus ``load_seq``."""
@@ -76,10 +96,26 @@ class TableStore:
 
     def staging_with_ids(self) -> DataFrame:
         """Committed staging rows with the master ID (``master_id``) each record received."""
-        return self._committed(self._read("staging", STORED_STAGING_SCHEMA)).select(*STORED_STAGING_SCHEMA.fieldNames())
+        return self._committed("staging", STORED_STAGING_SCHEMA)
 
     def links(self) -> DataFrame:
-        return self._committed(self._read("links", LINKS_SCHEMA)).select(*LINKS_SCHEMA.fieldNames())
+        return self._committed("links", LINKS_SCHEMA)
+
+    def files(self) -> DataFrame:
+        """The source files of every resolved label: ``batch, source_file``."""
+        return self._committed("files", FILES_SCHEMA)
+
+    def set_aside(self) -> DataFrame:
+        """Landed lines that no load took, with ``raw_line`` where a line could not be parsed, and the ``reason``."""
+        return self._read("set_aside", SET_ASIDE_SCHEMA)
+
+    def keep_aside(self, lines: DataFrame) -> None:
+        """Append lines (columns of ``set_aside``); files set aside before for the same reason are not repeated."""
+        if lines.isEmpty():
+            return
+        known = self.set_aside().select("source_file", "reason").distinct()
+        new = lines.join(known, ["source_file", "reason"], "left_anti")
+        new.select(*SET_ASIDE_SCHEMA.fieldNames()).write.mode("append").parquet(self.path("set_aside"))
 
     def register_views(self, prefix: str = "") -> list[str]:
         """Expose the committed tables to Spark SQL as temporary views ``<prefix>master``, ``staging``, ``links``, ``ledger``."""
@@ -97,38 +133,45 @@ class TableStore:
         """Create the (empty) table folders when the store does not exist yet; readers apply the schemas."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for name in ("master", "staging", "links"):
+        for name in ("master", "staging", "links", "files"):
             hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
             fs = hpath.getFileSystem(conf)
             if not fs.exists(hpath):
                 fs.mkdirs(hpath)
 
     def write_loads(self, loads: DataFrame, master_rows: DataFrame, staging_rows: DataFrame, links: DataFrame,
-                    before_ledger=None, staging_ranged: bool = False) -> None:
-        """Write the loads' partitions, then append their ledger rows last.
+                    files: DataFrame, before_ledger=None, staging_ranged: bool = False) -> None:
+        """Write the rows of one pass, then append its ledger rows last.
 
-        ``loads`` has ``batch, load_seq, first_landed_at``.  ``before_ledger``
+        ``loads`` has ``batch, load_seq, first_landed_at``, and ``files`` the
+        ``batch, source_file`` they were read from.  ``before_ledger``
         is called between the table writes and the ledger append (a hook for
         fault-injection tests).  ``staging_ranged`` says the
         staging rows are already range-partitioned by load, so they are written
         without another shuffle.
         """
         self.create()
-        for name, rows, order in (("master", master_rows, "ID"), ("staging", staging_rows, "master_id"), ("links", links, "ID")):
-            # Contiguous (load_seq, id) ranges per task: few files per load, no task holding a whole large load.
-            ranged = rows if (name == "staging" and staging_ranged) else rows.repartitionByRange("load_seq", order)
-            (ranged.write.mode("overwrite")
-             .option("partitionOverwriteMode", "dynamic")
-             .partitionBy("load_seq").parquet(self.path(name)))
+        this_pass = f"p{uuid.uuid4().hex}"
+        # Contiguous (load_seq, id) ranges per task, so a reader of some loads skips the other row groups.
+        if not staging_ranged:
+            staging_rows = staging_rows.repartitionByRange("load_seq", "master_id")
+        for name, schema, rows in (
+            ("master", MASTER_SCHEMA, master_rows.repartitionByRange("load_seq", "ID")),
+            ("staging", STORED_STAGING_SCHEMA, staging_rows),
+            ("links", LINKS_SCHEMA, links),
+            ("files", FILES_SCHEMA, files),
+        ):
+            typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
+            typed.write.parquet(f"{self.path(name)}/pass={this_pass}")
         if before_ledger is not None:
             before_ledger()
         # Each load records its own highest ID (null when it wrote no rows); the
         # store's high-water mark is the maximum over the ledger, so no running
         # maximum across loads is needed.
-        written = self._read("master", MASTER_SCHEMA).join(loads.select("load_seq"), "load_seq", "left_semi")
+        written = self.spark.read.schema(MASTER_SCHEMA).parquet(f"{self.path('master')}/pass={this_pass}")
         highs = written.groupBy("load_seq").agg(F.max("ID").alias("id_high"))
         ledger_rows = (
-            loads.select("batch", "load_seq", "first_landed_at")
+            loads.select("batch", "load_seq", "first_landed_at", F.lit(this_pass).alias("pass"))
             .join(highs, "load_seq", "left")
             .select(*STORED_LEDGER_SCHEMA.fieldNames())
         )

@@ -1,11 +1,14 @@
 """Landing round trips and streaming jobs: exact raw copies, restarts, and stream = batch resolution."""
 
+import pytest
 from conftest import data_dir
+from pyspark.sql import functions as F
+
 from linkwise.operators.loads import first_landed
 from linkwise.plans import resolution, streams
 from linkwise.schemas import FEED_COLUMNS, LANDED_FIELDS
 from linkwise.session import work_dir
-from linkwise.sources.landing import land_arrivals, land_labels, read_labels
+from linkwise.sources.landing import land_arrivals, land_labels, read_labels, unreadable_lines
 from linkwise.sources.store import TableStore
 from linkwise.sources.tables import read_feed, read_phone_plan
 from linkwise.streaming.jobs import resolve_micro_batch, start_raw_ingest
@@ -94,3 +97,44 @@ def test_inferred_types_are_opt_in(spark):
     land_labels(first_landed(read_feed(spark, data_dir())), folder)
     inferred = read_labels(spark, folder, infer_types=True)
     assert dict(inferred.dtypes)["Status"] == "string"
+
+
+def test_late_part_of_a_resolved_label_is_set_aside(spark):
+    feed = read_feed(spark, data_dir()).where("batch = '2024_01_01_00_00_00'")
+    feed = feed.withColumn("source_file", F.when(F.crc32(F.col("username").cast("binary")) % 2 == 0, "a.csv").otherwise("b.csv"))
+    store = TableStore(spark, work_dir(spark, "store"))
+    plan = read_phone_plan(spark, data_dir())
+    early, late = feed.where("source_file = 'a.csv'"), feed.where("source_file = 'b.csv'")
+    assert late.count() > 0
+    for part in (early, late, late, early):
+        resolve_micro_batch(store, plan, part)
+    assert _same(store.set_aside().select(*FEED_COLUMNS), late)
+    assert store.ledger().count() == 1
+
+
+def test_rows_of_a_failed_pass_stay_invisible(spark):
+    feed = read_feed(spark, data_dir()).where("batch = '2024_01_01_00_00_00'")
+    plan = read_phone_plan(spark, data_dir())
+    store = TableStore(spark, work_dir(spark, "store"))
+
+    def fail():
+        raise RuntimeError("stopped before the ledger")
+
+    with pytest.raises(RuntimeError):
+        resolve_micro_batch(store, plan, feed, before_ledger=fail)
+    assert store.master().count() == 0
+    resolve_micro_batch(store, plan, feed.withColumn("id", F.lit("not a number")))
+    assert store.master().count() == store.staging().count() == store.links().count() == 0
+    assert store.ledger().count() == 1
+
+
+def test_short_line_does_not_stop_a_load(spark):
+    # Made-up lines: one record, and one line cut off after two fields.
+    rows = spark.createDataFrame([("1",) + ("x",) * 21 + ("2024_01_02_00_00_00",)], ", ".join(f"{c} string" for c in LANDED_FIELDS))
+    folder = work_dir(spark, "landing")
+    land_labels(rows, folder)
+    header = ",".join(LANDED_FIELDS)
+    lines = spark.createDataFrame([(0, header), (1, "2,cut off"), (2, "3" + ",y" * 22)], "n int, value string")
+    lines.coalesce(1).sortWithinPartitions("n").select("value").write.text(f"{folder}/file_label=2024_01_03_00_00_00")
+    assert {r.id for r in read_labels(spark, folder).collect()} == {"1", "3"}
+    assert "2,cut off" in {r.raw_line.strip() for r in unreadable_lines(spark, folder).collect()}
