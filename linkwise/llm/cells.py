@@ -49,6 +49,6 @@ def met(rows: DataFrame, cells_of: Callable[[Iterator[pa.RecordBatch]], Iterator
         return pd.DataFrame({"range": parts["range"].iloc[:1], "cells": [np.packbits(total >= times).tobytes()]})
 
     table = np.zeros((ranges, inside // 8), np.uint8)
-    for row in rows.mapInArrow(gather, "range int, cells binary").groupBy("range").applyInPandas(count, "range int, cells binary").toLocalIterator():
+    for row in rows.mapInArrow(gather, "range int, cells binary").groupBy("range").applyInPandas(count, "range int, cells binary").collect():
         table[row["range"]] = np.frombuffer(row["cells"], np.uint8)
     return table.reshape(-1)

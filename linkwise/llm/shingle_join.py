@@ -97,7 +97,7 @@ def list_lengths(texts: DataFrame, shingle_words: int) -> np.ndarray:
 
     lengths = np.zeros((1 << COUNT_BITS - RANGE_BITS, inside), np.uint8)
     ranges = texts.mapInArrow(count, "range int, counts binary").groupBy("range").applyInPandas(add, "range int, counts binary")
-    for row in ranges.toLocalIterator():
+    for row in ranges.collect():
         lengths[row["range"]] = np.frombuffer(row["counts"], np.uint8)
     return lengths.reshape(-1)
 
