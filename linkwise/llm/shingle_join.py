@@ -35,6 +35,8 @@ from linkwise.session import cut_lineage
 #: Cells of the table of list lengths (one byte each), and the ranges that it is summed in.
 COUNT_BITS = 24
 RANGE_BITS = 18
+#: Candidate pairs whose texts are unpacked together.
+PAIRS_AT_ONCE = 64
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:
@@ -124,18 +126,29 @@ def _short_lists(lengths: Broadcast, shingle_words: int, least: Fraction):
     return run
 
 
-def _overlap(least: Fraction):
-    """Keep the pairs of sets that reach the overlap: each shingle of the smaller set is probed in the larger one."""
+def _sets(packed: list[pa.Scalar], shingle_words: int) -> list[np.ndarray]:
+    """Whole shingle sets of compressed texts."""
+    unpack = zstandard.ZstdDecompressor()
+    texts = pa.array([unpack.decompress(x.as_buffer()) for x in packed], pa.large_binary()).view(pa.large_string())
+    sets = []
+    for a, b in words.text_slices(texts):
+        shingles, first = shingle_sets(texts.slice(a, b - a), shingle_words)
+        sets += [shingles[i:j] for i, j in zip(first, first[1:], strict=False)]
+    return sets
+
+
+def _overlap(shingle_words: int, least: Fraction):
+    """Keep the pairs of texts whose sets reach the overlap: each shingle of the smaller set is probed in the larger one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            similar = []
-            for a, b in zip(batch.column("set_a"), batch.column("set_b"), strict=True):
-                a, b = (np.frombuffer(x.as_buffer(), np.uint64) for x in (a, b))
-                a, b = (a, b) if len(a) <= len(b) else (b, a)
-                shared = int(np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a))
-                similar.append(shared * least.denominator >= least.numerator * (len(a) + len(b) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
+            for at in range(0, len(batch), PAIRS_AT_ONCE):
+                some, similar = batch.slice(at, PAIRS_AT_ONCE), []
+                for a, b in zip(*(_sets(list(some.column(c)), shingle_words) for c in ("text_a", "text_b")), strict=True):
+                    a, b = (a, b) if len(a) <= len(b) else (b, a)
+                    shared = int(np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a))
+                    similar.append(shared * least.denominator >= least.numerator * (len(a) + len(b) - shared))
+                yield some.select(["a", "b"]).filter(pa.array(similar, pa.bool_()))
 
     return run
 
@@ -219,30 +232,31 @@ def _common_lists(shared: Broadcast):
     return run
 
 
-def _full_sets(involved: Broadcast, shingle_words: int):
-    """Whole sets of the texts whose id may be among those involved."""
+def _whole_texts(involved: Broadcast):
+    """Compressed texts of the ids that may be among those involved.  They take less room than their sets."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pack = zstandard.ZstdCompressor(level=3)
         for batch in batches:
-            some = batch.filter(pa.array(cells.holds(involved.value, words.mix(batch.column(0).to_numpy().view(np.uint64)))))
-            for ids, shingles, first in _each_slice([some], shingle_words):
-                column = pa.array([shingles[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)], pa.binary())
-                yield pa.RecordBatch.from_arrays([ids, column], names=["id", "shingles"])
+            met = cells.holds(involved.value, words.mix(batch.column(0).to_numpy().view(np.uint64)))
+            some = batch.filter(pa.array(met & batch.column(1).is_valid().to_numpy(zero_copy_only=False)))
+            packed = [pack.compress(x.as_buffer()) for x in some.column(1)]
+            yield pa.RecordBatch.from_arrays([some.column(0), pa.array(packed, pa.binary())], names=["id", "packed"])
 
     return run
 
 
 def _verified(pairs: DataFrame, texts: DataFrame, shingle_words: int, least: Fraction) -> DataFrame:
-    """The pairs whose whole sets reach the overlap.  Only the texts in ``pairs`` are made into sets again."""
+    """The pairs whose whole sets reach the overlap.  Only the texts in ``pairs`` are fetched, compressed, and made into sets again."""
     pairs = cut_lineage(pairs, "pairs")
     if pairs.isEmpty():
         return pairs
     ids = pairs.select(F.explode(F.array("a", "b")).alias("id"))
     involved = texts.sparkSession.sparkContext.broadcast(cells.met(ids, _cells_of_ids, times=1))
-    full = cut_lineage(texts.mapInArrow(_full_sets(involved, shingle_words), "id long, shingles binary"), "sets")
-    a = full.select(F.col("id").alias("a"), F.col("shingles").alias("set_a"))
-    b = full.select(F.col("id").alias("b"), F.col("shingles").alias("set_b"))
-    return cut_lineage(pairs.join(a, "a").join(b, "b").mapInArrow(_overlap(least), "a long, b long"), "links")
+    whole = cut_lineage(texts.mapInArrow(_whole_texts(involved), "id long, packed binary"), "texts")
+    a = whole.select(F.col("id").alias("a"), F.col("packed").alias("text_a"))
+    b = whole.select(F.col("id").alias("b"), F.col("packed").alias("text_b"))
+    return cut_lineage(pairs.join(a, "a").join(b, "b").mapInArrow(_overlap(shingle_words, least), "a long, b long"), "links")
 
 
 def _with_component(rows: DataFrame, components: DataFrame, id_column: str, name: str) -> DataFrame:
