@@ -170,6 +170,8 @@ class TableStore:
         # maximum across loads is needed.
         written = self.spark.read.schema(MASTER_SCHEMA).parquet(f"{self.path('master')}/pass={this_pass}")
         highs = written.groupBy("load_seq").agg(F.max("ID").alias("id_high"))
+        if "id_high" in loads.columns:  # IDs of rows that are gone are not given out again
+            highs = loads.select("load_seq", "id_high")
         ledger_rows = (
             loads.select("batch", "load_seq", "first_landed_at", F.lit(this_pass).alias("pass"))
             .join(highs, "load_seq", "left")
