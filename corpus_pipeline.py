@@ -1,8 +1,10 @@
 """Preparing a corpus for training: from raw documents to token ids.
 
 Each stage takes the documents that the one before it kept, and all but the last
-return them with the same columns.  ``run`` writes every stage's result as a
-table in the shared folder and reads it again for the next.
+return them with the same columns and ``row_key``, a number of each row's own.
+Rows are kept or left out by that number, because a ``doc_id`` may stand in
+several rows, with one text or with different ones.  ``run`` writes every
+stage's result as a table in the shared folder and reads it again for the next.
 """
 
 from __future__ import annotations
@@ -16,33 +18,50 @@ from linkwise.session import cut_lineage
 
 #: A document of this toxicity or more is left out.
 TOXIC = 0.5
+ROW = "row_key"
 
 
-def _without(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    return docs.join(ids.select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+def _keyed(docs: DataFrame) -> DataFrame:
+    """The documents with row keys.  New keys are written, as they could differ when computed again."""
+    return docs if ROW in docs.columns else cut_lineage(docs.withColumn(ROW, F.monotonically_increasing_id()), "keyed")
+
+
+def _without(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    # Written first, a short list is known to be short, and the texts need no shuffle.
+    left_out = cut_lineage(rows.select(ROW), "left-out")
+    return docs.join(left_out, ROW, "left_anti").select(docs.columns)
+
+
+def _one_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """Keep exactly one row of each group, one with the least ``doc_id``."""
+    members = groups.select(ROW, group).join(docs.select(ROW, "doc_id"), ROW)
+    first = members.groupBy(group).agg(F.min(F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", ROW)).alias("first"))
+    return _without(docs, groups.select(ROW).join(first.select(f"first.{ROW}"), ROW, "left_anti"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that a classifier, trained on the labelled ones among them, rejects."""
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.fit(toxicity.training_sample(docs, labels))
-    return toxicity.score(docs, model, name="_toxicity").where(F.col("_toxicity") < TOXIC).select(docs.columns)
+    return toxicity.score(docs, model, name="_toxicity").where(F.col("_toxicity") < TOXIC).select(docs.columns).withColumn(ROW, F.monotonically_increasing_id())
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents with equal text, keep the one with the least id."""
-    found = exact_dedup.keepers(docs, exact_dedup.lower_half(docs))
-    return _without(docs, found.where("doc_id != keep_id"))
+    """Of the rows with equal text, keep one with the least id."""
+    docs = _keyed(docs)
+    return _one_of_each(docs, exact_dedup.keepers(docs, exact_dedup.lower_half(docs), id_column=ROW), "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by a similarity of 0.8 or more over five-word shingles."""
-    return _without(docs, shingle_join.linked_components(docs).where("doc_id != component_id"))
+    docs = _keyed(docs)
+    return _one_of_each(docs, shingle_join.linked_components(docs, id_column=ROW), "component_id")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that hold a ten-word passage of the benchmark."""
-    found = decontamination.find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    docs = _keyed(docs)
+    found = decontamination.find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=ROW)
     return _without(docs, found.where(F.size("spans") > 0))
 
 
