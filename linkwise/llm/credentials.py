@@ -3,8 +3,9 @@
 Patterns find candidate spans.  What a pattern cannot tell, the corpus can: a
 value that stands in the texts of many owners is an example that everyone
 copied from the same documentation, while a value that one owner alone uses
-looks live.  So candidate values are counted over the whole corpus by distinct
-repositories and owners, and each owner-specific value adds a ``live`` span.
+looks live.  So the distinct owners of candidate values are counted over the
+whole corpus, and each owner-specific value adds a ``live`` span.  How often an
+owner repeats a value says nothing: a credential in use stands in many files.
 
 Everything here runs on Spark's own functions.
 """
@@ -22,9 +23,8 @@ HEX = r"[0-9a-f]{24,}"
 #: Kinds in the order in which spans of equal start are listed.
 KINDS = ("assign", "access", "hex", "live")
 ASSIGNED_CHARS = 6
-#: A value of more owners, or in more repositories, is a copied example.
+#: A value of more owners is a copied example.
 LIVE_OWNERS = 1
-LIVE_REPOSITORIES = 3
 
 
 def _matches(text: Column, pattern: str, kind: str, group: int) -> Column:
@@ -69,33 +69,29 @@ def _in_order(spans: Column) -> Column:
     return F.array_sort(spans, lambda a, b: F.when(key(a) < key(b), -1).when(key(a) > key(b), 1).otherwise(0))
 
 
-def live_values(uses: DataFrame, most_owners: int = LIVE_OWNERS, most_repositories: int = LIVE_REPOSITORIES) -> DataFrame:
-    """Hashes of the values that few owners use in few repositories.
+def live_values(uses: DataFrame, most_owners: int = LIVE_OWNERS) -> DataFrame:
+    """Hashes of the values that few owners use.
 
-    ``uses`` has ``value_hash``, ``owner`` and ``repository``.  Repeats are
-    dropped before values meet, and owners are counted from distinct pairs,
-    so no task gathers every use of a common value.
+    ``uses`` has ``value_hash`` and ``owner``.  Repeats are dropped before
+    values meet, so no task gathers every use of a common value.
     """
-    pairs = uses.select("value_hash", "owner", "repository").distinct()
-    by_owner = pairs.groupBy("value_hash", "owner").agg(F.count("repository").alias("repositories"))
-    spread = by_owner.groupBy("value_hash").agg(F.count("owner").alias("owners"), F.sum("repositories").alias("repositories"))
-    return spread.where((F.col("owners") <= most_owners) & (F.col("repositories") <= most_repositories)).select("value_hash")
+    owners = uses.select("value_hash", "owner").distinct().groupBy("value_hash").agg(F.count("owner").alias("owners"))
+    return owners.where(F.col("owners") <= most_owners).select("value_hash")
 
 
-def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner: str = "source", repository: str = "doc_id") -> DataFrame:
+def scan(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", owner: str = "source") -> DataFrame:
     """Credentials of every text: ``id_column`` and ``spans``, an array of kind, start and end in order.
 
     The spans of patterns are always there.  A span of kind ``live`` is added
-    for each value that at most ``LIVE_OWNERS`` owner uses in at most
-    ``LIVE_REPOSITORIES`` repositories; null owners and repositories are not
-    counted.  Every row is returned, repeated ones too.  Values leave the
-    scan only as hashes.
+    for each value that at most ``LIVE_OWNERS`` owner uses, in however many
+    texts; null owners are not counted.  Every row is returned, repeated ones
+    too.  Values leave the scan only as hashes.
     """
-    columns = {"id": id_column, "owner": owner, "repository": repository, "text": text_column}
+    columns = {"id": id_column, "owner": owner, "text": text_column}
     found = find_candidates(docs.select(*(F.col(c).alias(name) for name, c in columns.items())))
     hashed = F.transform("candidates", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"), F.sha2(s["value"].cast("binary"), 256).alias("value_hash"), F.length(s["value"]).alias("chars")))
-    rows = cut_lineage(found.select("id", "owner", "repository", hashed.alias("candidates"), F.monotonically_increasing_id().alias("row")), "credentials")
-    uses = rows.select("row", "owner", "repository", F.explode("candidates").alias("c")).select("row", "owner", "repository", "c.*")
+    rows = cut_lineage(found.select("id", "owner", hashed.alias("candidates"), F.monotonically_increasing_id().alias("row")), "credentials")
+    uses = rows.select("row", "owner", F.explode("candidates").alias("c")).select("row", "owner", "c.*")
     live = cut_lineage(live_values(uses), "live-values")
     # A value may be followed by nothing but its end: it is the last part of its span.
     value = F.struct(F.lit("live").alias("kind"), (F.col("end") - F.col("chars")).alias("start"), "end")

@@ -209,6 +209,13 @@ def test_credentials(spark, empty):
     assert credentials.scan(empty).count() == 0
 
 
+def test_a_credential_that_one_owner_repeats_stays_live(spark):
+    # Invented values, made up for this test.
+    rows = [(i, "password=ownvalue1", "one") for i in range(6)] + [(i, "password=sample99", f"s{i % 2}") for i in range(6, 9)]
+    found = credentials.scan(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert {r["doc_id"]: [s["kind"] for s in r["spans"]] for r in found} == {i: ["assign", "live"] if i < 6 else ["assign"] for i in range(9)}
+
+
 def test_url_rules(spark):
     rules = spark.createDataFrame([("com", "/", "allow"), ("a.com", "/x/", "block"), ("a.com", "/x/", "allow"), ("b.a.com", "/x/y", "allow"), (None, "/", "block")], "host string, path string, verdict string")
     urls = {"http://A.com/x/1?q": "block", "http://c.b.a.com/x/yes": "allow", "http://a.com": "none", "http://ba.com/x/": "allow", "nonsense": "none", None: "none", "http://a.org/x/": "none", "ftp://a.com/y#/x/": "allow"}
