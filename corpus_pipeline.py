@@ -59,9 +59,9 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out the documents that hold a ten-word passage of the benchmark."""
+    """Leave out the documents that hold a ten-word passage of the benchmark, or are a shorter item and nothing else."""
     docs = _keyed(docs)
-    found = decontamination.find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=ROW)
+    found = decontamination.find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=ROW, short_inside=False)
     return _without(docs, found.where(F.size("spans") > 0))
 
 

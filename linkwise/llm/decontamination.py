@@ -44,9 +44,9 @@ def winnow(hashes: np.ndarray, left: np.ndarray) -> np.ndarray:
 class Benchmark:
     """Fingerprints of one block of benchmark items."""
 
-    def __init__(self, ids: list[str], texts: list[str]) -> None:
+    def __init__(self, ids: list[str], texts: list[str], short_inside: bool = True) -> None:
         w = words.split(pa.array(texts, pa.large_string()), words.NOT_ALPHANUMERIC, fold_case=True)
-        self.ids, self.hashes, self.item, self.first = ids, w.hashes, w.text_of, w.first
+        self.ids, self.hashes, self.item, self.first, self.short_inside = ids, w.hashes, w.text_of, w.first, short_inside
         at = winnow(w.hashes, w.left())
         keys = words.grams(w.hashes, GRAM_WORDS)[at] if len(at) else w.hashes[:0]
         order = np.argsort(keys, kind="stable")
@@ -69,6 +69,8 @@ class Benchmark:
             grams = words.grams(w.hashes, n)
             at, of = _equal(np.where(left[: len(grams)] >= n, grams, 0), keys)
             inside = left[at] >= n
+            if not self.short_inside:
+                inside &= np.diff(w.first)[w.text_of[at]] == n
             found.append((at[inside], at[inside] + n, items[of[inside]]))
         return tuple(np.concatenate(x) for x in zip(*found, strict=True))
 
@@ -143,13 +145,15 @@ def _search(benchmark: Benchmark, id_column: str, text_column: str, keep_text: b
     return run
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", block_chars: int = BLOCK_CHARS) -> DataFrame:
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", block_chars: int = BLOCK_CHARS, short_inside: bool = True) -> DataFrame:
     """Words of each document that stand in a ten-word span of a benchmark item.
 
     Returns one row per document: ``id_column``, ``n_words``, ``spans`` (first
     word and end of each run of hit words) and ``items`` (the items found, as
     text).  A null or empty text has no words and no hits.  An item of fewer
     than ten words is searched as a whole; one without words never hits.
+    Without ``short_inside`` such an item hits only texts that have no other
+    words, so that an answer of one word does not hit every text that uses it.
     Items of equal text are all reported, repeated documents each get their
     row, and other columns are ignored.
 
@@ -165,7 +169,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, id_column: st
     for k in range(blocks):
         rows = benchmark.where(F.pmod(F.xxhash64(F.col("item_id").cast("string"), "text"), F.lit(blocks)) == k)
         rows = rows.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), F.coalesce("text", F.lit(""))).collect()
-        block = Benchmark([r[0] for r in rows], [r[1] for r in rows])
+        block = Benchmark([r[0] for r in rows], [r[1] for r in rows], short_inside)
         last = k == blocks - 1
         found = found.mapInArrow(_search(block, id_column, text_column, not last), schema if last else f"{schema}, `{text_column}` string")
         if not last:

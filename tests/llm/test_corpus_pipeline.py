@@ -45,3 +45,10 @@ def test_a_benchmark_passage_removes_only_its_own_row(spark, benchmark):
     a, b, item = prose(1), prose(2), prose(3, 12)
     rows = [(1, f"{a} {item}"), (1, b), (2, a)]
     assert kept(corpus_pipeline.drop_benchmark_passages, spark, rows, benchmark(item)) == [(1, b), (2, a)]
+
+
+def test_a_short_benchmark_item_removes_only_texts_that_are_that_item(spark, benchmark):
+    a = prose(1)
+    word, *_, last = a.split()
+    rows = [(1, a), (2, f"{word}!"), (3, f"{word} {last}"), (4, f"{word} " * 12)]
+    assert kept(corpus_pipeline.drop_benchmark_passages, spark, rows, benchmark(word, last)) == [(1, a), (3, f"{word} {last}"), (4, f"{word} " * 12)]
