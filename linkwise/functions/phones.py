@@ -23,7 +23,7 @@ For a number and the record's ``Country``:
    proper prefix, if there is one (over-long numbers lose trailing digits).
 5. The clean number is the calling code followed by the national number
    without leading zeros; it is null without digits or calling code, or when
-   the national number does not have 2 to 17 digits.
+   the national number, repaired if need be, does not have 2 to 17 digits.
 
 Country must equal a region code exactly, so ``gb`` or ``United Kingdom``
 name no region.  Invalid but readable numbers are kept.
@@ -156,10 +156,10 @@ def with_phone_parts(df: DataFrame, plan: DataFrame, number: str = "MobilePhone"
 
 def mobile_clean(parts: PhoneParts) -> Column:
     """Calling code plus national number without leading zeros, or null."""
-    length = F.length(parts.national)
+    length = F.length(parts.repaired)
     readable = (
         parts.calling_code.isNotNull()
-        & parts.national.isNotNull()
+        & parts.repaired.isNotNull()
         & length.between(MIN_NATIONAL_DIGITS, MAX_NATIONAL_DIGITS)
     )
     return F.when(readable, F.concat(parts.calling_code, F.regexp_replace(parts.repaired, "^0+", "")))

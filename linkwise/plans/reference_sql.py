@@ -96,9 +96,9 @@ mobiles AS (
 ),
 mobile_clean AS (
     SELECT MobilePhone, Country, nat, repaired, cc,
-           CASE WHEN cc IS NOT NULL AND nat IS NOT NULL AND length(nat) BETWEEN 2 AND 17
+           CASE WHEN cc IS NOT NULL AND nat IS NOT NULL AND length(repaired) BETWEEN 2 AND 17
                 THEN cc || regexp_replace(repaired, '^0+', '') END AS mobile_clean,
-           coalesce(cc IS NOT NULL AND nat IS NOT NULL AND length(nat) BETWEEN 2 AND 17
+           coalesce(cc IS NOT NULL AND nat IS NOT NULL AND length(repaired) BETWEEN 2 AND 17
                     AND regexp_full_match(repaired, pat), false) AS mobile_valid
     FROM mobiles
 ),
@@ -216,7 +216,7 @@ SELECT MobilePhone, Country, mobile_valid FROM mobile_clean"""
 MOBILE_TRUNCATED_SQL = "WITH" + _BASE_CTES + r"""
 SELECT MobilePhone, Country, nat AS national_before, repaired AS national_after,
        CAST(length(nat) - length(repaired) AS INTEGER) AS dropped
-FROM mobile_clean WHERE mobile_clean IS NOT NULL AND repaired <> nat"""
+FROM mobile_clean WHERE repaired <> nat"""
 
 # Per label in processing order: accepted first-landed records and running total.
 ARRIVAL_COUNTS_SQL = "WITH" + _BASE_CTES + r"""

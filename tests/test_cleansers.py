@@ -7,6 +7,7 @@ from conftest import data_dir
 from linkwise.functions.conform import id_reject_reason, int32_or_null
 from linkwise.functions.contact import email_clean, landline_clean
 from linkwise.functions.phones import mobile_clean, mobile_valid, with_phone_parts
+from linkwise.plans import cleansing
 from linkwise.sources.tables import read_phone_plan
 
 
@@ -66,7 +67,9 @@ MOBILE_CASES = [
     ("011 44 7400 123456", "US", "447400123456", True),
     ("+1 202 555 0143", None, "12025550143", True),
     ("202-555-014399", "US", "12025550143", True),
+    ("202-555-0143 99999999", "US", "12025550143", True),
     ("555-01", "US", "155501", False),
+    ("555-01" + "0" * 13, "US", None, False),
     ("202-555-0143", "United States", None, False),
     ("202-555-0143", "us", None, False),
     ("n/a", "US", None, False),
@@ -93,6 +96,16 @@ def test_mobile_null_number(spark):
     assert (row["c"], row["v"]) == (None, False)
 
 
+def test_truncation_lists_numbers_of_any_length(spark, tmp_path):
+    numbers = ["202-555-014399", "202-555-0143 99999999", "202-555-0143", "555-01"]
+    line = spark.read.parquet(f"{data_dir()}/customer_feed.parquet").limit(1).drop("MobilePhone", "Country")
+    added = spark.createDataFrame([(n, "US") for n in numbers], "MobilePhone string, Country string")
+    line.crossJoin(added).write.parquet(f"{tmp_path}/customer_feed.parquet")
+    read_phone_plan(spark, data_dir()).write.parquet(f"{tmp_path}/phone_plan.parquet")
+    found = cleansing.mobile_truncate(spark, str(tmp_path)).collect()
+    assert {r["MobilePhone"]: (r["national_after"], r["dropped"]) for r in found} == {numbers[0]: ("2025550143", 2), numbers[1]: ("2025550143", 8)}
+
+
 def test_label_time_and_stamp_ignore_session_time_zone(spark):
     from linkwise.functions.keys import audit_stamp, label_time
 
