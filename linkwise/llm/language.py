@@ -16,9 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-#: Documents per language in a dictionary, and characters of each.
+#: Documents per language in a dictionary.
 DICTIONARY_TEXTS = 100
-TEXT_CHARS = 1_000
 #: Texts are compressed in pieces of this many bytes, so that the dictionary stays in reach everywhere.
 PIECE_BYTES = 32 << 10
 LEVEL = 3
@@ -35,7 +34,7 @@ def _letters(text: str) -> bytes:
 
 
 def dictionaries(labelled: DataFrame, id_column: str = "doc_id", text_column: str = "text", lang_column: str = "lang") -> dict[str, bytes]:
-    """Raw text of each language: ``TEXT_CHARS`` of ``DICTIONARY_TEXTS`` documents chosen by the hash of their id.
+    """Raw text of each language: ``DICTIONARY_TEXTS`` whole documents chosen by the hash of their id.
 
     Rows without a language or text are left out.  Only ids are sorted; the
     chosen ones are few and broadcast.
@@ -44,7 +43,7 @@ def dictionaries(labelled: DataFrame, id_column: str = "doc_id", text_column: st
     order = Window.partitionBy("_lang").orderBy(F.xxhash64("_id"), "_id")
     ids = rows.select(F.col(lang_column).alias("_lang"), F.col(id_column).alias("_id"))
     chosen = ids.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= DICTIONARY_TEXTS).select("_lang", "_id").distinct()
-    texts = rows.select(F.col(lang_column).alias("_lang"), F.col(id_column).alias("_id"), F.substring(text_column, 1, TEXT_CHARS).alias("_text"))
+    texts = rows.select(F.col(lang_column).alias("_lang"), F.col(id_column).alias("_id"), F.col(text_column).alias("_text"))
     found: dict[str, set[str]] = {}
     for r in texts.join(F.broadcast(chosen), ["_lang", "_id"]).collect():
         found.setdefault(r["_lang"], set()).add(r["_text"])

@@ -241,6 +241,15 @@ def test_languages(spark):
     assert language.identify(train, language.dictionaries(train.limit(0))).select("lang_pred").distinct().collect()[0][0] == "und"
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    """These made-up training texts tell their languages apart only after a long opening that all share."""
+    opening, late = "lorem ipsum dolor sit amet " * 100, {"de": "nicht werden über", "en": "which there have", "fr": "dans être leur"}
+    train = spark.createDataFrame([(i, opening + text * 5, lang) for i, (lang, text) in enumerate(late.items())], "doc_id long, text string, lang string")
+    tests = spark.createDataFrame([*late.items()], "doc_id string, text string")
+    found = language.identify(tests, language.dictionaries(train)).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {lang: lang for lang in late}
+
+
 def test_identity_terms_do_not_make_a_text_toxic(spark):
     """In these made-up labels one group is named in most toxic texts; a neutral mention must stay clean."""
     pick, plain = random.Random(6), ["tree", "river", "walk", "house", "music", "bread"]
