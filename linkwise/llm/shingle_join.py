@@ -2,10 +2,11 @@
 
 Two sets of n and m shingles are similar enough if they share at least T, and
 then a text that lacks all but T - 1 of the other's inverted lists cannot
-qualify.  So the lists of a text are divided: the T - 1 longest are skipped at
-first, and only the short ones, those of its rarest shingles, are merged to find
-candidates.  A candidate's long lists are then probed by binary search until
-the overlap reaches T.
+qualify.  So the lists of a text are divided: the T - 1 longest are skipped, and
+only the short ones, those of its rarest shingles, are built.  Texts that meet in
+one of them are candidates.  The long lists, which hold most shingles, are never
+built: both texts of a candidate pair are fetched whole, and each shingle of the
+smaller set is looked up in the larger one.
 
 List lengths come from one count of all shingles, in a table of fixed size.
 Counts that share a cell only make the order of the lists less sharp, never
