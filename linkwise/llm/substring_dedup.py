@@ -10,7 +10,7 @@ Every window of ``WINDOW_WORDS`` words takes the longest symbol that it alone
 decides as its anchor.  Equal windows have equal anchors, so a window whose
 anchor stands in one document only cannot repeat.  That settles most of a
 corpus with one small count of the anchors.  The windows that are left meet by
-anchor and are compared by all their words.
+anchor and are compared by a hash of all their words.
 """
 
 from __future__ import annotations
