@@ -9,7 +9,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linkwise.llm import bpe, credentials, decontamination, exact_dedup, language, packed_ids, shingle_join, substring_dedup, toxicity, url_filter
+from linkwise.llm import bpe, credentials, decontamination, exact_dedup, importance, language, line_cleaning, packed_ids, shingle_join, substring_dedup, toxicity, url_filter
 from linkwise.session import work_dir
 
 #: Definition of the tokenizer in the folder that TOKENIZER_DIR names.
@@ -113,3 +113,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document without the passages of thirteen words or more that earlier documents hold."""
     found = substring_dedup.remove_repeats(_read(spark, data_dir, "documents"))
     return found.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept_text").cast("binary"), 256).alias("kept_sha256"))
+
+
+def importance_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quarter of the documents, drawn for their likeness to the benchmark's texts."""
+    return importance.resample(_read(spark, data_dir, "documents"), _read(spark, data_dir, "benchmark"), percent=25)
+
+
+def line_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measures of each document's words and lines, and whether enough of it is left once bad lines are gone."""
+    found = line_cleaning.clean(_read(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "n_lines", "n_good_lines", "lost_percent")

@@ -7,6 +7,7 @@ equal 64-bit hashes in every task and every run.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,7 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20
+#: Texts handled at once: every Python worker holds a few arrays of eight bytes for each of these.
+SLICE_BYTES = 1 << 19
 
 WHITE_SPACE = bytes([0x20, *range(0x09, 0x0E)])
 #: Every ASCII character but digits and letters.
@@ -25,6 +27,19 @@ _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _VALUES = np.random.Generator(np.random.PCG64(7)).integers(1, 1 << 63, 256, dtype=np.uint64)
 _powers: dict[int, np.ndarray] = {}
 
+#: Words of more bytes are left to zlib.
+_CRC_STEPS = 64
+
+
+def _crc_table() -> np.ndarray:
+    table = np.arange(256, dtype=np.uint32)
+    for _ in range(8):
+        table = np.where(table & 1, table >> 1 ^ np.uint32(0xEDB88320), table >> 1)
+    return table
+
+
+_CRC = _crc_table()
+
 
 @dataclass
 class Words:
@@ -134,3 +149,21 @@ def split(texts: pa.Array, separators: bytes, fold_case: bool = False) -> Words:
     np.cumsum(values[data] * _power(_BASE, len(data)), out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * _power(_BASE_INVERSE, len(data) + 1)[starts]
     return Words(data, first, starts, ends, mix(hashes))
+
+
+def crc32(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, before: np.ndarray | int = 0) -> np.ndarray:
+    """CRC-32 of many runs of bytes.  ``before`` is that of what precedes each run, as in ``zlib.crc32``."""
+    sizes = ends - starts
+    out = np.broadcast_to(np.asarray(before, np.uint32), sizes.shape) ^ np.uint32(0xFFFFFFFF)
+    order = np.argsort((_CRC_STEPS + 1 - np.minimum(sizes, _CRC_STEPS + 1)).astype(np.uint8), kind="stable")
+    order = order[np.count_nonzero(sizes > _CRC_STEPS) :]
+    register, at, falling = out[order], starts[order], -sizes[order]
+    # Runs go from long to short, so those that have another byte stand in front.
+    for k in range(int(-falling[0]) if len(falling) else 0):
+        going = np.searchsorted(falling, -k)
+        some = register[:going]
+        register[:going] = _CRC[(some ^ data[at[:going] + k]) & np.uint32(0xFF)] ^ some >> np.uint32(8)
+    out[order] = register
+    for i in np.flatnonzero(sizes > _CRC_STEPS):
+        out[i] = zlib.crc32(data[starts[i] : ends[i]].tobytes(), int(out[i]) ^ 0xFFFFFFFF) ^ 0xFFFFFFFF
+    return out ^ np.uint32(0xFFFFFFFF)
