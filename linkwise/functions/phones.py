@@ -74,9 +74,13 @@ class PhoneParts:
 
 
 def longest_valid_prefix(national: Column, pattern: Column) -> Column:
-    """Longest proper prefix of ``national`` wholly matching ``pattern``, else null."""
+    """Longest proper prefix of ``national`` wholly matching ``pattern``, else null.
+
+    No number that is kept has more than ``MAX_NATIONAL_DIGITS``, so longer
+    prefixes are not tried, however many digits were typed.
+    """
     prefixes = F.transform(
-        F.sequence(F.length(national) - 1, F.lit(1), F.lit(-1)),
+        F.sequence(F.least(F.length(national) - 1, F.lit(MAX_NATIONAL_DIGITS)), F.lit(1), F.lit(-1)),
         lambda n: national.substr(F.lit(1), n),
     )
     valid = F.filter(prefixes, lambda p: F.regexp_like(p, pattern))

@@ -34,9 +34,8 @@ HOT_KEYS_PER_RULE = 10
 # Heavy-hitter threshold: share of a rule's keyed records a key value must hold.
 HEAVY_HITTER_SHARE = 0.001
 
-# Relative standard deviation of the distinct-count sketches (HyperLogLog++).
-SKETCH_RSD = 0.004
-
+# Size of the distinct-count sketches: 2 ** 16 registers, an error of about 0.4 %.
+SKETCH_LOG_SIZE = 16
 
 
 def _master(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -423,14 +422,13 @@ def approx_hot_match_keys(spark: SparkSession, data_dir: str, share: float = HEA
     )
 
 
-def approx_distinct_people_by_batch(spark: SparkSession, data_dir: str, rsd: float = SKETCH_RSD) -> DataFrame:
+def approx_distinct_people_by_batch(spark: SparkSession, data_dir: str, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
     """Per label, sketch estimates of distinct people (name and birth date) and distinct cleansed emails."""
     records = _cleansed_records(spark, data_dir)
-    person = F.when(
-        F.col("first_name").isNotNull() & F.col("last_name").isNotNull() & F.col("DOB").isNotNull(),
-        F.struct("first_name", "last_name", "DOB"),
-    )
+    fields = ("first_name", "last_name", "DOB")
+    # Sketches take no struct, and a hash skips nulls, so people who lack a field are left out first.
+    person = F.when(F.greatest(*[F.col(c).isNull() for c in fields]), F.lit(None)).otherwise(F.xxhash64(*fields))
     return records.groupBy("batch").agg(
-        F.approx_count_distinct(person, rsd).cast("double").alias("est_people"),
-        F.approx_count_distinct("email", rsd).cast("double").alias("est_emails"),
+        F.hll_sketch_estimate(F.hll_sketch_agg(person, log_size)).cast("double").alias("est_people"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("email", log_size)).cast("double").alias("est_emails"),
     )

@@ -16,8 +16,8 @@ from linkwise.sources.tables import read_feed, read_tracker
 # A label counts as late when its first file landed more than this many seconds after the label's time.
 LATE_AFTER_SECONDS = 3600
 
-# Relative standard deviation asked of the one-pass distinct-count sketches.
-SKETCH_RSD = 0.004
+# Size of the distinct-count sketches: 2 ** 16 registers, an error of about 0.4 %.
+SKETCH_LOG_SIZE = 16
 
 
 def ingest_landed_csv(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,5 +183,5 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per landed column, a one-pass sketch estimate of its distinct non-null values."""
     cells = _unpivot_columns(read_feed(spark, data_dir))
     return cells.groupBy("column_name").agg(
-        F.approx_count_distinct("value", SKETCH_RSD).cast("double").alias("est_distinct")
+        F.hll_sketch_estimate(F.hll_sketch_agg("value", SKETCH_LOG_SIZE)).cast("double").alias("est_distinct")
     )
