@@ -17,16 +17,16 @@ earlier loads were resolved.  So for each record:
   key - found with one aggregation per rule key, no pairs;
 * its entity is ``min(EntityId(s))`` over the earlier rows ``s`` sharing its
   best-rule key, and the matched row is the lowest ID among those with that
-  entity.  Rows sharing a key in load order form a prefix, so this minimum
-  is a running minimum per key over loads - a window over one row per
-  (rule, key, load), never a pair list, even for keys shared by a third of
-  all rows.
+  entity.  That is the same for all records of a load that link through one
+  key, so they are one *node*, even if a third of all records share the key.
 
-The entity of a version depends on the entities of earlier rows, so the
-running minima are iterated from ``EntityId = ID`` until nothing changes;
-entities only decrease, and the number of rounds is the length of the
-longest chain of versions linked through versions.  Each round is cut with
-a reliable checkpoint.
+Master rows of earlier passes are found through the key index, which holds the
+best row of each key; records whose other candidates are all there are done at
+once.  The entity of any other node depends on nodes of earlier loads.  Rows
+sharing a key in load order form a prefix, so this minimum is a running minimum
+per key over loads, iterated until no entity changes; entities only decrease,
+and the number of rounds is the length of the longest chain of versions linked
+through versions.  Each round is written to the shared folder.
 
 Rule 9 (four of five fields agree) is not a key equality; when enabled, its
 pairs are found by blocking joins for the records that rules 1-8 leave
@@ -35,9 +35,8 @@ unmatched, and enter the same iteration as explicit edges.
 
 from __future__ import annotations
 
-from itertools import count
-
 import logging
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -59,9 +58,8 @@ from linkwise.session import cut_lineage
 log = logging.getLogger(__name__)
 
 
-# Linked records above which later rounds recompute only key groups touched by
-# the previous round's changes; below it, recomputing everything costs fewer jobs.
-INCREMENTAL_MIN_LINKS = 2_000_000
+# Loads of one running minimum: a key that every load holds is spread over tasks by ranges of this many.
+LOADS_PER_SPAN = 1000
 
 _LINK_TYPE = T.StructType([T.StructField("E", T.LongType()), T.StructField("M", T.LongType())])
 
@@ -84,26 +82,29 @@ def master_key_index(master: DataFrame) -> DataFrame:
     )
 
 
-def best_exact_rule(records: DataFrame, master: DataFrame | None) -> DataFrame:
-    """Records with an earlier agreeing row: ``row_id, load_seq, rule_no, k1..k4, m_best``.
+def best_exact_rule(records: DataFrame, index: DataFrame | None) -> DataFrame:
+    """Records with an earlier agreeing row: ``row_id, load_seq, rule_no, k1..k4, m_best, inside``.
 
-    ``rule_no`` is the lowest rule with a candidate; ``m_best`` is the best
-    master row under it (null when only records of earlier loads agree).
+    ``rule_no`` is the lowest rule with a candidate, and ``m_best`` the best
+    master row under it by ``index`` (null when only records of these loads
+    agree).  ``inside`` says that earlier ones of these loads agree too.
     """
     keys = rule_keys(records, ["row_id", "load_seq"])
-    first_seen = keys.groupBy(*RULE_KEY).agg(F.min("load_seq").alias("first_seq"))
-    cand = keys.join(first_seen, RULE_KEY)
-    if master is not None:
-        cand = cand.join(master_key_index(master), RULE_KEY, "left")
+    # A written table of one row per key: the join can split a key of very many records, and sends
+    # the keys of a small load to the index instead of dealing out the index.
+    heads = cut_lineage(keys.groupBy(*RULE_KEY).agg(F.min("load_seq").alias("first_seq")), "heads")
+    if index is None:
+        heads = heads.withColumn("m_best", F.lit(None).cast(_LINK_TYPE))
     else:
-        cand = cand.withColumn("m_best", F.lit(None).cast(_LINK_TYPE))
-    has_candidate = (F.col("first_seq") < F.col("load_seq")) | F.col("m_best").isNotNull()
+        known = index.join(heads, RULE_KEY, "left_semi").groupBy(*RULE_KEY).agg(F.min("m_best").alias("m_best"))
+        heads = cut_lineage(heads.join(known, RULE_KEY, "left"), "heads")
+    inside = F.col("first_seq") < F.col("load_seq")
     best = (
-        cand.where(has_candidate)
+        keys.join(heads, RULE_KEY).where(inside | F.col("m_best").isNotNull())
         .groupBy("row_id", "load_seq")
-        .agg(F.min(F.struct("rule_no", *KEY_COLUMNS, "m_best")).alias("b"))
+        .agg(F.min(F.struct("rule_no", *KEY_COLUMNS, "m_best", inside.alias("inside"))).alias("b"))
     )
-    return best.select("row_id", "load_seq", *[F.col(f"b.{c}").alias(c) for c in RULE_KEY + ["m_best"]])
+    return best.select("row_id", "load_seq", *[F.col(f"b.{c}").alias(c) for c in [*RULE_KEY, "m_best", "inside"]])
 
 
 def four_of_five_pairs(left: DataFrame, right: DataFrame, left_carry: list[str], right_carry: list[str], condition=None) -> DataFrame:
@@ -153,136 +154,84 @@ def _four_of_five_links(records: DataFrame, master: DataFrame | None, unmatched:
     return heads, edges
 
 
-_LINKS_DDL = "row_id long, rule_no int, matched_id long, EntityId long"
+def _before_each_load(per_load: DataFrame) -> DataFrame:
+    """Add ``p``: the least ``g`` of the key's earlier loads.  ``per_load`` has one row per rule key and load.
+
+    Loads are taken in spans.  Each span starts from the least value of the
+    spans before it, so no task needs every load of a key.
+    """
+    span = [*RULE_KEY, "span"]
+    ranged = per_load.withColumn("span", F.floor(F.col("load_seq") / LOADS_PER_SPAN))
+    over_spans = Window.partitionBy(*RULE_KEY).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
+    spans = ranged.groupBy(*span).agg(F.min("g").alias("least")).withColumn("before", F.min("least").over(over_spans)).drop("least")
+    in_span = Window.partitionBy(*span).orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
+    return ranged.withColumn("p", F.min("g").over(in_span)).join(spans, span).withColumn("p", F.least("p", "before")).drop("span", "before")
 
 
-def link_records(records: DataFrame, master: DataFrame | None = None, four_of_five: bool = False,
-                 single_load: bool = False) -> DataFrame:
+def link_records(records: DataFrame, master: DataFrame | None = None, index: DataFrame | None = None, four_of_five: bool = False) -> DataFrame:
     """Best link of every matched record: ``row_id, rule_no, matched_id, EntityId``.
 
     ``records`` are cleansed records with unique ``row_id`` and ``load_seq``
-    (later loads have higher IDs); ``master`` holds the rows of all earlier
-    loads.  Unmatched records are absent from the result.  With
-    ``single_load`` every candidate is a master row, so links come straight
-    from the master index without iterating.
+    (later loads have higher IDs); ``index`` is the key index of the rows of
+    all earlier loads (``master_key_index``; a key may have several rows).
+    Only rule 9 reads the ``master`` itself.  Unmatched records are absent from the result.
     """
-    if single_load and master is None:
-        return records.sparkSession.createDataFrame([], _LINKS_DDL)
-    exact = cut_lineage(best_exact_rule(records, master))
-    if single_load:
-        links = exact.select("row_id", F.col("rule_no").cast("int").alias("rule_no"),
-                             F.col("m_best.M").alias("matched_id"), F.col("m_best.E").alias("EntityId"))
-        if four_of_five:
-            unmatched = records.select("row_id").join(exact.select("row_id"), "row_id", "left_anti")
-            heads9, _ = _four_of_five_links(records, master, unmatched)
-            links = links.unionByName(heads9.select(
-                "row_id", F.lit(FOUR_OF_FIVE_RULE).alias("rule_no"),
-                F.col("m_best.M").alias("matched_id"), F.col("m_best.E").alias("EntityId")))
-        return cut_lineage(links)
+    exact = cut_lineage(best_exact_rule(records, index), "best-rules")
+    done = exact.where(~F.col("inside")).select("row_id", "rule_no", "m_best")
+    own_key = [*RULE_KEY, "load_seq"]
+    nodes = cut_lineage(exact.where("inside").groupBy(*own_key).agg(F.min("row_id").alias("node"), F.min("m_best").alias("m_best")), "nodes")
+    # Where each matched record's link comes from: its node, or the master row that it is linked to for good.
+    placed = exact.where("inside").join(nodes.drop("m_best"), own_key).select("row_id", "rule_no", "node", F.lit(None).cast(_LINK_TYPE).alias("m_best"))
+    placed = placed.unionByName(done.withColumn("node", F.lit(None).cast("long")))
     if four_of_five:
-        unmatched = records.select("row_id").join(exact.select("row_id"), "row_id", "left_anti")
-        heads9, edges9 = _four_of_five_links(records, master, unmatched)
-        heads9 = cut_lineage(heads9)
-        edges9 = cut_lineage(edges9)
-    # Rows of these loads that share a key some record links through.
-    members = cut_lineage(
-        rule_keys(records, ["row_id", "load_seq"]).join(exact.select(*RULE_KEY).distinct(), RULE_KEY, "left_semi")
-    )
-    before = Window.partitionBy(*RULE_KEY).orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
-
-    # The first round links every record from E = ID.  Small inputs then
-    # recompute every link each round (fewest jobs).  Large inputs run
-    # semi-naive rounds: only records whose best key group (or rule 9 edge)
-    # holds a row whose entity changed in the round before are recomputed,
-    # and results are kept as a log of round tables; a row's link is the least
-    # over the log, since entities only decrease and, at its final entity, the
-    # matched row only decreases too.
-    log_tables: list[DataFrame] = []
-    changed: DataFrame | None = None
-    incremental = exact.count() >= INCREMENTAL_MIN_LINKS
+        heads9, edges9 = _four_of_five_links(records, master, records.select("row_id").join(exact.select("row_id"), "row_id", "left_anti"))
+        heads9, edges9 = cut_lineage(heads9, "four-of-five"), cut_lineage(edges9, "four-of-five")
+        placed = placed.unionByName(heads9.select("row_id", F.lit(FOUR_OF_FIVE_RULE).alias("rule_no"), F.col("row_id").alias("node"), F.lit(None).cast(_LINK_TYPE).alias("m_best")))
+    elif nodes.isEmpty():
+        return _as_links(done, F.col("m_best"))
+    placed = cut_lineage(placed, "placed")
+
+    def candidates(rows: DataFrame, group: list[str]) -> DataFrame:
+        """What each group of rows offers: per node of theirs the lowest ID, and the best link among rows whose entity is settled."""
+        source = placed.select(F.col("row_id").alias("src"), "node", F.col("m_best.E").alias("E"))
+        offered = rows.join(source, "src", "left")
+        link = _link(F.when(F.col("node").isNull(), F.coalesce("E", "src")), F.col("src"))
+        return cut_lineage(offered.groupBy(*group, "node").agg(F.min(link).alias("offer")), "candidates")
+
+    linking_keys = cut_lineage(nodes.select(*RULE_KEY).distinct(), "linking-keys")
+    members = rule_keys(records.withColumnRenamed("row_id", "src"), ["src", "load_seq"]).join(linking_keys, RULE_KEY, "left_semi")
+    offers = candidates(members, own_key)
+    start = nodes.select("node", "m_best")
+    if four_of_five:
+        offers9 = candidates(edges9, ["row_id"])
+        start = start.unionByName(heads9.select(F.col("row_id").alias("node"), "m_best"))
+
+    # A node begins with its best master row, or else as an entity of its own.
+    state = start.select("node", F.coalesce("m_best", _link(F.col("node"), F.lit(None))).alias("link"))
     previous_total = None
+    for rounds in count(1):
+        entity = state.select("node", F.col("link.E").alias("now"))
 
-    def entity_of(df: DataFrame, id_col: str) -> DataFrame:
-        if not log_tables:
-            return df.withColumn("_E", F.col(id_col))
-        if incremental:
-            ids = df.select(F.col(id_col).alias("row_id")).distinct()
-            known = (
-                _union(log_tables).join(ids, "row_id", "left_semi")
-                .groupBy("row_id").agg(F.min("EntityId").alias("_cE"))
-                .withColumnRenamed("row_id", "_cid")
-            )
-        else:
-            known = log_tables[-1].select(F.col("row_id").alias("_cid"), F.col("EntityId").alias("_cE"))
-        return df.join(known, df[id_col] == known["_cid"], "left").withColumn(
-            "_E", F.coalesce(F.col("_cE"), F.col(id_col))
-        ).drop("_cid", "_cE")
+        def best_offer(offered: DataFrame, group: list[str], entity: DataFrame = entity) -> DataFrame:
+            now = offered.join(entity, "node", "left")
+            return now.groupBy(*group).agg(F.min(_link(F.coalesce("now", "offer.E"), F.col("offer.M"))).alias("g"))
 
-    for rounds in count(1):
-        if changed is None or not incremental:
-            group_members, targets = members, exact
-        else:
-            groups = members.join(changed, "row_id", "left_semi").select(*RULE_KEY).distinct()
-            group_members = members.join(groups, RULE_KEY, "left_semi")
-            targets = exact.join(groups, RULE_KEY, "left_semi")
-        per_load = (
-            entity_of(group_members, "row_id")
-            .groupBy(*RULE_KEY, "load_seq")
-            .agg(F.min(_link(F.col("_E"), F.col("row_id"))).alias("g"))
-        )
-        earlier = per_load.select(*RULE_KEY, "load_seq", F.min("g").over(before).alias("p"))
-        nxt = targets.join(earlier, RULE_KEY + ["load_seq"], "left").select(
-            "row_id", "rule_no", F.least(F.col("m_best"), F.col("p")).alias("best")
-        )
+        found = nodes.join(_before_each_load(best_offer(offers, own_key)), own_key).select("node", F.least("m_best", "p").alias("link"))
         if four_of_five:
-            edges = edges9 if changed is None or not incremental else edges9.join(changed.withColumnRenamed("row_id", "src"), "src", "left_semi")
-            heads = heads9 if changed is None or not incremental else heads9.join(edges.select("row_id"), "row_id", "left_semi")
-            edges = edges9.join(heads.select("row_id"), "row_id", "left_semi")
-            via9 = (
-                entity_of(edges, "src")
-                .groupBy("row_id")
-                .agg(F.min(_link(F.col("_E"), F.col("src"))).alias("p"))
-                .join(heads, "row_id", "right")
-                .select("row_id", F.lit(FOUR_OF_FIVE_RULE).alias("rule_no"), F.least(F.col("m_best"), F.col("p")).alias("best"))
-            )
-            nxt = nxt.unionByName(via9)
-        nxt = nxt.select("row_id", F.col("rule_no").cast("int").alias("rule_no"),
-                         F.col("best.M").alias("matched_id"), F.col("best.E").alias("EntityId"))
-        if not incremental:
-            # Every round is complete and entities never increase, so an
-            # unchanged sum means no record changed: one aggregate, no join.
-            nxt = cut_lineage(nxt)
-            log_tables[:] = [nxt]
-            total = nxt.agg(F.sum(F.col("EntityId").cast("decimal(38,0)"))).first()[0]
-            if total == previous_total:
-                log.info("entity links converged after %d rounds", rounds)
-                break
-            previous_total = total
-            continue
-        if log_tables:
-            before_round = entity_of(nxt.select("row_id"), "row_id").withColumnRenamed("_E", "_prevE")
-            nxt = nxt.join(before_round, "row_id").withColumn("_moved", F.col("EntityId") < F.col("_prevE")).drop("_prevE")
-        else:
-            nxt = nxt.withColumn("_moved", F.col("EntityId") < F.col("row_id"))
-        nxt = cut_lineage(nxt)
-        log_tables.append(nxt.drop("_moved"))
-        changed = nxt.where("_moved").select("row_id")
-        if changed.limit(1).count() == 0:
+            via9 = heads9.join(best_offer(offers9, ["row_id"]), "row_id", "left")
+            found = found.unionByName(via9.select(F.col("row_id").alias("node"), F.least("m_best", "g").alias("link")))
+        state = cut_lineage(found, "round")
+        # Entities never increase, so an unchanged sum means that none changed.
+        total = state.agg(F.sum(F.col("link.E").cast("decimal(38,0)"))).first()[0]
+        if total == previous_total:
             log.info("entity links converged after %d rounds", rounds)
             break
-    if not incremental:
-        return log_tables[-1]
-    final = _union(log_tables).groupBy("row_id").agg(
-        F.min(F.struct("EntityId", "matched_id")).alias("b"), F.min("rule_no").alias("rule_no")
-    )
-    return final.select("row_id", "rule_no", F.col("b.matched_id").alias("matched_id"), F.col("b.EntityId").alias("EntityId"))
+        previous_total = total
+    return _as_links(placed.join(state, "node", "left"), F.coalesce("link", "m_best"))
 
 
-def _union(tables: list[DataFrame]) -> DataFrame:
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
+def _as_links(rows: DataFrame, link: Column) -> DataFrame:
+    return rows.select("row_id", F.col("rule_no").cast("int").alias("rule_no"), link["M"].alias("matched_id"), link["E"].alias("EntityId"))
 
 
 def _stamps(label: Column) -> list[Column]:
@@ -338,10 +287,9 @@ def master_rows(records: DataFrame, links: DataFrame, master: DataFrame | None =
     return roots.unionByName(versions).select(*MASTER_COLUMNS)
 
 
-def resolve(records: DataFrame, master: DataFrame | None = None, four_of_five: bool = False,
-            single_load: bool = False) -> tuple[DataFrame, DataFrame]:
-    """Resolve the loads in ``records`` against ``master``: ``(new master rows, links)``."""
-    links = link_records(records, master, four_of_five, single_load)
+def resolve(records: DataFrame, master: DataFrame | None = None, index: DataFrame | None = None, four_of_five: bool = False) -> tuple[DataFrame, DataFrame]:
+    """Resolve the loads in ``records`` against ``master`` through its key ``index``: ``(new master rows, links)``."""
+    links = cut_lineage(link_records(records, master, index, four_of_five), "links")
     return master_rows(records, links, master), links
 
 

@@ -1,7 +1,7 @@
 """Reports over the resolved master: ledger, counts, entities, lineage checks and overlaps.
 
-Each job resolves the feed once per application (``resolved_store``) and
-reads the master, staging, links and ledger tables it needs.
+Each job reads the tables it needs of a given ``store``, or else of the one
+that is kept for the data folder, which is brought up to date first.
 """
 
 from __future__ import annotations
@@ -14,9 +14,10 @@ from pyspark.sql import functions as F
 from linkwise.operators.positions import with_positions
 from linkwise.operators.rules import EXACT_RULES, RULE_KEY, key_parts_array, rule_keys
 from linkwise.plans.matching import base_and_incoming, rule_pairs
-from linkwise.plans.resolution import resolved_store
+from linkwise.plans.resolution import standing_store
 from linkwise.schemas import LEDGER_SCHEMA, ORIGINAL_COLUMNS
 from linkwise.session import cut_lineage
+from linkwise.sources.store import TableStore
 from linkwise.sources.tables import read_feed, read_tracker
 
 # The master as of this time: loads whose label first landed at or before it.
@@ -38,39 +39,39 @@ HEAVY_HITTER_SHARE = 0.001
 SKETCH_LOG_SIZE = 16
 
 
-def _master(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resolved_store(spark, data_dir).master()
+def _master(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    return (store or standing_store(spark, data_dir)).master()
 
 
-def staging_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def staging_load(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """The staging table after resolving every label: each cleansed record with its load."""
-    return resolved_store(spark, data_dir).staging()
+    return (store or standing_store(spark, data_dir)).staging()
 
 
-def batch_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+def batch_ledger(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """The ledger after resolving every label: label, load sequence, first arrival."""
-    return resolved_store(spark, data_dir).ledger().select(*LEDGER_SCHEMA.fieldNames())
+    return (store or standing_store(spark, data_dir)).ledger().select(*LEDGER_SCHEMA.fieldNames())
 
 
-def max_id(spark: SparkSession, data_dir: str) -> DataFrame:
+def max_id(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """The master's highest ID (-1 when empty) and row count."""
-    return _master(spark, data_dir).agg(
+    return _master(spark, data_dir, store).agg(
         F.coalesce(F.max("ID"), F.lit(-1)).cast("long").alias("max_id"),
         F.count(F.lit(1)).alias("rows"),
     )
 
 
-def master_as_of_batch(spark: SparkSession, data_dir: str, as_of: dt.datetime = MASTER_AS_OF) -> DataFrame:
+def master_as_of_batch(spark: SparkSession, data_dir: str, as_of: dt.datetime = MASTER_AS_OF, store: TableStore | None = None) -> DataFrame:
     """Master rows of the loads whose label first landed at or before ``as_of``."""
-    store = resolved_store(spark, data_dir)
+    store = store or standing_store(spark, data_dir)
     loads = store.ledger().where(F.col("first_landed_at") <= F.lit(as_of)).select("load_seq")
     return store.master().join(loads, "load_seq", "left_semi").select(*store.master().columns)
 
 
-def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def row_counts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Standing counts: master rows, entities, raw and pending lines, and base-master pairs per rule."""
     feed = read_feed(spark, data_dir)
-    master = _master(spark, data_dir)
+    master = _master(spark, data_dir, store)
     base, incoming = base_and_incoming(spark, data_dir)
     per_rule = rule_pairs(base, incoming).groupBy("rule_no").agg(F.count(F.lit(1)).alias("n"))
     rules = feed.sparkSession.createDataFrame([(n,) for n, _ in EXACT_RULES], "rule_no int")
@@ -92,18 +93,18 @@ def row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def rule_hit_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_hit_summary(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Per label and rule: records linked to an existing entity through that rule."""
-    store = resolved_store(spark, data_dir)
+    store = store or standing_store(spark, data_dir)
     return (
         store.links().join(store.ledger().select("load_seq", "batch"), "load_seq")
         .groupBy("batch", "rule_no").agg(F.count(F.lit(1)).alias("records"))
     )
 
 
-def match_rate_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_rate_by_batch(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Per label: master rows written, versions, roots and the share of versions."""
-    store = resolved_store(spark, data_dir)
+    store = store or standing_store(spark, data_dir)
     per_load = store.master().groupBy("load_seq").agg(
         F.count(F.lit(1)).alias("records"),
         F.sum((F.col("RelatedID") != -1).cast("long")).alias("versions"),
@@ -123,9 +124,9 @@ GOLDEN_FIELDS = [
 ]
 
 
-def golden_customer_view(spark: SparkSession, data_dir: str) -> DataFrame:
+def golden_customer_view(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """One row per entity: details of its latest row (highest ID) and history counts."""
-    master = _master(spark, data_dir)
+    master = _master(spark, data_dir, store)
     latest = F.max_by(F.struct(F.col("ID").alias("latest_id"), *GOLDEN_FIELDS), F.col("ID"))
     per_entity = master.groupBy("EntityId").agg(
         latest.alias("l"),
@@ -140,20 +141,20 @@ def golden_customer_view(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def entity_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_sizes(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """How many entities have each number of master rows."""
-    sizes = _master(spark, data_dir).groupBy("EntityId").agg(F.count(F.lit(1)).alias("rows_per_entity"))
+    sizes = _master(spark, data_dir, store).groupBy("EntityId").agg(F.count(F.lit(1)).alias("rows_per_entity"))
     return sizes.groupBy("rows_per_entity").agg(F.count(F.lit(1)).alias("entities"))
 
 
-def entity_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_version_history(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Each row's number within its entity (by ID) and the ID of the entity's previous row.
 
     Numbering uses global positions in (EntityId, ID) order rather than a
     window per entity, so an entity holding a large share of all rows is
     still spread over many tasks.
     """
-    rows = _master(spark, data_dir).select("ID", "EntityId", "load_seq")
+    rows = _master(spark, data_dir, store).select("ID", "EntityId", "load_seq")
     placed = with_positions(rows, [F.col("EntityId"), F.col("ID")], "_pos")
     starts = placed.groupBy("EntityId").agg(F.min("_pos").alias("_start"))
     prev = placed.select((F.col("_pos") + 1).alias("_pos"), F.col("ID").alias("_prev_id"), F.col("EntityId").alias("_prev_e"))
@@ -168,9 +169,9 @@ def entity_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def master_integrity_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def master_integrity_check(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Counts of rows breaking each structural law of the master."""
-    master = _master(spark, data_dir)
+    master = _master(spark, data_dir, store)
     roots = master.where(F.col("RelatedID") == -1).select(F.col("ID").alias("_root_id"))
     dup_ids = master.groupBy("ID").agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).agg(F.sum("_n").alias("v"))
     checked = master.join(roots.distinct(), master["EntityId"] == F.col("_root_id"), "left")
@@ -217,7 +218,7 @@ def _entities_before(keys: DataFrame, entity_keys: DataFrame) -> DataFrame:
     return counted.where(F.col("_probe") == 0).select(*RULE_KEY, F.col("seq").alias("load_seq"), "n_before")
 
 
-def ambiguous_records(spark: SparkSession, data_dir: str) -> DataFrame:
+def ambiguous_records(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Records whose agreeing earlier rows belonged to two or more entities when they were resolved.
 
     The distinct entities over a record's eight candidate groups are counted
@@ -226,7 +227,7 @@ def ambiguous_records(spark: SparkSession, data_dir: str) -> DataFrame:
     checked for membership in it.  A placeholder key shared by millions of
     records is thus never expanded into pairs.
     """
-    store = resolved_store(spark, data_dir)
+    store = store or standing_store(spark, data_dir)
     master = store.master()
     keys = cut_lineage(rule_keys(master, ["ID", "load_seq"]), "ambiguous")
     ek = cut_lineage(_entity_keys(master), "ambiguous")
@@ -260,9 +261,9 @@ def ambiguous_records(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def entity_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+def entity_merge_candidates(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Pairs of distinct entities whose rows agree under an exact rule, with the lowest such rule."""
-    ek = _entity_keys(_master(spark, data_dir)).select(*RULE_KEY, "EntityId").distinct()
+    ek = _entity_keys(_master(spark, data_dir, store)).select(*RULE_KEY, "EntityId").distinct()
     other = ek.select(*RULE_KEY, F.col("EntityId").alias("entity_b"))
     return (
         ek.withColumnRenamed("EntityId", "entity_a").join(other, RULE_KEY)
@@ -271,14 +272,14 @@ def entity_merge_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def transitive_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+def transitive_entity_clusters(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Connected groups of entities linked through agreeing rows; cluster id is the smallest member.
 
     The graph is kept bipartite (entity - rule key) so a key shared by many
     entities adds one edge per entity, not one per pair; labels propagate by
     minimum until no entity's label changes.
     """
-    master = _master(spark, data_dir)
+    master = _master(spark, data_dir, store)
     membership = cut_lineage(_entity_keys(master).select(*RULE_KEY, "EntityId").distinct(), "clusters")
     # Only keys shared by two or more entities connect anything.
     shared = membership.groupBy(*RULE_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
@@ -299,9 +300,9 @@ def transitive_entity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return labels.join(sizes, "label").select("EntityId", F.col("label").alias("cluster_id"), "cluster_size")
 
 
-def within_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+def within_batch_duplicates(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Per label and rule: unordered pairs of records of the same label that agree, which resolution never compares."""
-    staging = resolved_store(spark, data_dir).staging()
+    staging = (store or standing_store(spark, data_dir)).staging()
     groups = rule_keys(staging, ["batch"]).groupBy("batch", *RULE_KEY).agg(F.count(F.lit(1)).alias("n"))
     return (
         groups.where(F.col("n") > 1)
@@ -310,9 +311,9 @@ def within_batch_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def self_excluded_entities(spark: SparkSession, data_dir: str, as_of: dt.date = EXCLUSION_AS_OF) -> DataFrame:
+def self_excluded_entities(spark: SparkSession, data_dir: str, as_of: dt.date = EXCLUSION_AS_OF, store: TableStore | None = None) -> DataFrame:
     """Entities with an account whose self-exclusion (a valid yyyy-MM-dd date) is still in force on ``as_of``."""
-    master = _master(spark, data_dir)
+    master = _master(spark, data_dir, store)
     text = F.col("SelfExcludedUntil")
     until = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
     excluded = until >= F.lit(as_of)
@@ -325,19 +326,19 @@ def self_excluded_entities(spark: SparkSession, data_dir: str, as_of: dt.date =
     return per_entity.where(F.col("excluded_rows") > 0)
 
 
-def version_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+def version_attribute_changes(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """For each version row, the tracked attributes that differ from the entity's first-seen values."""
-    versions = _master(spark, data_dir).where(F.col("RelatedID") != -1)
+    versions = _master(spark, data_dir, store).where(F.col("RelatedID") != -1)
     changed = F.array_compact(F.array(*[
         F.when(~F.col(source).eqNullSafe(F.col(original)), F.lit(source)) for original, source in ORIGINAL_COLUMNS
     ]))
     return versions.select("ID", "EntityId", changed.alias("changed")).withColumn("n_changed", F.size("changed").cast("int"))
 
 
-def shared_mobile_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def shared_mobile_entities(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Cleansed mobiles on rows of two or more entities."""
     return (
-        _master(spark, data_dir).where(F.col("MobilePhone").isNotNull())
+        _master(spark, data_dir, store).where(F.col("MobilePhone").isNotNull())
         .groupBy("MobilePhone").agg(
             F.count_distinct("EntityId").alias("entities"),
             F.count(F.lit(1)).alias("rows"),
@@ -346,10 +347,10 @@ def shared_mobile_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def shared_ip_entities(spark: SparkSession, data_dir: str, min_entities: int = SHARED_IP_MIN_ENTITIES) -> DataFrame:
+def shared_ip_entities(spark: SparkSession, data_dir: str, min_entities: int = SHARED_IP_MIN_ENTITIES, store: TableStore | None = None) -> DataFrame:
     """IP addresses used by at least ``min_entities`` entities, such as shared gateways."""
     return (
-        _master(spark, data_dir).where(F.col("ip_address").isNotNull())
+        _master(spark, data_dir, store).where(F.col("ip_address").isNotNull())
         .groupBy("ip_address").agg(
             F.count_distinct("EntityId").alias("entities"),
             F.count(F.lit(1)).alias("rows"),
@@ -361,9 +362,9 @@ def shared_ip_entities(spark: SparkSession, data_dir: str, min_entities: int = S
 REVIEW_FIELDS = ["first_name", "last_name", "username", "ip_address", "DOB", "City", "Postcode", "MobilePhone", "Address1"]
 
 
-def match_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
+def match_review_export(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Each version row beside the master row it was linked to, for clerical review."""
-    store = resolved_store(spark, data_dir)
+    store = store or standing_store(spark, data_dir)
     master = store.master()
     mine = master.select(F.col("ID").alias("version_id"), *REVIEW_FIELDS)
     theirs = master.select(F.col("ID").alias("matched_id"), *[F.col(c).alias(f"{c}_matched") for c in REVIEW_FIELDS])
@@ -373,10 +374,10 @@ def match_review_export(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def multi_account_entities(spark: SparkSession, data_dir: str) -> DataFrame:
+def multi_account_entities(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Entities linking two or more platform accounts: accounts, brand sites and rows."""
     return (
-        _master(spark, data_dir).groupBy("EntityId").agg(
+        _master(spark, data_dir, store).groupBy("EntityId").agg(
             F.count_distinct("Userid").alias("accounts"),
             F.count_distinct("SkinID").alias("sites"),
             F.count(F.lit(1)).alias("rows"),
@@ -384,11 +385,11 @@ def multi_account_entities(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _cleansed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    return resolved_store(spark, data_dir).staging()
+def _cleansed_records(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    return (store or standing_store(spark, data_dir)).staging()
 
 
-def hot_match_keys(spark: SparkSession, data_dir: str, top: int = HOT_KEYS_PER_RULE) -> DataFrame:
+def hot_match_keys(spark: SparkSession, data_dir: str, top: int = HOT_KEYS_PER_RULE, store: TableStore | None = None) -> DataFrame:
     """The most frequent key values of each rule, which skew rule joins.
 
     The per-rule ranking filters ``row_number() <= top``, which Spark plans
@@ -396,7 +397,7 @@ def hot_match_keys(spark: SparkSession, data_dir: str, top: int = HOT_KEYS_PER_R
     ``top`` keys per rule.
     """
     counts = (
-        rule_keys(_cleansed_records(spark, data_dir), [])
+        rule_keys(_cleansed_records(spark, data_dir, store), [])
         .groupBy(*RULE_KEY).agg(F.count(F.lit(1)).alias("records"))
         .withColumn("key_parts", key_parts_array())
     )
@@ -406,13 +407,13 @@ def hot_match_keys(spark: SparkSession, data_dir: str, top: int = HOT_KEYS_PER_R
     )
 
 
-def approx_hot_match_keys(spark: SparkSession, data_dir: str, share: float = HEAVY_HITTER_SHARE) -> DataFrame:
+def approx_hot_match_keys(spark: SparkSession, data_dir: str, share: float = HEAVY_HITTER_SHARE, store: TableStore | None = None) -> DataFrame:
     """Heavy-hitter key values of each rule: every key held by at least ``share`` of the rule's keyed records.
 
     Counts come from one aggregation with map-side combining, so they are
     exact; the rule totals are one row per rule.
     """
-    keyed = rule_keys(_cleansed_records(spark, data_dir), [])
+    keyed = rule_keys(_cleansed_records(spark, data_dir, store), [])
     counts = keyed.groupBy(*RULE_KEY).agg(F.count(F.lit(1)).alias("records"))
     totals = keyed.groupBy("rule_no").agg(F.count(F.lit(1)).alias("_n"))
     # One row per rule: bounded by the rule count.
@@ -422,9 +423,9 @@ def approx_hot_match_keys(spark: SparkSession, data_dir: str, share: float = HEA
     )
 
 
-def approx_distinct_people_by_batch(spark: SparkSession, data_dir: str, log_size: int = SKETCH_LOG_SIZE) -> DataFrame:
+def approx_distinct_people_by_batch(spark: SparkSession, data_dir: str, log_size: int = SKETCH_LOG_SIZE, store: TableStore | None = None) -> DataFrame:
     """Per label, sketch estimates of distinct people (name and birth date) and distinct cleansed emails."""
-    records = _cleansed_records(spark, data_dir)
+    records = _cleansed_records(spark, data_dir, store)
     fields = ("first_name", "last_name", "DOB")
     # Sketches take no struct, and a hash skips nulls, so people who lack a field are left out first.
     person = F.when(F.greatest(*[F.col(c).isNull() for c in fields]), F.lit(None)).otherwise(F.xxhash64(*fields))

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwise.operators.loads import load_files, sequence_loads
 from linkwise.operators.records import prepare_records
 from linkwise.operators.resolve import reference_rows, resolve
+from linkwise.operators.rules import key_parts_array
 from linkwise.schemas import RECORD_FIELDS
-from linkwise.session import work_dir
+from linkwise.session import checkpoint_dir, intermediate_tables, work_dir
 from linkwise.sources.store import TableStore
-from linkwise.sources.tables import read_feed, read_phone_plan, read_tracker, table_path
+from linkwise.sources.tables import read_feed, read_phone_plan, read_tracker
 
 
 def resolve_loads_into(store: TableStore, feed: DataFrame, plan: DataFrame, loads: DataFrame,
@@ -23,16 +26,16 @@ def resolve_loads_into(store: TableStore, feed: DataFrame, plan: DataFrame, load
     as it stood before it.
     """
     last_seq, high = high_water if high_water is not None else store.high_water()
-    master = store.master() if last_seq > 0 else None
-    records = prepare_records(feed, plan, loads, first_id=high + 1)
-    single_load = loads.limit(2).count() == 1
-    rows, links = resolve(records, master, four_of_five, single_load)
-    staging = records.select(*RECORD_FIELDS, "batch", "load_seq", F.col("row_id").alias("master_id"))
-    link_rows = links.join(records.select("row_id", "load_seq"), "row_id").select(
-        F.col("row_id").alias("ID"), F.col("rule_no").cast("int").alias("rule_no"), "matched_id", "EntityId", "load_seq"
-    )
-    # Records are range-partitioned by (load_seq, id, ...) already, so staging keeps that layout.
-    store.write_loads(loads, rows, staging, link_rows, load_files(feed, loads), before_ledger=before_ledger, staging_ranged=True)
+    master, index = (store.master(), store.keys()) if last_seq > 0 else (None, None)
+    with intermediate_tables(store.spark):
+        records = prepare_records(feed, plan, loads, first_id=high + 1)
+        rows, links = resolve(records, master, index, four_of_five)
+        staging = records.select(*RECORD_FIELDS, "batch", "load_seq", F.col("row_id").alias("master_id"))
+        link_rows = links.join(records.select("row_id", "load_seq"), "row_id").select(
+            F.col("row_id").alias("ID"), "rule_no", "matched_id", "EntityId", "load_seq"
+        )
+        # Records are range-partitioned by (load_seq, id, ...) already, so staging keeps that layout.
+        store.write_loads(loads, rows, staging, link_rows, load_files(feed, loads), before_ledger=before_ledger, staging_ranged=True)
 
 
 def resolve_pending(store: TableStore, feed: DataFrame, plan: DataFrame, four_of_five: bool = False,
@@ -57,47 +60,26 @@ def new_store(spark: SparkSession, name: str = "store") -> TableStore:
     return store
 
 
-# Stores already resolved in this application, keyed by input folder, mode and input file state.
-_RESOLVED: dict[tuple, TableStore] = {}
-
-
-def _input_signature(spark: SparkSession, data_dir: str) -> tuple:
-    jvm = spark.sparkContext._jvm
-    sig = []
-    for name in ("customer_feed", "phone_plan", "batch_tracker"):
-        hpath = jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
-        fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-        if fs.exists(hpath):
-            summary = fs.getContentSummary(hpath)
-            sig.append((name, int(fs.getFileStatus(hpath).getModificationTime()), int(summary.getLength())))
-    return tuple(sig)
-
-
-def _resolved_key(spark: SparkSession, data_dir: str, four_of_five: bool) -> tuple:
-    return (spark.sparkContext.applicationId, data_dir, four_of_five, _input_signature(spark, data_dir))
-
-
 def rebuild_store(spark: SparkSession, data_dir: str, four_of_five: bool = False) -> TableStore:
-    """Resolve every label of ``data_dir`` into a new store from an empty master.
-
-    The store is remembered for this application and input state, so reports
-    run afterwards read it instead of resolving again.
-    """
-    key = _resolved_key(spark, data_dir, four_of_five)
+    """Resolve every label of ``data_dir`` into a new store from an empty master."""
     store = new_store(spark)
     resolve_pending(store, read_feed(spark, data_dir), read_phone_plan(spark, data_dir), four_of_five=four_of_five)
-    _RESOLVED[key] = store
     return store
 
 
-def resolved_store(spark: SparkSession, data_dir: str, four_of_five: bool = False) -> TableStore:
-    """The store after resolving every label of ``data_dir`` from an empty master.
+def standing_store(spark: SparkSession, data_dir: str) -> TableStore:
+    """The store that is kept for ``data_dir`` in the shared folder, brought up to date.
 
-    Reports over the resolved master share one resolution per application
-    and input state instead of rebuilding it for each report.
+    Only labels that its ledger lacks are resolved, so reports read one master
+    instead of rebuilding it, in later applications too.
     """
-    store = _RESOLVED.get(_resolved_key(spark, data_dir, four_of_five))
-    return store if store is not None else rebuild_store(spark, data_dir, four_of_five)
+    name = hashlib.sha256(data_dir.rstrip("/").encode()).hexdigest()[:16]
+    store = TableStore(spark, f"{checkpoint_dir(spark).rstrip('/')}/linkwise-master-{name}")
+    store.create()
+    feed = read_feed(spark, data_dir)
+    if not feed.join(store.ledger(), "batch", "left_anti").isEmpty():
+        resolve_pending(store, feed, read_phone_plan(spark, data_dir))
+    return store
 
 
 def resolve_all_batches(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,3 +170,13 @@ def resolve_reference_mode(spark: SparkSession, data_dir: str) -> DataFrame:
     store = new_store(spark)
     resolve_reference_pending(store, read_feed(spark, data_dir), read_phone_plan(spark, data_dir))
     return store.master()
+
+
+def stored_key_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The key index after the backfill and then all later labels were resolved, each pass linked through the index of those before.
+
+    One row per rule key of the master: the lowest entity that holds it, and that entity's lowest row with it.
+    """
+    store = bootstrap_store(spark, data_dir)
+    resolve_pending(store, read_feed(spark, data_dir), read_phone_plan(spark, data_dir))
+    return store.best_keys().select("rule_no", key_parts_array().alias("key_parts"), F.col("m_best.E").alias("entity_id"), F.col("m_best.M").alias("matched_id"))

@@ -10,7 +10,10 @@ own, because a machine-local folder is meaningless on a cluster.
 from __future__ import annotations
 
 import tempfile
+import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -37,7 +40,37 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder under the shared checkpoint folder."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/linkwise-{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{base}/linkwise-{name}-{uuid.uuid4().hex[:12]}"
+    _made.add(path)
+    return path
+
+
+#: Tables that the open ``intermediate_tables`` blocks of each thread have written.
+_written = threading.local()
+
+
+@contextmanager
+def intermediate_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete at the end what ``cut_lineage`` wrote in this block.  Nothing that is computed from it may be read afterwards."""
+    outer, _written.paths = getattr(_written, "paths", None), []
+    try:
+        yield
+    finally:
+        for path in _written.paths:
+            delete_made(spark, path)
+        _written.paths = outer
+
+
+#: Folders that this process named itself.
+_made: set[str] = set()
+
+
+def delete_made(spark: SparkSession, path: str) -> None:
+    """Delete a folder that ``work_dir`` named in this run; any other is left alone."""
+    if path in _made:
+        hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(hadoop_path, True)
+        _made.discard(path)
 
 
 def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
@@ -48,6 +81,8 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
     written files, so a lost executor never recomputes the lineage above it.
     """
     path = work_dir(df.sparkSession, name)
+    if getattr(_written, "paths", None) is not None:
+        _written.paths.append(path)
     df.write.parquet(path)
     return df.sparkSession.read.parquet(path)
 

@@ -4,6 +4,7 @@
 * ``staging``   - every cleansed record of every load;
 * ``links``     - why each version row was linked (best rule and matched row);
 * ``files``     - the source files that each load was read from;
+* ``keys``      - the key index: per pass and rule key, the row that a later record with that key is linked to;
 * ``ledger``    - one row per resolved label: ``batch, load_seq,
   first_landed_at, id_high`` (the highest master ID of that load) and the pass
   that wrote it;
@@ -11,7 +12,7 @@
 
 Parquet has no multi-table transaction, so a pass is made replay-safe by order
 of writes: each pass writes its rows into folders of its own, and only then
-appends its ledger rows.  Readers see only passes that the ledger lists, so
+appends its ledger rows, all in one file, which appears whole or not at all.  Readers see only passes that the ledger lists, so
 whatever a failed pass wrote stays invisible, also after its retry.  One writer
 per store is assumed.
 """
@@ -19,11 +20,14 @@ per store is assumed.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from linkwise.operators.resolve import master_key_index
+from linkwise.operators.rules import KEY_COLUMNS, RULE_KEY
 from linkwise.schemas import LANDED_SCHEMA, LEDGER_SCHEMA, MASTER_SCHEMA, STAGING_SCHEMA
 
 # Names the pass that wrote a row; the folder of each pass carries it.
@@ -48,6 +52,12 @@ FILES_SCHEMA = T.StructType([
     T.StructField("source_file", T.StringType(), True),
 ])
 
+KEYS_SCHEMA = T.StructType([
+    T.StructField("rule_no", T.IntegerType(), True),
+    *[T.StructField(k, T.StringType(), True) for k in KEY_COLUMNS],
+    T.StructField("m_best", T.StructType([T.StructField("E", T.LongType(), True), T.StructField("M", T.LongType(), True)]), True),
+])
+
 SET_ASIDE_SCHEMA = T.StructType(LANDED_SCHEMA.fields + [
     T.StructField("source_file", T.StringType(), True),
     T.StructField("landed_at", T.TimestampType(), True),
@@ -105,6 +115,14 @@ class TableStore:
         """The source files of every resolved label: ``batch, source_file``."""
         return self._committed("files", FILES_SCHEMA)
 
+    def keys(self) -> DataFrame:
+        """The key index, ``rule_no, k1..k4, m_best``: one row for each pass that holds the key, the least of which counts."""
+        return self._committed("keys", KEYS_SCHEMA)
+
+    def best_keys(self) -> DataFrame:
+        """The key index with one row for each key."""
+        return self.keys().groupBy(*RULE_KEY).agg(F.min("m_best").alias("m_best"))
+
     def set_aside(self) -> DataFrame:
         """Landed lines that no load took, with ``raw_line`` where a line could not be parsed, and the ``reason``."""
         return self._read("set_aside", SET_ASIDE_SCHEMA)
@@ -133,7 +151,7 @@ class TableStore:
         """Create the (empty) table folders when the store does not exist yet; readers apply the schemas."""
         jvm = self.spark.sparkContext._jvm
         conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for name in ("master", "staging", "links", "files"):
+        for name in ("master", "staging", "links", "files", "keys"):
             hpath = jvm.org.apache.hadoop.fs.Path(self.path(name))
             fs = hpath.getFileSystem(conf)
             if not fs.exists(hpath):
@@ -155,20 +173,27 @@ class TableStore:
         # Contiguous (load_seq, id) ranges per task, so a reader of some loads skips the other row groups.
         if not staging_ranged:
             staging_rows = staging_rows.repartitionByRange("load_seq", "master_id")
-        for name, schema, rows in (
+        tables = (
             ("master", MASTER_SCHEMA, master_rows.repartitionByRange("load_seq", "ID")),
             ("staging", STORED_STAGING_SCHEMA, staging_rows),
             ("links", LINKS_SCHEMA, links),
             ("files", FILES_SCHEMA, files),
-        ):
+        )
+
+        def write(name: str, schema: T.StructType, rows: DataFrame) -> None:
             typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
             typed.write.parquet(f"{self.path(name)}/pass={this_pass}")
+
+        # The tables do not need each other, so the cluster works on all of them.
+        with ThreadPoolExecutor(len(tables)) as pool:
+            list(pool.map(lambda table: write(*table), tables))
+        written = self.spark.read.schema(MASTER_SCHEMA).parquet(f"{self.path('master')}/pass={this_pass}")
+        write("keys", KEYS_SCHEMA, master_key_index(written))
         if before_ledger is not None:
             before_ledger()
         # Each load records its own highest ID (null when it wrote no rows); the
         # store's high-water mark is the maximum over the ledger, so no running
         # maximum across loads is needed.
-        written = self.spark.read.schema(MASTER_SCHEMA).parquet(f"{self.path('master')}/pass={this_pass}")
         highs = written.groupBy("load_seq").agg(F.max("ID").alias("id_high"))
         if "id_high" in loads.columns:  # IDs of rows that are gone are not given out again
             highs = loads.select("load_seq", "id_high")
@@ -177,4 +202,4 @@ class TableStore:
             .join(highs, "load_seq", "left")
             .select(*STORED_LEDGER_SCHEMA.fieldNames())
         )
-        ledger_rows.write.mode("append").parquet(self.path("ledger"))
+        ledger_rows.repartition(1).write.mode("append").parquet(self.path("ledger"))

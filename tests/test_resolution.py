@@ -160,14 +160,3 @@ def test_four_of_five_links_what_exact_rules_miss(spark):
     assert plain == {0: (-1, 0), 1: (-1, 1)}
     assert with_rule9 == {0: (-1, 0), 1: (0, 0)}
 
-
-def test_incremental_rounds_equal_full_rounds(spark, monkeypatch):
-    import linkwise.operators.resolve as resolve_module
-
-    feed = spark.read.parquet(f"{data_dir()}/customer_feed.parquet")
-    full = _resolve(spark, feed).master()
-    monkeypatch.setattr(resolve_module, "INCREMENTAL_MIN_LINKS", 0)
-    incremental = _resolve(spark, feed).master()
-    assert full.exceptAll(incremental).count() == 0 and incremental.exceptAll(full).count() == 0
-    lineage = {r.ID: (r.RelatedID, r.EntityId) for r in _resolve(spark, feed_rows(spark, LINEAGE_LINES)).master().collect()}
-    assert lineage == EXPECTED_LINEAGE
