@@ -35,6 +35,8 @@ LEAF_CHARS = 32_768
 JOIN_TOKENS = 8
 #: Words after which an encoder begins to forget those that it has not met for as many.
 KNOWN_WORDS = 600_000
+#: Bytes of text encoded at once.  In longer slices, words are looked up less often.
+SLICE_BYTES = 4 << 20
 
 _IN_WORD = np.ones(256, bool)
 _IN_WORD[list(words.WHITE_SPACE)] = False
@@ -191,28 +193,35 @@ def _id_lists(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(ids.astype(np.int32)))
 
 
-def encode(docs: DataFrame, tokenizer_json: str, text_column: str = "text", name: str = "ids", leaf_chars: int = LEAF_CHARS) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_json: str, text_column: str = "text", name: str = "ids", leaf_chars: int = LEAF_CHARS, decoded: str | None = None) -> DataFrame:
     """Add ``name``: the ids of each text, as ``Tokenizer.encode`` gives them without added special tokens.
 
     Every row stays, repeated ones too, with all its columns; a null or empty
     text has no ids.  ``name`` must be new to ``docs``.  Only texts of over
-    ``leaf_chars`` characters are shuffled.
+    ``leaf_chars`` characters are shuffled.  With ``decoded``, a
+    column of that name gets the text that the ids decode to, in the same pass.
     """
-    out = T.StructType([*docs.schema.fields, T.StructField(name, T.ArrayType(T.IntegerType()))])
+    added = [T.StructField(name, T.ArrayType(T.IntegerType())), *([T.StructField(decoded, T.StringType())] if decoded else [])]
+    out = T.StructType([*docs.schema.fields, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = encoder(tokenizer_json)
         for batch in batches:
             texts = batch.column(text_column)
-            for a, b in words.text_slices(texts):
-                yield batch.slice(a, b - a).append_column(name, _id_lists(*known.encode(texts.slice(a, b - a))))
+            for a, b in words.text_slices(texts, SLICE_BYTES):
+                ids = _id_lists(*known.encode(texts.slice(a, b - a)))
+                rest = batch.slice(a, b - a)
+                for i in range(0, len(ids), DECODED_ROWS):
+                    some = ids.slice(i, DECODED_ROWS)
+                    columns = [*rest.slice(i, DECODED_ROWS).columns, some, *([_decoded(known.tokenizer, some)] if decoded else [])]
+                    yield pa.RecordBatch.from_arrays(columns, names=out.names)
 
     is_long = F.coalesce(F.length(text_column), F.lit(0)) > leaf_chars
-    return docs.where(~is_long).mapInArrow(run, out).unionByName(_encode_long(docs.where(is_long), tokenizer_json, text_column, name, leaf_chars))
+    return docs.where(~is_long).mapInArrow(run, out).unionByName(_encode_long(docs.where(is_long), tokenizer_json, text_column, added, leaf_chars))
 
 
-def _encode_long(docs: DataFrame, tokenizer_json: str, text_column: str, name: str, leaf_chars: int) -> DataFrame:
-    """Encode texts in parts, spread over all tasks, and join the parts of each text."""
+def _encode_long(docs: DataFrame, tokenizer_json: str, text_column: str, added: list[T.StructField], leaf_chars: int) -> DataFrame:
+    """Encode texts in parts, spread over all tasks, and join the parts of each text; add ids and, if asked for, what they decode to."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -230,24 +239,34 @@ def _encode_long(docs: DataFrame, tokenizer_json: str, text_column: str, name: s
     def joined(parts: pd.DataFrame) -> pd.DataFrame:
         parts = parts.sort_values("part")
         tokens = [tuple(x.astype(np.int64) for x in t) for t in zip(parts["ids"], parts["first"], parts["end"], strict=True)]
-        return pd.DataFrame({"_row": parts["_row"].iloc[:1], name: [join_all(load(tokenizer_json), list(parts["text"]), tokens)]})
+        tokenizer = load(tokenizer_json)
+        ids = join_all(tokenizer, list(parts["text"]), tokens)
+        values = [ids, *([tokenizer.decode(ids.tolist(), skip_special_tokens=False)] if len(added) > 1 else [])]
+        return pd.DataFrame({"_row": parts["_row"].iloc[:1], **{f.name: [value] for f, value in zip(added, values, strict=True)}})
 
     rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "long-texts")
     parts = rows.select("_row", text_column).mapInArrow(cut, "_row long, part int, text string").repartition("_row", "part")
     tokens = parts.mapInArrow(encode_parts, "_row long, part int, text string, ids array<int>, first array<int>, end array<int>")
-    ids = tokens.groupBy("_row").applyInPandas(joined, T.StructType([T.StructField("_row", T.LongType()), T.StructField(name, T.ArrayType(T.IntegerType()))]))
+    ids = tokens.groupBy("_row").applyInPandas(joined, T.StructType([T.StructField("_row", T.LongType()), *added]))
     return rows.join(ids, "_row").drop("_row")
 
 
+#: Rows decoded at once.
+DECODED_ROWS = 500
+
+
+def _decoded(tokenizer: Tokenizer, ids: pa.Array) -> pa.Array:
+    return pa.array(tokenizer.decode_batch([x or [] for x in ids.to_pylist()], skip_special_tokens=False), pa.string())
+
+
 def decode(docs: DataFrame, tokenizer_json: str, ids_column: str = "ids", name: str = "decoded") -> DataFrame:
     """Add ``name``: the text that ``Tokenizer.decode`` makes of each row's ids, special tokens included; null ids give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = load(tokenizer_json)
         for batch in batches:
-            for i in range(0, len(batch), 500):
-                some = batch.slice(i, 500)
-                ids = [x or [] for x in some.column(ids_column).to_pylist()]
-                yield some.append_column(name, pa.array(tokenizer.decode_batch(ids, skip_special_tokens=False), pa.string()))
+            for i in range(0, len(batch), DECODED_ROWS):
+                some = batch.slice(i, DECODED_ROWS)
+                yield some.append_column(name, _decoded(tokenizer, some.column(ids_column)))
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, T.StringType())]))

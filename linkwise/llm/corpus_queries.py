@@ -66,8 +66,7 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number and digest of each document's ids, and digest of the text that they decode to."""
-    tokenizer = read_tokenizer()
-    decoded = bpe.decode(bpe.encode(_read(spark, data_dir, "documents").select("doc_id", "text"), tokenizer).drop("text"), tokenizer)
+    decoded = bpe.encode(_read(spark, data_dir, "documents").select("doc_id", "text"), read_tokenizer(), decoded="decoded")
     ids = F.array_join(F.col("ids").cast("array<string>"), " ")
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(ids.cast("binary"), 256).alias("ids_sha256"), F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
 
@@ -86,9 +85,10 @@ def credential_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of(*kinds: str) -> Column:
         return F.filter("spans", lambda s: s["kind"].isin(*kinds))
 
-    counts = [F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.KINDS]
+    counts = {kind: F.size(of(kind)).cast("long").alias(f"n_{kind}") for kind in credentials.KINDS}
+    live = counts.pop("live")
     base = F.sha2(credentials.listed(of(*credentials.KINDS[:3])).cast("binary"), 256)
-    return found.select("doc_id", *counts, base.alias("base_sha256"), credentials.listed(F.col("spans")).alias("spans"))
+    return found.select("doc_id", *counts.values(), base.alias("base_sha256"), credentials.listed(F.col("spans")).alias("spans"), live)
 
 
 def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,7 +64,8 @@ class Languages:
     def identify(self, text: str | None) -> tuple[str, float, bool]:
         """Language, how sure it is (0 to 1), and whether the margin is wide enough."""
         data = memoryview(_letters(text or ""))
-        if not data or not self.names:
+        # Fractions and the like are words to a pattern, but no letters.
+        if not data or not self.names or not any(map(str.isalpha, text)):
             return UNDETERMINED, 0.0, False
         pieces = [data[i : i + PIECE_BYTES] for i in range(0, len(data), PIECE_BYTES)]
         sizes = sorted((sum(len(c.compress(p)) for p in pieces), name) for c, name in zip(self.compressors, self.names, strict=True))

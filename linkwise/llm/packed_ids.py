@@ -128,7 +128,7 @@ def write(docs: DataFrame, path: str, tokenizer_json: str, end_id: int, id_colum
         encoder = bpe.encoder(tokenizer_json)
         for batch in batches:
             texts, names = batch.column(1), batch.column(0).to_numpy()
-            for a, b in words.text_slices(texts):
+            for a, b in words.text_slices(texts, bpe.SLICE_BYTES):
                 ids, offsets = encoder.encode(texts.slice(a, b - a))
                 ids = np.insert(ids, offsets[1:], end_id)
                 segment = pack(names[a:b], np.diff(offsets) + 1, ids)

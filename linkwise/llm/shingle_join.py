@@ -36,6 +36,8 @@ from linkwise.session import cut_lineage
 #: Cells of the table of list lengths (one byte each), and the ranges that it is summed in.
 COUNT_BITS = 24
 RANGE_BITS = 18
+#: Shingles that a task collects before it counts them.
+COUNTED_AT_ONCE = 2_000_000
 #: Candidate pairs whose texts are unpacked together.
 PAIRS_AT_ONCE = 64
 
@@ -78,16 +80,19 @@ def list_lengths(texts: DataFrame, shingle_words: int) -> np.ndarray:
         waiting: list[np.ndarray] = []
 
         def summed() -> pa.RecordBatch:
-            cells = np.sort(np.concatenate(waiting))
-            borders = np.searchsorted(cells, np.arange((1 << COUNT_BITS - RANGE_BITS) + 1) * inside)
-            rows = [np.bincount(cells[a:b] - k * inside, minlength=inside).astype(np.uint32) for k, (a, b) in enumerate(zip(borders, borders[1:], strict=False))]
-            packed = [zstandard.compress(r.view(np.uint8).reshape(-1, 4).T.tobytes(), 1) for r in rows]
+            cells = np.concatenate(waiting)
             waiting.clear()
-            return pa.RecordBatch.from_arrays([pa.array(range(len(rows)), pa.int32()), pa.array(packed, pa.binary())], names=["range", "counts"])
+            cells.sort()
+            borders = np.searchsorted(cells, np.arange((1 << COUNT_BITS - RANGE_BITS) + 1, dtype=np.uint32) * np.uint32(inside))
+            packed = []
+            for k, (a, b) in enumerate(zip(borders, borders[1:], strict=False)):
+                row = np.bincount(cells[a:b] - np.uint32(k * inside), minlength=inside).astype(np.uint32)
+                packed.append(zstandard.compress(row.view(np.uint8).reshape(-1, 4).T.tobytes(), 1))
+            return pa.RecordBatch.from_arrays([pa.array(range(len(packed)), pa.int32()), pa.array(packed, pa.binary())], names=["range", "counts"])
 
         for _, shingles, _ in _each_slice(batches, shingle_words):
-            waiting.append((shingles >> cell).astype(np.int64))
-            if sum(map(len, waiting)) > 8_000_000:
+            waiting.append((shingles >> cell).astype(np.uint32))
+            if sum(map(len, waiting)) > COUNTED_AT_ONCE:
                 yield summed()
         if waiting:
             yield summed()

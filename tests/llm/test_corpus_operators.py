@@ -201,7 +201,7 @@ def test_credentials(spark, empty):
     ] + ["password=example1"] * 5
     frame = spark.createDataFrame([(i, t, "clash", f"s{i}") for i, t in enumerate(texts)], SCHEMA)
     found = {r["doc_id"]: [tuple(s) for s in r["spans"]] for r in credentials.scan(frame).collect()}
-    assert found[0] == [("assign", 3, 25), ("live", 15, 24), ("access", 30, 50), ("live", 30, 50)] or found[0][0][:2] == ("assign", 3)
+    assert found[0] == [("assign", 3, 24), ("live", 15, 24), ("access", 30, 50), ("live", 30, 50)]
     assert found[1] == []
     assert [s[0] for s in found[2]] == ["assign", "hex", "live"]
     assert found[3] == found[4] == []

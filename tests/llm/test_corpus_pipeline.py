@@ -3,6 +3,7 @@
 import random
 
 import pytest
+from tokenizers import Tokenizer
 
 import corpus_pipeline
 
@@ -52,3 +53,18 @@ def test_a_short_benchmark_item_removes_only_texts_that_are_that_item(spark, ben
     word, *_, last = a.split()
     rows = [(1, a), (2, f"{word}!"), (3, f"{word} {last}"), (4, f"{word} " * 12)]
     assert kept(corpus_pipeline.drop_benchmark_passages, spark, rows, benchmark(word, last)) == [(1, a), (3, f"{word} {last}"), (4, f"{word} " * 12)]
+
+
+def test_all_stages(spark, tmp_path):
+    """Of these made-up documents, toxic ones, copies, near copies and one with a benchmark passage go."""
+    rows = [(i, prose(i, 60), 0) for i in range(40)] + [(100 + i, f"{prose(i + 500, 20)} worthless idiots", 1) for i in range(20)]
+    item = prose(999, 12)
+    rows += [(200, rows[3][1].replace(" ", "\n"), 0), (201, f"{rows[4][1]} more", 0), (202, f"{prose(7000, 60)} {item}", 0), (203, None, 0), (204, "", 0)]
+    spark.createDataFrame([(d, t, "en", "s") for d, t, _ in rows], SCHEMA).repartition(3).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(d, toxic) for d, _, toxic in rows], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    found = {r["doc_id"]: r["ids"] for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    assert sorted(found) == [*range(40), 203]
+    assert found[203] == []
+    tokenizer = Tokenizer.from_str(corpus_pipeline.read_tokenizer())
+    assert all(found[d] == tokenizer.encode(rows[d][1], add_special_tokens=False).ids for d in range(40))
