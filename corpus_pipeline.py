@@ -1,7 +1,7 @@
 """Preparing a corpus for training: from raw documents to token ids.
 
 Each stage takes the documents that the one before it kept, and all but the last
-return them with the same columns and ``row_key``, a number of each row's own.
+return them with the same columns and ``ROW``, a number of each row's own.
 Rows are kept or left out by that number, because a ``doc_id`` may stand in
 several rows, with one text or with different ones.  ``run`` writes every
 stage's result as a table in the shared folder and reads it again for the next.
@@ -18,7 +18,8 @@ from linkwise.session import cut_lineage
 
 #: A document of this toxicity or more is left out.
 TOXIC = 0.5
-ROW = "row_key"
+#: Column that the stages add; a table that has it comes from one of them.
+ROW = "_corpus_pipeline_row"
 
 
 def _keyed(docs: DataFrame) -> DataFrame:
@@ -80,6 +81,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """All stages over the folder's documents: ``doc_id``, ``lang``, ``source`` and ``ids`` of each document that is left."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for name, stage in STAGES:
         docs = cut_lineage(stage(spark, docs, sf_dir), name.replace(" ", "-"))
