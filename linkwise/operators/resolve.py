@@ -36,6 +36,7 @@ unmatched, and enter the same iteration as explicit edges.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
@@ -82,14 +83,14 @@ def master_key_index(master: DataFrame) -> DataFrame:
     )
 
 
-def best_exact_rule(records: DataFrame, index: DataFrame | None) -> DataFrame:
+def best_exact_rule(records: DataFrame, index: DataFrame | None, keys_of: Callable[[DataFrame, list[str]], DataFrame] = rule_keys) -> DataFrame:
     """Records with an earlier agreeing row: ``row_id, load_seq, rule_no, k1..k4, m_best, inside``.
 
     ``rule_no`` is the lowest rule with a candidate, and ``m_best`` the best
     master row under it by ``index`` (null when only records of these loads
     agree).  ``inside`` says that earlier ones of these loads agree too.
     """
-    keys = rule_keys(records, ["row_id", "load_seq"])
+    keys = keys_of(records, ["row_id", "load_seq"])
     # A written table of one row per key: the join can split a key of very many records, and sends
     # the keys of a small load to the index instead of dealing out the index.
     heads = cut_lineage(keys.groupBy(*RULE_KEY).agg(F.min("load_seq").alias("first_seq")), "heads")
@@ -168,15 +169,17 @@ def _before_each_load(per_load: DataFrame) -> DataFrame:
     return ranged.withColumn("p", F.min("g").over(in_span)).join(spans, span).withColumn("p", F.least("p", "before")).drop("span", "before")
 
 
-def link_records(records: DataFrame, master: DataFrame | None = None, index: DataFrame | None = None, four_of_five: bool = False) -> DataFrame:
+def link_records(records: DataFrame, master: DataFrame | None = None, index: DataFrame | None = None, four_of_five: bool = False,
+                 keys_of: Callable[[DataFrame, list[str]], DataFrame] = rule_keys) -> DataFrame:
     """Best link of every matched record: ``row_id, rule_no, matched_id, EntityId``.
 
     ``records`` are cleansed records with unique ``row_id`` and ``load_seq``
     (later loads have higher IDs); ``index`` is the key index of the rows of
     all earlier loads (``master_key_index``; a key may have several rows).
     Only rule 9 reads the ``master`` itself.  Unmatched records are absent from the result.
+    ``keys_of`` gives the rule keys of records, with the columns that it is asked to carry.
     """
-    exact = cut_lineage(best_exact_rule(records, index), "best-rules")
+    exact = cut_lineage(best_exact_rule(records, index, keys_of), "best-rules")
     done = exact.where(~F.col("inside")).select("row_id", "rule_no", "m_best")
     own_key = [*RULE_KEY, "load_seq"]
     nodes = cut_lineage(exact.where("inside").groupBy(*own_key).agg(F.min("row_id").alias("node"), F.min("m_best").alias("m_best")), "nodes")
@@ -199,7 +202,7 @@ def link_records(records: DataFrame, master: DataFrame | None = None, index: Dat
         return cut_lineage(offered.groupBy(*group, "node").agg(F.min(link).alias("offer")), "candidates")
 
     linking_keys = cut_lineage(nodes.select(*RULE_KEY).distinct(), "linking-keys")
-    members = rule_keys(records.withColumnRenamed("row_id", "src"), ["src", "load_seq"]).join(linking_keys, RULE_KEY, "left_semi")
+    members = keys_of(records.withColumnRenamed("row_id", "src"), ["src", "load_seq"]).join(linking_keys, RULE_KEY, "left_semi")
     offers = candidates(members, own_key)
     start = nodes.select("node", "m_best")
     if four_of_five:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from linkwise.operators.positions import with_positions
+from linkwise.operators.resolve import link_records
 from linkwise.operators.rules import EXACT_RULES, RULE_KEY, key_parts_array, rule_keys
 from linkwise.plans.matching import base_and_incoming, rule_pairs
 from linkwise.plans.resolution import standing_store
@@ -385,8 +386,9 @@ def multi_account_entities(spark: SparkSession, data_dir: str, store: TableStore
     )
 
 
-def _cleansed_records(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
-    return (store or standing_store(spark, data_dir)).staging()
+def _cleansed_records(spark: SparkSession, data_dir: str, store: TableStore | None = None, ids: bool = False) -> DataFrame:
+    store = store or standing_store(spark, data_dir)
+    return store.staging_with_ids() if ids else store.staging()
 
 
 def hot_match_keys(spark: SparkSession, data_dir: str, top: int = HOT_KEYS_PER_RULE, store: TableStore | None = None) -> DataFrame:
@@ -433,3 +435,37 @@ def approx_distinct_people_by_batch(spark: SparkSession, data_dir: str, log_size
         F.hll_sketch_estimate(F.hll_sketch_agg(person, log_size)).cast("double").alias("est_people"),
         F.hll_sketch_estimate(F.hll_sketch_agg("email", log_size)).cast("double").alias("est_emails"),
     )
+
+
+def _keys_without_dropped_rule(records: DataFrame, carry: list[str]) -> DataFrame:
+    """Rule keys of records that are there once for each rule set; keys of different sets never meet."""
+    keys = rule_keys(records, [*carry, "dropped_rule"]).where(F.col("rule_no") != F.col("dropped_rule"))
+    return keys.withColumn("k1", F.concat_ws(":", F.col("dropped_rule").cast("string"), "k1")).drop("dropped_rule")
+
+
+def rule_impact(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
+    """What each matching rule contributes: entities and accounts with all rules (0), and without each one in turn.
+
+    All rule sets are resolved together: a record is there once for each set,
+    with an ID of its own, and the keys of a set hold its number.
+    """
+    staging = _cleansed_records(spark, data_dir, store, ids=True)
+    sets = len(EXACT_RULES) + 1
+    numbered = staging.withColumn("dropped_rule", F.explode(F.sequence(F.lit(0), F.lit(sets - 1))))
+    records = numbered.withColumn("row_id", F.col("master_id") * sets + F.col("dropped_rule"))
+    links = link_records(records, keys_of=_keys_without_dropped_rule).select("row_id", "EntityId")
+    rows = cut_lineage(
+        records.select("row_id", "dropped_rule", "Userid").join(links, "row_id", "left")
+        .select("dropped_rule", "Userid", F.coalesce("EntityId", "row_id").alias("EntityId"), F.col("EntityId").isNull().alias("is_root")),
+        "rule-impact",
+    )
+    totals = rows.groupBy("dropped_rule").agg(F.count_if("is_root").alias("entities"), F.count_if(~F.col("is_root")).alias("versions"))
+    held = rows.where("Userid IS NOT NULL").select("dropped_rule", "Userid", "EntityId").distinct()
+
+    def several(of: str, name: str) -> DataFrame:
+        return held.groupBy("dropped_rule", of).count().where("count > 1").groupBy("dropped_rule").agg(F.count(F.lit(1)).alias(name))
+
+    every = spark.range(sets).select(F.col("id").cast("int").alias("dropped_rule"))
+    for part in (totals, several("Userid", "split_accounts"), several("EntityId", "joined_entities")):
+        every = every.join(part, "dropped_rule", "left")
+    return every.na.fill(0)
