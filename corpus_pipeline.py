@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from linkwise.llm import bpe, decontamination, exact_dedup, shingle_join, toxicity
 from linkwise.llm.corpus_queries import read_tokenizer
-from linkwise.session import cut_lineage
+from linkwise.session import cut_lineage, hold_few_texts
 
 #: A document of this toxicity or more is left out.
 TOXIC = 0.5
@@ -42,6 +42,7 @@ def _one_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that a classifier, trained on the labelled ones among them, rejects."""
+    hold_few_texts(spark)
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = toxicity.fit(toxicity.training_sample(docs, labels))
     return toxicity.score(docs, model, name="_toxicity").where(F.col("_toxicity") < TOXIC).select(docs.columns).withColumn(ROW, F.monotonically_increasing_id())
@@ -49,18 +50,21 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Of the rows with equal text, keep one with the least id."""
+    hold_few_texts(spark)
     docs = _keyed(docs)
     return _one_of_each(docs, exact_dedup.keepers(docs, exact_dedup.lower_half(docs), id_column=ROW), "keep_id")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group linked by a similarity of 0.8 or more over five-word shingles."""
+    hold_few_texts(spark)
     docs = _keyed(docs)
     return _one_of_each(docs, shingle_join.linked_components(docs, id_column=ROW), "component_id")
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Leave out the documents that hold a ten-word passage of the benchmark, or are a shorter item and nothing else."""
+    hold_few_texts(spark)
     docs = _keyed(docs)
     found = decontamination.find_benchmark_passages(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), id_column=ROW, short_inside=False)
     return _without(docs, found.where(F.size("spans") > 0))
@@ -68,6 +72,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document that is left, with its language and source."""
+    hold_few_texts(spark)
     return bpe.encode(docs.select("doc_id", "lang", "source", "text"), read_tokenizer()).drop("text")
 
 

@@ -89,3 +89,16 @@ def cut_lineage(df: DataFrame, name: str = "cut") -> DataFrame:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+ARROW_ROWS_CONF = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
+def hold_few_texts(spark: SparkSession, rows: int = 1000) -> None:
+    """Hand whole texts to Python in batches of ``rows``, unless the session sets a number itself.
+
+    Spark's own number is meant for rows of a few values; as many long texts
+    take memory several times over, in the executor and in each Python worker.
+    """
+    if ARROW_ROWS_CONF not in spark.conf.getAll:
+        spark.conf.set(ARROW_ROWS_CONF, str(rows))
