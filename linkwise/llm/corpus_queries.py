@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linkwise.llm import bpe, credentials, decontamination, exact_dedup, importance, language, line_cleaning, packed_ids, shingle_join, substring_dedup, toxicity, url_filter
-from linkwise.session import work_dir
+from linkwise.session import hold_few_texts, work_dir
 
 #: Definition of the tokenizer in the folder that TOKENIZER_DIR names.
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -106,6 +106,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents linked by sharing nine tenths of their three-word shingles."""
+    hold_few_texts(spark)
     return shingle_join.linked_components(_read(spark, data_dir, "documents"), shingle_words=3, similarity=Fraction(9, 10))
 
 
