@@ -35,6 +35,8 @@ LEAF_CHARS = 32_768
 JOIN_TOKENS = 8
 #: Words after which an encoder begins to forget those that it has not met for as many.
 KNOWN_WORDS = 600_000
+#: As many in workers that also hold the rows of their texts.
+FEW_KNOWN_WORDS = 200_000
 #: Bytes of text encoded at once.  In longer slices, words are looked up less often.
 SLICE_BYTES = 4 << 20
 
@@ -58,8 +60,8 @@ def load(tokenizer_json: str) -> Tokenizer:
 
 
 @lru_cache(maxsize=4)
-def encoder(tokenizer_json: str) -> WordEncoder:
-    return WordEncoder(load(tokenizer_json))
+def encoder(tokenizer_json: str, known_words: int = KNOWN_WORDS) -> WordEncoder:
+    return WordEncoder(load(tokenizer_json), known_words)
 
 
 class WordEncoder:
@@ -205,7 +207,7 @@ def encode(docs: DataFrame, tokenizer_json: str, text_column: str = "text", name
     out = T.StructType([*docs.schema.fields, *added])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = encoder(tokenizer_json)
+        known = encoder(tokenizer_json, FEW_KNOWN_WORDS)
         for batch in batches:
             texts = batch.column(text_column)
             for a, b in words.text_slices(texts, SLICE_BYTES):
