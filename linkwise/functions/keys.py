@@ -47,6 +47,11 @@ def audit_stamp(label: Column) -> Column:
     return F.when(label_time(label).isNotNull(), rearranged)
 
 
+def stamp_time(stamp: Column) -> Column:
+    """The instant of a load stamp, or null when it does not parse."""
+    return F.try_to_timestamp(F.concat(stamp, F.lit("+0000")), F.lit("MM-dd-yyyy HH:mm:ssZ"))
+
+
 def time_label(time: Column) -> Column:
     """The batch label of a time: ``yyyy_MM_dd_HH_mm_ss`` in UTC, whatever the session time zone; fractions are dropped."""
     seconds = F.unix_seconds(time)

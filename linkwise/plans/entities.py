@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from linkwise.operators.components import connected
 from linkwise.operators.positions import with_positions
 from linkwise.operators.resolve import link_records
 from linkwise.operators.rules import EXACT_RULES, RULE_KEY, key_parts_array, rule_keys
@@ -276,29 +277,19 @@ def entity_merge_candidates(spark: SparkSession, data_dir: str, store: TableStor
 def transitive_entity_clusters(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Connected groups of entities linked through agreeing rows; cluster id is the smallest member.
 
-    The graph is kept bipartite (entity - rule key) so a key shared by many
-    entities adds one edge per entity, not one per pair; labels propagate by
-    minimum until no entity's label changes.
+    All entities that share a rule key are linked to the lowest of them, so a
+    key of many entities adds one link per entity, not one per pair.
     """
     master = _master(spark, data_dir, store)
-    membership = cut_lineage(_entity_keys(master).select(*RULE_KEY, "EntityId").distinct(), "clusters")
-    # Only keys shared by two or more entities connect anything.
-    shared = membership.groupBy(*RULE_KEY).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") > 1).drop("_n")
-    edges = cut_lineage(membership.join(shared, RULE_KEY, "left_semi"), "clusters")
-    labels = cut_lineage(master.select("EntityId").distinct().withColumn("label", F.col("EntityId")), "clusters")
-    while True:
-        key_min = edges.join(labels, "EntityId").groupBy(*RULE_KEY).agg(F.min("label").alias("_kl"))
-        pulled = edges.join(key_min, RULE_KEY).groupBy("EntityId").agg(F.min("_kl").alias("_nl"))
-        nxt = labels.join(pulled, "EntityId", "left").select(
-            "EntityId", F.least(F.col("label"), F.coalesce(F.col("_nl"), F.col("label"))).alias("label"),
-            (F.coalesce(F.col("_nl"), F.col("label")) < F.col("label")).alias("_changed"),
-        )
-        nxt = cut_lineage(nxt, "clusters")
-        labels = nxt.drop("_changed")
-        if nxt.where("_changed").limit(1).count() == 0:
-            break
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select("EntityId", F.col("label").alias("cluster_id"), "cluster_size")
+    held = cut_lineage(_entity_keys(master).select(*RULE_KEY, "EntityId"), "clusters")
+    # Written first, so that a join with a key of very many entities can be split.
+    lowest = held.groupBy(*RULE_KEY).agg(F.min("EntityId").alias("a"), F.count(F.lit(1)).alias("n"))
+    lowest = cut_lineage(lowest.where("n > 1").drop("n"), "clusters")
+    groups = connected(held.join(lowest, RULE_KEY).select("a", F.col("EntityId").alias("b")))
+    entities = master.select("EntityId").distinct().join(groups.withColumnRenamed("id", "EntityId"), "EntityId", "left")
+    labels = cut_lineage(entities.select("EntityId", F.coalesce("component", "EntityId").alias("cluster_id")), "clusters")
+    sizes = cut_lineage(labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size")), "clusters")
+    return labels.join(sizes, "cluster_id").select("EntityId", "cluster_id", "cluster_size")
 
 
 def within_batch_duplicates(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
