@@ -12,7 +12,8 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from linkwise.llm import bpe, components, credentials, decontamination, exact_dedup, language, packed_ids, shingle_join, substring_dedup, toxicity, url_filter
+from linkwise.llm import bpe, credentials, decontamination, exact_dedup, language, packed_ids, shingle_join, substring_dedup, toxicity, url_filter
+from linkwise.operators import components
 
 WHITE = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, ids string, source string"
