@@ -24,7 +24,8 @@ Master rows of earlier passes are found through the key index, which holds the
 best row of each key; records whose other candidates are all there are done at
 once.  The entity of any other node depends on nodes of earlier loads.  Rows
 sharing a key in load order form a prefix, so this minimum is a running minimum
-per key over loads, iterated until no entity changes; entities only decrease,
+per key over loads, iterated until no entity changes.  Keys are numbers by then,
+and only entities take part in the rounds; entities only decrease,
 and the number of rounds is the length of the longest chain of versions linked
 through versions.  Each round is written to the shared folder.
 
@@ -49,7 +50,6 @@ from linkwise.operators.rules import (
     FOUR_OF_FIVE_FIELDS,
     FOUR_OF_FIVE_MIN_AGREE,
     FOUR_OF_FIVE_RULE,
-    KEY_COLUMNS,
     RULE_KEY,
     rule_keys,
 )
@@ -59,8 +59,14 @@ from linkwise.session import cut_lineage
 log = logging.getLogger(__name__)
 
 
-# Loads of one running minimum: a key that every load holds is spread over tasks by ranges of this many.
-LOADS_PER_SPAN = 1000
+# A rule key is numbered by its rule and the first row that holds it, which stands in this many bits.
+ROW_BITS = 59
+
+# Two 64-bit hashes of a rule key with different seeds; together they tell keys apart.
+DIGEST = ["digest_1", "digest_2"]
+
+# Stands for the loads before all those that are resolved.
+BEFORE_ALL = -2
 
 _LINK_TYPE = T.StructType([T.StructField("E", T.LongType()), T.StructField("M", T.LongType())])
 
@@ -83,29 +89,50 @@ def master_key_index(master: DataFrame) -> DataFrame:
     )
 
 
-def best_exact_rule(records: DataFrame, index: DataFrame | None, keys_of: Callable[[DataFrame, list[str]], DataFrame] = rule_keys) -> DataFrame:
-    """Records with an earlier agreeing row: ``row_id, load_seq, rule_no, k1..k4, m_best, inside``.
+def _key_number(rule_no: Column, row_id: Column) -> Column:
+    """The number of a rule key whose first row is ``row_id``.  Numbers are ordered by rule, and no two keys share one."""
+    return F.shiftleft(rule_no.cast("long"), ROW_BITS) + row_id.cast("long")
+
+
+def _digested(keys: DataFrame, *carry: str | Column) -> DataFrame:
+    return keys.select(*carry, F.xxhash64(*RULE_KEY).alias(DIGEST[0]), F.xxhash64(F.lit(1), *RULE_KEY).alias(DIGEST[1]))
+
 
-    ``rule_no`` is the lowest rule with a candidate, and ``m_best`` the best
-    master row under it by ``index`` (null when only records of these loads
-    agree).  ``inside`` says that earlier ones of these loads agree too.
+def key_holders(records: DataFrame, index: DataFrame | None, keys_of: Callable[[DataFrame, list[str]], DataFrame] = rule_keys) -> DataFrame:
+    """Records and those of their rule keys that the master or another of these loads holds too: ``row_id, load_seq, key, inside, m_best``.
+
+    ``key`` is the key's number, so the texts of keys are never shuffled.
+    ``m_best`` is the best master row with the key by ``index``, or null, and
+    ``inside`` says that earlier ones of these loads hold the key.
     """
-    keys = keys_of(records, ["row_id", "load_seq"])
+    keys = _digested(keys_of(records, ["row_id", "load_seq"]), "row_id", "load_seq", "rule_no")
+    heads = keys.groupBy(*DIGEST).agg(
+        F.min(_key_number(F.col("rule_no"), F.col("row_id"))).alias("key"), F.min("load_seq").alias("first_seq"), F.max("load_seq").alias("last_seq")
+    )
+    several = F.col("first_seq") < F.col("last_seq")
     # A written table of one row per key: the join can split a key of very many records, and sends
     # the keys of a small load to the index instead of dealing out the index.
-    heads = cut_lineage(keys.groupBy(*RULE_KEY).agg(F.min("load_seq").alias("first_seq")), "heads")
     if index is None:
-        heads = heads.withColumn("m_best", F.lit(None).cast(_LINK_TYPE))
+        heads = cut_lineage(heads.where(several).withColumn("m_best", F.lit(None).cast(_LINK_TYPE)), "heads")
     else:
-        known = index.join(heads, RULE_KEY, "left_semi").groupBy(*RULE_KEY).agg(F.min("m_best").alias("m_best"))
-        heads = cut_lineage(heads.join(known, RULE_KEY, "left"), "heads")
+        heads = cut_lineage(heads, "heads")
+        known = _digested(index, "m_best").join(heads.select(*DIGEST), DIGEST, "left_semi").groupBy(*DIGEST).agg(F.min("m_best").alias("m_best"))
+        heads = cut_lineage(heads.join(known, DIGEST, "left").where(several | F.col("m_best").isNotNull()), "heads")
     inside = F.col("first_seq") < F.col("load_seq")
+    return keys.join(heads.drop("last_seq"), DIGEST).select("row_id", "load_seq", "key", inside.alias("inside"), "m_best")
+
+
+def best_exact_rule(records: DataFrame, index: DataFrame | None, holders: DataFrame | None = None) -> DataFrame:
+    """Records with an earlier agreeing row: ``row_id, load_seq, rule_no, key, m_best, inside``, for the lowest rule with a candidate.
+
+    ``holders`` is what ``key_holders`` gives for the records, if that is at hand.
+    """
+    holders = key_holders(records, index) if holders is None else holders
     best = (
-        keys.join(heads, RULE_KEY).where(inside | F.col("m_best").isNotNull())
-        .groupBy("row_id", "load_seq")
-        .agg(F.min(F.struct("rule_no", *KEY_COLUMNS, "m_best", inside.alias("inside"))).alias("b"))
+        holders.where(F.col("inside") | F.col("m_best").isNotNull())
+        .groupBy("row_id").agg(F.min(F.struct("key", "load_seq", "m_best", "inside")).alias("b"))
     )
-    return best.select("row_id", "load_seq", *[F.col(f"b.{c}").alias(c) for c in [*RULE_KEY, "m_best", "inside"]])
+    return best.select("row_id", "b.load_seq", F.shiftright("b.key", ROW_BITS).cast("int").alias("rule_no"), "b.key", "b.m_best", "b.inside")
 
 
 def four_of_five_pairs(left: DataFrame, right: DataFrame, left_carry: list[str], right_carry: list[str], condition=None) -> DataFrame:
@@ -155,20 +182,6 @@ def _four_of_five_links(records: DataFrame, master: DataFrame | None, unmatched:
     return heads, edges
 
 
-def _before_each_load(per_load: DataFrame) -> DataFrame:
-    """Add ``p``: the least ``g`` of the key's earlier loads.  ``per_load`` has one row per rule key and load.
-
-    Loads are taken in spans.  Each span starts from the least value of the
-    spans before it, so no task needs every load of a key.
-    """
-    span = [*RULE_KEY, "span"]
-    ranged = per_load.withColumn("span", F.floor(F.col("load_seq") / LOADS_PER_SPAN))
-    over_spans = Window.partitionBy(*RULE_KEY).orderBy("span").rowsBetween(Window.unboundedPreceding, -1)
-    spans = ranged.groupBy(*span).agg(F.min("g").alias("least")).withColumn("before", F.min("least").over(over_spans)).drop("least")
-    in_span = Window.partitionBy(*span).orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
-    return ranged.withColumn("p", F.min("g").over(in_span)).join(spans, span).withColumn("p", F.least("p", "before")).drop("span", "before")
-
-
 def link_records(records: DataFrame, master: DataFrame | None = None, index: DataFrame | None = None, four_of_five: bool = False,
                  keys_of: Callable[[DataFrame, list[str]], DataFrame] = rule_keys) -> DataFrame:
     """Best link of every matched record: ``row_id, rule_no, matched_id, EntityId``.
@@ -179,9 +192,10 @@ def link_records(records: DataFrame, master: DataFrame | None = None, index: Dat
     Only rule 9 reads the ``master`` itself.  Unmatched records are absent from the result.
     ``keys_of`` gives the rule keys of records, with the columns that it is asked to carry.
     """
-    exact = cut_lineage(best_exact_rule(records, index, keys_of), "best-rules")
+    holders = cut_lineage(key_holders(records, index, keys_of), "key-holders")
+    exact = cut_lineage(best_exact_rule(records, index, holders), "best-rules")
     done = exact.where(~F.col("inside")).select("row_id", "rule_no", "m_best")
-    own_key = [*RULE_KEY, "load_seq"]
+    own_key = ["key", "load_seq"]
     nodes = cut_lineage(exact.where("inside").groupBy(*own_key).agg(F.min("row_id").alias("node"), F.min("m_best").alias("m_best")), "nodes")
     # Where each matched record's link comes from: its node, or the master row that it is linked to for good.
     placed = exact.where("inside").join(nodes.drop("m_best"), own_key).select("row_id", "rule_no", "node", F.lit(None).cast(_LINK_TYPE).alias("m_best"))
@@ -194,43 +208,48 @@ def link_records(records: DataFrame, master: DataFrame | None = None, index: Dat
         return _as_links(done, F.col("m_best"))
     placed = cut_lineage(placed, "placed")
 
-    def candidates(rows: DataFrame, group: list[str]) -> DataFrame:
-        """What each group of rows offers: per node of theirs the lowest ID, and the best link among rows whose entity is settled."""
-        source = placed.select(F.col("row_id").alias("src"), "node", F.col("m_best.E").alias("E"))
-        offered = rows.join(source, "src", "left")
-        link = _link(F.when(F.col("node").isNull(), F.coalesce("E", "src")), F.col("src"))
-        return cut_lineage(offered.groupBy(*group, "node").agg(F.min(link).alias("offer")), "candidates")
-
-    linking_keys = cut_lineage(nodes.select(*RULE_KEY).distinct(), "linking-keys")
-    members = keys_of(records.withColumnRenamed("row_id", "src"), ["src", "load_seq"]).join(linking_keys, RULE_KEY, "left_semi")
-    offers = candidates(members, own_key)
-    start = nodes.select("node", "m_best")
+    linking_keys = cut_lineage(nodes.select("key").distinct(), "linking-keys")
+    members = holders.join(linking_keys, "key", "left_semi").select(*own_key, F.col("row_id").alias("src"))
     if four_of_five:
-        offers9 = candidates(edges9, ["row_id"])
-        start = start.unionByName(heads9.select(F.col("row_id").alias("node"), "m_best"))
-
-    # A node begins with its best master row, or else as an entity of its own.
-    state = start.select("node", F.coalesce("m_best", _link(F.col("node"), F.lit(None))).alias("link"))
+        # The rows that agree with a record under rule 9 are as one key that only this record looks up.
+        own9 = _key_number(F.lit(FOUR_OF_FIVE_RULE), F.col("row_id")).alias("key")
+        members = members.unionByName(edges9.select(own9, F.lit(BEFORE_ALL).alias("load_seq"), "src"))
+        nodes = nodes.unionByName(heads9.select(own9, F.lit(BEFORE_ALL + 1).alias("load_seq"), F.col("row_id").alias("node"), "m_best"))
+    # What the rows of a key and load offer: per node of theirs the lowest ID, and the best link among rows whose entity is settled.
+    source = placed.select(F.col("row_id").alias("src"), "node", F.col("m_best.E").alias("E"))
+    link = _link(F.when(F.col("node").isNull(), F.coalesce("E", "src")), F.col("src"))
+    offers = members.join(source, "src", "left").groupBy(*own_key, "node").agg(F.min(link).alias("offer"))
+    in_master = nodes.where("m_best IS NOT NULL").groupBy("key").agg(F.min("m_best").alias("offer"))
+    in_master = in_master.select("key", F.lit(BEFORE_ALL).alias("load_seq"), F.lit(None).cast("long").alias("node"), "offer")
+    offers = cut_lineage(offers.unionByName(in_master).select(*own_key, "node", "offer.E", "offer.M"), "offers")
+    takers = nodes.select(*own_key, F.col("node").alias("taker"))
+
+    def best_before(entities: DataFrame, link: Column) -> DataFrame:
+        """``node, link``: the least ``link`` offered by earlier loads with the node's key, given the present ``entities`` of nodes.
+
+        A key has one row for each load by then, however many records hold it.
+        """
+        offered = offers.join(entities, "node", "left").select(*own_key, link.alias("link"))
+        both = offered.unionByName(takers, allowMissingColumns=True)
+        per_load = both.groupBy(*own_key).agg(F.min("link").alias("link"), F.max("taker").alias("node"))
+        earlier = Window.partitionBy("key").orderBy("load_seq").rowsBetween(Window.unboundedPreceding, -1)
+        return per_load.withColumn("link", F.min("link").over(earlier)).where("node IS NOT NULL").select("node", "link")
+
+    # A node begins with the entity of its best master row, or else as an entity of its own.
+    entities = nodes.select("node", F.coalesce("m_best.E", "node").alias("now"))
+    now = F.coalesce("now", "E")
     previous_total = None
     for rounds in count(1):
-        entity = state.select("node", F.col("link.E").alias("now"))
-
-        def best_offer(offered: DataFrame, group: list[str], entity: DataFrame = entity) -> DataFrame:
-            now = offered.join(entity, "node", "left")
-            return now.groupBy(*group).agg(F.min(_link(F.coalesce("now", "offer.E"), F.col("offer.M"))).alias("g"))
-
-        found = nodes.join(_before_each_load(best_offer(offers, own_key)), own_key).select("node", F.least("m_best", "p").alias("link"))
-        if four_of_five:
-            via9 = heads9.join(best_offer(offers9, ["row_id"]), "row_id", "left")
-            found = found.unionByName(via9.select(F.col("row_id").alias("node"), F.least("m_best", "g").alias("link")))
-        state = cut_lineage(found, "round")
+        entities = cut_lineage(best_before(entities, now).withColumnRenamed("link", "now"), "round")
         # Entities never increase, so an unchanged sum means that none changed.
-        total = state.agg(F.sum(F.col("link.E").cast("decimal(38,0)"))).first()[0]
+        total = entities.agg(F.sum(F.col("now").cast("decimal(38,0)"))).first()[0]
         if total == previous_total:
             log.info("entity links converged after %d rounds", rounds)
             break
         previous_total = total
-    return _as_links(placed.join(state, "node", "left"), F.coalesce("link", "m_best"))
+    # The matched rows are looked up once, when the entities are settled.
+    links = best_before(entities, _link(now, F.col("M")))
+    return _as_links(placed.join(links, "node", "left"), F.coalesce("link", "m_best"))
 
 
 def _as_links(rows: DataFrame, link: Column) -> DataFrame:
@@ -257,22 +276,6 @@ def root_rows(records: DataFrame) -> DataFrame:
     )
 
 
-def version_rows(records: DataFrame, links: DataFrame, originals: DataFrame) -> DataFrame:
-    """Version rows of linked records: own attributes, the entity's lineage and first-seen values."""
-    linked = records.join(links.select("row_id", "EntityId"), "row_id").join(originals, "EntityId")
-    return linked.select(
-        F.col("row_id").cast("long").alias("ID"),
-        *[F.col(c) for c in ATTRIBUTE_FIELDS],
-        F.col("EntityId").cast("long").alias("RelatedID"),
-        F.col("EntityId").cast("long").alias("EntityId"),
-        *[F.col(name) for name, _ in ORIGINAL_COLUMNS],
-        *composite_key_columns(),
-        *_stamps(F.col("batch")),
-        F.lit("0").alias("CompareStatus"),
-        F.col("load_seq").cast("long").alias("load_seq"),
-    )
-
-
 def root_originals(rows: DataFrame) -> DataFrame:
     """First-seen values per entity, taken from root rows: ``EntityId, Original*``."""
     return rows.where(F.col("RelatedID") == -1).select(
@@ -281,13 +284,26 @@ def root_originals(rows: DataFrame) -> DataFrame:
 
 
 def master_rows(records: DataFrame, links: DataFrame, master: DataFrame | None = None) -> DataFrame:
-    """New master rows of the loads: roots for unmatched records, versions for matched ones."""
-    roots = root_rows(records.join(links.select("row_id"), "row_id", "left_anti"))
-    originals = root_originals(roots)
+    """New master rows of the loads: roots for unmatched records, versions with the entity's lineage and first-seen values for matched ones.
+
+    Links fetch the first-seen values before they meet the records, so whole records are shuffled once.
+    """
+    originals = records.select(F.col("row_id").alias("EntityId"), *original_columns())
     if master is not None:
         originals = originals.unionByName(root_originals(master))
-    versions = version_rows(records, links, originals)
-    return roots.unionByName(versions).select(*MASTER_COLUMNS)
+    linked = links.select("row_id", "EntityId").join(originals, "EntityId")
+    is_root = F.col("EntityId").isNull()
+    return records.join(linked, "row_id", "left").select(
+        F.col("row_id").cast("long").alias("ID"),
+        *[F.col(c) for c in ATTRIBUTE_FIELDS],
+        F.coalesce("EntityId", F.lit(-1)).cast("long").alias("RelatedID"),
+        F.coalesce("EntityId", "row_id").cast("long").alias("EntityId"),
+        *[F.when(is_root, F.col(source)).otherwise(F.col(name)).alias(name) for name, source in ORIGINAL_COLUMNS],
+        *composite_key_columns(),
+        *_stamps(F.col("batch")),
+        F.when(~is_root, F.lit("0")).alias("CompareStatus"),
+        F.col("load_seq").cast("long").alias("load_seq"),
+    ).select(*MASTER_COLUMNS)
 
 
 def resolve(records: DataFrame, master: DataFrame | None = None, index: DataFrame | None = None, four_of_five: bool = False) -> tuple[DataFrame, DataFrame]:

@@ -165,16 +165,16 @@ class TableStore:
         ``batch, source_file`` they were read from.  ``before_ledger``
         is called between the table writes and the ledger append (a hook for
         fault-injection tests).  ``staging_ranged`` says the
-        staging rows are already range-partitioned by load, so they are written
-        without another shuffle.
+        staging rows are already in load order, so they are written
+        without another sort.
         """
         self.create()
         this_pass = f"p{uuid.uuid4().hex}"
-        # Contiguous (load_seq, id) ranges per task, so a reader of some loads skips the other row groups.
+        # Each file is in load order, so a reader of some loads skips the other row groups.  Sorting where the rows are saves a shuffle of whole rows.
         if not staging_ranged:
-            staging_rows = staging_rows.repartitionByRange("load_seq", "master_id")
+            staging_rows = staging_rows.sortWithinPartitions("load_seq", "master_id")
         tables = (
-            ("master", MASTER_SCHEMA, master_rows.repartitionByRange("load_seq", "ID")),
+            ("master", MASTER_SCHEMA, master_rows.sortWithinPartitions("load_seq", "ID")),
             ("staging", STORED_STAGING_SCHEMA, staging_rows),
             ("links", LINKS_SCHEMA, links),
             ("files", FILES_SCHEMA, files),

@@ -6,7 +6,9 @@ from conftest import data_dir
 from linkwise.operators.loads import sequence_loads
 from linkwise.operators.records import load_lines
 from linkwise.operators.cleanse import cleanse
+from linkwise.operators import resolve
 from linkwise.operators.resolve import best_exact_rule
+from linkwise.operators.rules import KEY_COLUMNS
 from linkwise.plans import matching
 from linkwise.sources.tables import read_feed, read_phone_plan
 
@@ -30,6 +32,19 @@ def test_matching_plan_has_no_python_or_nested_loops(spark):
     assert not any(f in text for f in FORBIDDEN), text
 
 
+def test_linking_writes_numbers_in_place_of_key_texts(spark, monkeypatch):
+    written, cut = [], resolve.cut_lineage
+
+    def watched(df, name):
+        written.append(set(df.columns))
+        return cut(df, name)
+
+    monkeypatch.setattr(resolve, "cut_lineage", watched)
+    _, incoming = matching.base_and_incoming(spark, data_dir())
+    resolve.link_records(incoming)
+    assert written and not any(columns & set(KEY_COLUMNS) for columns in written)
+
+
 def test_four_of_five_uses_blocking_equi_joins(spark):
     text = plan_text(matching.match_four_of_five(spark, data_dir()))
     assert not any(f in text for f in FORBIDDEN), text
