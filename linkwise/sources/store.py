@@ -182,7 +182,7 @@ class TableStore:
 
         def write(name: str, schema: T.StructType, rows: DataFrame) -> None:
             typed = rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema])
-            typed.write.parquet(f"{self.path(name)}/pass={this_pass}")
+            typed.write.option("compression", "zstd").parquet(f"{self.path(name)}/pass={this_pass}")
 
         # The tables do not need each other, so the cluster works on all of them.
         with ThreadPoolExecutor(len(tables)) as pool:
