@@ -4,6 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from linkwise.operators import resolve
 from linkwise.operators.loads import sequence_loads
 from linkwise.plans.resolution import new_store, resolve_loads_into, resolve_pending
 from linkwise.schemas import FEED_COLUMNS, LANDED_FIELDS
@@ -160,3 +161,23 @@ def test_four_of_five_links_what_exact_rules_miss(spark):
     assert plain == {0: (-1, 0), 1: (-1, 1)}
     assert with_rule9 == {0: (-1, 0), 1: (0, 0)}
 
+
+def test_nodes_with_settled_entities_are_linked_once(spark, monkeypatch):
+    # Made-up customers: 40 return in every load under the same name and address; one changes names, so that its rows link in a chain.
+    rows = [(load * 100 + i, load, f"N{i}", f"10.0.0.{i}", f"u{i}") for load in range(8) for i in range(40)]
+    rows += [(load * 100 + 99, load, "Chain", f"10.1.{load // 2}.0", f"c{(load + 1) // 2}") for load in range(8)]
+    records = spark.createDataFrame(rows, "row_id long, load_seq long, first_name string, ip_address string, username string")
+    for column in ("last_name", "DOB", "City", "Postcode", "Address1", "MobilePhone"):
+        records = records.withColumn(column, F.lit(None).cast("string"))
+    written, cut = {}, resolve.cut_lineage
+
+    def watched(df, name):
+        table = cut(df, name)
+        written[name] = written.get(name, 0) + table.count()
+        return table
+
+    monkeypatch.setattr(resolve, "cut_lineage", watched)
+    links = {r.row_id: (r.EntityId, r.matched_id) for r in resolve.link_records(records).collect()}
+    expected = {load * 100 + i: (i, i) for load in range(1, 8) for i in range(40)}
+    assert links == expected | {load * 100 + 99: (99, load * 100 - 1) for load in range(1, 8)}
+    assert written.get("settled", 0) + written.get("round", 0) < 2 * written["nodes"]
