@@ -49,6 +49,7 @@ from pyspark.sql import types as T
 
 from linkwise.functions.keys import audit_stamp, composite_key_columns, original_columns
 from linkwise.operators.rules import (
+    EXACT_RULES,
     FOUR_OF_FIVE_BLOCKS,
     FOUR_OF_FIVE_FIELDS,
     FOUR_OF_FIVE_MIN_AGREE,
@@ -79,6 +80,24 @@ def _link(entity: Column, row_id: Column) -> Column:
     return F.struct(entity.cast("long").alias("E"), row_id.cast("long").alias("M"))
 
 
+def leading_keys(master: DataFrame) -> DataFrame:
+    """Rule keys of the master with ``ID`` and ``EntityId``, but for those that a version shares with the root of its entity.
+
+    The root holds them with a lower ID, so the version is never the best row
+    of such a key.  A version has the root's first-seen values beside its own.
+    """
+    first_seen = {source: name for name, source in ORIGINAL_COLUMNS}
+    shared = []
+    for rule_no, cols in EXACT_RULES:
+        if set(cols) <= set(first_seen):
+            same = F.col("RelatedID") != -1
+            for c in cols:
+                same = same & (F.col(c) == F.col(first_seen[c]))
+            shared.append(F.when(same, F.lit(rule_no)))
+    marked = master.withColumn("shared", F.array_compact(F.array(*shared)))
+    return rule_keys(marked, ["ID", "EntityId", "shared"]).where(~F.array_contains("shared", F.col("rule_no"))).drop("shared")
+
+
 def master_key_index(master: DataFrame) -> DataFrame:
     """Per rule key of the master, the lowest (EntityId, ID): ``rule_no, k1..k4, m_best``.
 
@@ -86,7 +105,7 @@ def master_key_index(master: DataFrame) -> DataFrame:
     later join against the master is many-to-one.
     """
     return (
-        rule_keys(master, ["ID", "EntityId"])
+        leading_keys(master)
         .groupBy(*RULE_KEY)
         .agg(F.min(_link(F.col("EntityId"), F.col("ID"))).alias("m_best"))
     )

@@ -116,7 +116,7 @@ class TableStore:
         return self._committed("files", FILES_SCHEMA)
 
     def keys(self) -> DataFrame:
-        """The key index, ``rule_no, k1..k4, m_best``: one row for each pass that holds the key, the least of which counts."""
+        """The key index, ``rule_no, k1..k4, m_best``: at most one row for each pass that holds the key, the least of which counts."""
         return self._committed("keys", KEYS_SCHEMA)
 
     def best_keys(self) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from linkwise.operators import resolve
 from linkwise.operators.loads import sequence_loads
+from linkwise.operators.rules import RULE_KEY
 from linkwise.plans.resolution import new_store, resolve_loads_into, resolve_pending
 from linkwise.schemas import FEED_COLUMNS, LANDED_FIELDS
 from linkwise.sources.tables import read_phone_plan
@@ -181,3 +182,14 @@ def test_nodes_with_settled_entities_are_linked_once(spark, monkeypatch):
     expected = {load * 100 + i: (i, i) for load in range(1, 8) for i in range(40)}
     assert links == expected | {load * 100 + 99: (99, load * 100 - 1) for load in range(1, 8)}
     assert written.get("settled", 0) + written.get("round", 0) < 2 * written["nodes"]
+
+
+def test_key_index_takes_shared_keys_from_the_root_alone(spark):
+    master = _resolve(spark, feed_rows(spark, LINEAGE_LINES + [dict(LINEAGE_LINES[0], batch=C, source_file="c.csv", landed_at=TC)])).master()
+    every = resolve.rule_keys(master, ["ID", "EntityId"])
+    leading = resolve.leading_keys(master)
+    # The returning record shares first name and postcode, and birth date and postcode, with its root.
+    assert every.count() - leading.count() == 2
+    best = every.groupBy(*RULE_KEY).agg(F.min(F.struct(F.col("EntityId").alias("E"), F.col("ID").alias("M"))).alias("m_best"))
+    index = resolve.master_key_index(master)
+    assert sorted(map(tuple, index.collect())) == sorted(map(tuple, best.select(*index.columns).collect()))
