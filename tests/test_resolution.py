@@ -193,3 +193,14 @@ def test_key_index_takes_shared_keys_from_the_root_alone(spark):
     best = every.groupBy(*RULE_KEY).agg(F.min(F.struct(F.col("EntityId").alias("E"), F.col("ID").alias("M"))).alias("m_best"))
     index = resolve.master_key_index(master)
     assert sorted(map(tuple, index.collect())) == sorted(map(tuple, best.select(*index.columns).collect()))
+
+
+def test_links_without_each_rule_come_from_one_key_lookup(spark):
+    # Made-up customers: the second row agrees with the first under rules 1 and 2, the third under rule 2 alone.
+    rows = [(0, 1, "Ann", "10.0.0.1", "ann"), (1, 2, "Ann", "10.0.0.1", "ann"), (2, 3, "Ann", "10.0.0.3", "ann")]
+    records = spark.createDataFrame(rows, "row_id long, load_seq long, first_name string, ip_address string, username string")
+    for column in ("last_name", "DOB", "City", "Postcode", "Address1", "MobilePhone"):
+        records = records.withColumn(column, F.lit(None).cast("string"))
+    holders = resolve.holders_without_each_rule(resolve.key_holders(records, None), 3)
+    links = sorted((r.row_id % 3, r.row_id // 3, r.rule_no, r.EntityId // 3) for r in resolve.link_records(records, holders=holders).collect())
+    assert links == [(0, 1, 1, 0), (0, 2, 2, 0), (1, 1, 2, 0), (1, 2, 2, 0), (2, 1, 1, 0)]
