@@ -215,7 +215,7 @@ def encode(docs: DataFrame, tokenizer_json: str, text_column: str = "text", name
                 rest = batch.slice(a, b - a)
                 for i in range(0, len(ids), DECODED_ROWS):
                     some = ids.slice(i, DECODED_ROWS)
-                    columns = [*rest.slice(i, DECODED_ROWS).columns, some, *([_decoded(known.tokenizer, some)] if decoded else [])]
+                    columns = [*rest.slice(i, DECODED_ROWS).columns, some, *([_decoded(tokenizer_json, some)] if decoded else [])]
                     yield pa.RecordBatch.from_arrays(columns, names=out.names)
 
     is_long = F.coalesce(F.length(text_column), F.lit(0)) > leaf_chars
@@ -243,7 +243,7 @@ def _encode_long(docs: DataFrame, tokenizer_json: str, text_column: str, added:
         tokens = [tuple(x.astype(np.int64) for x in t) for t in zip(parts["ids"], parts["first"], parts["end"], strict=True)]
         tokenizer = load(tokenizer_json)
         ids = join_all(tokenizer, list(parts["text"]), tokens)
-        values = [ids, *([tokenizer.decode(ids.tolist(), skip_special_tokens=False)] if len(added) > 1 else [])]
+        values = [ids, *([_decoded(tokenizer_json, pa.array([ids]))[0].as_py()] if len(added) > 1 else [])]
         return pd.DataFrame({"_row": parts["_row"].iloc[:1], **{f.name: [value] for f, value in zip(added, values, strict=True)}})
 
     rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()), "long-texts")
@@ -257,18 +257,34 @@ def _encode_long(docs: DataFrame, tokenizer_json: str, text_column: str, added:
 DECODED_ROWS = 500
 
 
-def _decoded(tokenizer: Tokenizer, ids: pa.Array) -> pa.Array:
-    return pa.array(tokenizer.decode_batch([x or [] for x in ids.to_pylist()], skip_special_tokens=False), pa.string())
+@lru_cache(maxsize=4)
+def _spellings(tokenizer_json: str) -> pa.Array | None:
+    """The token of each id, if decoding does no more than join tokens by spaces."""
+    tokenizer = load(tokenizer_json)
+    if tokenizer.decoder is not None:
+        return None
+    return pa.array([tokenizer.id_to_token(i) for i in range(max(tokenizer.get_vocab().values(), default=-1) + 1)], pa.large_string())
+
+
+def _decoded(tokenizer_json: str, ids: pa.Array) -> pa.Array:
+    """What ``Tokenizer.decode`` makes of each list of ids, special tokens included."""
+    spellings, flat = _spellings(tokenizer_json), ids.flatten()
+    if spellings is not None and not flat.null_count and (not len(flat) or (pc.min(flat).as_py() >= 0 and pc.max(flat).as_py() < len(spellings))):
+        tokens = spellings.take(flat)
+        if not tokens.null_count:
+            ends = np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+            lists = pa.LargeListArray.from_arrays(pa.array(np.concatenate([[0], ends])), tokens)
+            return pc.binary_join(lists, pa.scalar(" ", pa.large_string())).cast(pa.string())
+    return pa.array(load(tokenizer_json).decode_batch([x or [] for x in ids.to_pylist()], skip_special_tokens=False), pa.string())
 
 
 def decode(docs: DataFrame, tokenizer_json: str, ids_column: str = "ids", name: str = "decoded") -> DataFrame:
     """Add ``name``: the text that ``Tokenizer.decode`` makes of each row's ids, special tokens included; null ids give an empty text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load(tokenizer_json)
         for batch in batches:
             for i in range(0, len(batch), DECODED_ROWS):
                 some = batch.slice(i, DECODED_ROWS)
-                yield some.append_column(name, _decoded(tokenizer, some.column(ids_column)))
+                yield some.append_column(name, _decoded(tokenizer_json, some.column(ids_column)))
 
     return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField(name, T.StringType())]))

@@ -9,6 +9,7 @@ from fractions import Fraction
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -161,6 +162,14 @@ def test_ids_are_those_of_the_tokenizer(docs, empty, rows, tokenizer_json, leaf_
     assert bpe.encode(empty, tokenizer_json, name="tokens").count() == 0
 
 
+def test_ids_decode_to_joined_tokens_as_by_the_library(tokenizer_json):
+    tokenizer, lists = bpe.load(tokenizer_json), [[320, 5, 49407], None, [], [512]]
+    assert bpe._spellings(tokenizer_json) is not None  # this tokenizer has no decoder, so its tokens are looked up
+    for some in (lists, [*lists, [10**6, 7]], [[]], []):  # an id that no token has is left out
+        found = bpe._decoded(tokenizer_json, pa.array([None, *some], pa.list_(pa.int32())).slice(1))
+        assert found.to_pylist() == [tokenizer.decode(ids or [], skip_special_tokens=False) for ids in some]
+
+
 def test_joined_halves_of_unsplit_text(tokenizer_json):
     tokenizer, pick = Tokenizer.from_str(tokenizer_json), random.Random(2)
     pieces = ["the", "tion", "er", "!", "'s", "'", "é", "é", "日本", "<|endoftext|>", "7", "😀", "ing", " ", "가"]
