@@ -115,7 +115,8 @@ def _key_number(rule_no: Column, row_id: Column) -> Column:
     return F.shiftleft(rule_no.cast("long"), ROW_BITS) + row_id.cast("long")
 
 
-def _digested(keys: DataFrame, *carry: str | Column) -> DataFrame:
+def digested(keys: DataFrame, *carry: str | Column) -> DataFrame:
+    """``carry`` and the digest of each rule key, which takes less room than the key's texts."""
     return keys.select(*carry, F.xxhash64(*RULE_KEY).alias(DIGEST[0]), F.xxhash64(F.lit(1), *RULE_KEY).alias(DIGEST[1]))
 
 
@@ -126,7 +127,7 @@ def key_holders(records: DataFrame, index: DataFrame | None) -> DataFrame:
     ``m_best`` is the best master row with the key by ``index``, or null, and
     ``inside`` says that earlier ones of these loads hold the key.
     """
-    keys = _digested(rule_keys(records, ["row_id", "load_seq"]), "row_id", "load_seq", "rule_no")
+    keys = digested(rule_keys(records, ["row_id", "load_seq"]), "row_id", "load_seq", "rule_no")
     heads = keys.groupBy(*DIGEST).agg(
         F.min(_key_number(F.col("rule_no"), F.col("row_id"))).alias("key"), F.min("load_seq").alias("first_seq"), F.max("load_seq").alias("last_seq")
     )
@@ -137,7 +138,7 @@ def key_holders(records: DataFrame, index: DataFrame | None) -> DataFrame:
         heads = cut_lineage(heads.where(several).withColumn("m_best", F.lit(None).cast(_LINK_TYPE)), "heads")
     else:
         heads = cut_lineage(heads, "heads")
-        known = _digested(index, "m_best").join(heads.select(*DIGEST), DIGEST, "left_semi").groupBy(*DIGEST).agg(F.min("m_best").alias("m_best"))
+        known = digested(index, "m_best").join(heads.select(*DIGEST), DIGEST, "left_semi").groupBy(*DIGEST).agg(F.min("m_best").alias("m_best"))
         heads = cut_lineage(heads.join(known, DIGEST, "left").where(several | F.col("m_best").isNotNull()), "heads")
     inside = F.col("first_seq") < F.col("load_seq")
     return keys.join(heads.drop("last_seq"), DIGEST).select("row_id", "load_seq", "key", inside.alias("inside"), "m_best")

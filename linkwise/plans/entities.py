@@ -13,9 +13,8 @@ from pyspark.sql import functions as F
 
 from linkwise.operators.components import connected
 from linkwise.operators.positions import with_positions
-from linkwise.operators.resolve import holders_without_each_rule, key_holders, link_records
+from linkwise.operators.resolve import DIGEST, digested, holders_without_each_rule, key_holders, link_records
 from linkwise.operators.rules import EXACT_RULES, RULE_KEY, key_parts_array, rule_keys
-from linkwise.plans.matching import base_and_incoming, rule_pairs
 from linkwise.plans.resolution import standing_store
 from linkwise.schemas import LEDGER_SCHEMA, ORIGINAL_COLUMNS
 from linkwise.session import cut_lineage
@@ -73,9 +72,13 @@ def master_as_of_batch(spark: SparkSession, data_dir: str, as_of: dt.datetime =
 def row_counts(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Standing counts: master rows, entities, raw and pending lines, and base-master pairs per rule."""
     feed = read_feed(spark, data_dir)
-    master = _master(spark, data_dir, store)
-    base, incoming = base_and_incoming(spark, data_dir)
-    per_rule = rule_pairs(base, incoming).groupBy("rule_no").agg(F.count(F.lit(1)).alias("n"))
+    store = store or standing_store(spark, data_dir)
+    master = store.master()
+    # A key makes as many pairs as its base records times its later ones, so none are listed.
+    in_base = F.col("load_seq") == 1
+    held = digested(rule_keys(store.staging(), ["load_seq"]), "rule_no", in_base.alias("in_base")).groupBy("rule_no", *DIGEST)
+    pairs = held.agg((F.count_if("in_base") * F.count_if(~F.col("in_base"))).alias("pairs"))
+    per_rule = pairs.where("pairs > 0").groupBy("rule_no").agg(F.sum("pairs").alias("n"))
     rules = feed.sparkSession.createDataFrame([(n,) for n, _ in EXACT_RULES], "rule_no int")
     rule_rows = rules.join(per_rule, "rule_no", "left").select(
         F.concat(F.lit("rule_"), F.col("rule_no").cast("string")).alias("measure"),

@@ -1,5 +1,8 @@
 """Plan checks: matching and cleansing stay equi-joins and JVM expressions; scans prune and push down."""
 
+import re
+
+import pytest
 from pyspark.sql import functions as F
 
 from conftest import data_dir
@@ -9,7 +12,7 @@ from linkwise.operators.cleanse import cleanse
 from linkwise.operators import resolve
 from linkwise.operators.resolve import best_exact_rule
 from linkwise.operators.rules import KEY_COLUMNS
-from linkwise.plans import matching
+from linkwise.plans import entities, matching
 from linkwise.sources.tables import read_feed, read_phone_plan
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython", "PythonUDF")
@@ -55,3 +58,18 @@ def test_feed_scan_prunes_columns_and_pushes_filters(spark):
     text = plan_text(df)
     assert "PushedFilters: [IsNotNull(batch), EqualTo(batch,x)]" in text
     assert "ReadSchema: struct<batch:string,landed_at:timestamp>" in text
+
+
+@pytest.mark.parametrize("job", ["row_counts"])
+def test_reports_shuffle_digests_of_keys(spark, monkeypatch, job):
+    plans = []
+
+    cut = entities.cut_lineage
+
+    def watched(df, name):
+        plans.append(plan_text(df))
+        return cut(df, name)
+
+    monkeypatch.setattr(entities, "cut_lineage", watched)
+    plans.append(plan_text(getattr(entities, job)(spark, data_dir())))
+    assert re.search(r"hashpartitioning\([^)]*digest_1", "".join(plans))
