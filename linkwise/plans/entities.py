@@ -407,13 +407,15 @@ def approx_hot_match_keys(spark: SparkSession, data_dir: str, share: float = HEA
     """Heavy-hitter key values of each rule: every key held by at least ``share`` of the rule's keyed records.
 
     Counts come from one aggregation with map-side combining, so they are
-    exact; the rule totals are one row per rule.
+    exact; the rule totals are one row per rule.  Keys are counted by their
+    digests, and only the frequent ones are read again as text.
     """
     keyed = rule_keys(_cleansed_records(spark, data_dir, store), [])
-    counts = keyed.groupBy(*RULE_KEY).agg(F.count(F.lit(1)).alias("records"))
+    counts = digested(keyed, "rule_no").groupBy("rule_no", *DIGEST).agg(F.count(F.lit(1)).alias("records"))
     totals = keyed.groupBy("rule_no").agg(F.count(F.lit(1)).alias("_n"))
     # One row per rule: bounded by the rule count.
-    return counts.join(F.broadcast(totals), "rule_no").where(F.col("records") >= F.col("_n") * share).select(
+    frequent = cut_lineage(counts.join(F.broadcast(totals), "rule_no").where(F.col("records") >= F.col("_n") * share).select(*DIGEST, "records"), "frequent")
+    return digested(keyed, *RULE_KEY).join(frequent, DIGEST).select(*RULE_KEY, "records").distinct().select(
         F.col("rule_no").cast("int").alias("rule_no"), key_parts_array().alias("key_parts"),
         F.col("records").cast("double").alias("est_records"),
     )
