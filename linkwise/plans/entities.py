@@ -298,7 +298,7 @@ def transitive_entity_clusters(spark: SparkSession, data_dir: str, store: TableS
 def within_batch_duplicates(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Per label and rule: unordered pairs of records of the same label that agree, which resolution never compares."""
     staging = (store or standing_store(spark, data_dir)).staging()
-    groups = rule_keys(staging, ["batch"]).groupBy("batch", *RULE_KEY).agg(F.count(F.lit(1)).alias("n"))
+    groups = digested(rule_keys(staging, ["batch"]), "batch", "rule_no").groupBy("batch", "rule_no", *DIGEST).agg(F.count(F.lit(1)).alias("n"))
     return (
         groups.where(F.col("n") > 1)
         .groupBy("batch", "rule_no").agg(F.expr("sum((n * (n - 1)) div 2)").alias("pairs"))
