@@ -268,10 +268,10 @@ def ambiguous_records(spark: SparkSession, data_dir: str, store: TableStore | No
 
 def entity_merge_candidates(spark: SparkSession, data_dir: str, store: TableStore | None = None) -> DataFrame:
     """Pairs of distinct entities whose rows agree under an exact rule, with the lowest such rule."""
-    ek = _entity_keys(_master(spark, data_dir, store)).select(*RULE_KEY, "EntityId").distinct()
-    other = ek.select(*RULE_KEY, F.col("EntityId").alias("entity_b"))
+    ek = digested(rule_keys(_master(spark, data_dir, store), ["EntityId"]), "rule_no", "EntityId").distinct()
+    other = ek.select(*DIGEST, F.col("EntityId").alias("entity_b"))
     return (
-        ek.withColumnRenamed("EntityId", "entity_a").join(other, RULE_KEY)
+        ek.withColumnRenamed("EntityId", "entity_a").join(other, DIGEST)
         .where(F.col("entity_a") < F.col("entity_b"))
         .groupBy("entity_a", "entity_b").agg(F.min("rule_no").cast("int").alias("rule_no"))
     )

@@ -60,7 +60,7 @@ def test_feed_scan_prunes_columns_and_pushes_filters(spark):
     assert "ReadSchema: struct<batch:string,landed_at:timestamp>" in text
 
 
-@pytest.mark.parametrize("job", ["row_counts", "transitive_entity_clusters", "approx_hot_match_keys", "within_batch_duplicates"])
+@pytest.mark.parametrize("job", ["row_counts", "transitive_entity_clusters", "approx_hot_match_keys", "within_batch_duplicates", "entity_merge_candidates"])
 def test_reports_shuffle_digests_of_keys(spark, monkeypatch, job):
     plans = []
 
