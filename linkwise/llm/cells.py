@@ -48,7 +48,37 @@ def met(rows: DataFrame, cells_of: Callable[[Iterator[pa.RecordBatch]], Iterator
             total[once] = np.minimum(total[once] + n, times)
         return pd.DataFrame({"range": parts["range"].iloc[:1], "cells": [np.packbits(total >= times).tobytes()]})
 
-    table = np.zeros((ranges, inside // 8), np.uint8)
-    for row in rows.mapInArrow(gather, "range int, cells binary").groupBy("range").applyInPandas(count, "range int, cells binary").collect():
+    return _table(rows.mapInArrow(gather, "range int, cells binary").groupBy("range").applyInPandas(count, "range int, cells binary"))
+
+
+def met_twice(rows: DataFrame, hashes_of: Callable[[Iterator[pa.RecordBatch]], Iterator[np.ndarray]]) -> np.ndarray:
+    """Table of the cells of those hashes that ``hashes_of`` yields more than once over all ``rows``.
+
+    Unlike in ``met``, two different hashes of one cell do not count as one
+    that is met twice.  They are told apart by 32 bits beside their range, so
+    the table fills with the hashes that are shared, however many are not.
+    """
+    range_bits = CELL_BITS - RANGE_BITS
+    ranges, inside = 1 << range_bits, 1 << RANGE_BITS
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for hashes in hashes_of(batches):
+            found = np.sort(hashes >> np.uint64(32 - range_bits))
+            borders = np.searchsorted(found, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32))
+            parts = [found[a:b].astype(np.uint32).tobytes() for a, b in zip(borders, borders[1:], strict=False)]
+            yield pa.RecordBatch.from_arrays([pa.array(range(ranges), pa.int32()), pa.array(parts, pa.binary())], names=["range", "hashes"])
+
+    def count(parts: pd.DataFrame) -> pd.DataFrame:
+        found = np.sort(np.frombuffer(b"".join(parts["hashes"]), np.uint32))
+        twice = np.zeros(inside, bool)
+        twice[found[1:][found[1:] == found[:-1]] >> np.uint32(32 - RANGE_BITS)] = True
+        return pd.DataFrame({"range": parts["range"].iloc[:1], "cells": [np.packbits(twice).tobytes()]})
+
+    return _table(rows.mapInArrow(gather, "range int, hashes binary").groupBy("range").applyInPandas(count, "range int, cells binary"))
+
+
+def _table(parts: DataFrame) -> np.ndarray:
+    table = np.zeros((1 << CELL_BITS - RANGE_BITS, (1 << RANGE_BITS) // 8), np.uint8)
+    for row in parts.collect():
         table[row["range"]] = np.frombuffer(row["cells"], np.uint8)
     return table.reshape(-1)

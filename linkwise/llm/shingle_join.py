@@ -176,7 +176,7 @@ def linked_components(docs: DataFrame, id_column: str = "doc_id", text_column: s
     # Texts of equal sets are one class, named by its least id.
     key = ["n", "key1", "key2"]
     classes = cut_lineage(sets.where("n > 0").groupBy(*key).agg(F.min(F.struct("id", "short")).alias("least")).select(*key, "least.*"), "classes")
-    shared = spark.sparkContext.broadcast(cells.met(classes.select("short"), _cells_of_lists, times=2))
+    shared = spark.sparkContext.broadcast(cells.met_twice(classes.select("short"), _hashes_of_lists))
     entries = classes.select("id", "n", "short").mapInArrow(_common_lists(shared), "shingle long, id long, n long, rank long, lone long")
     # The most typical text of a list is the one with the fewest shingles of its own: near copies agree on it in all their lists.
     hubs = entries.groupBy("shingle").agg(F.min(F.struct("lone", "id", "n", "rank")).alias("hub"), F.count(F.lit(1)).alias("texts")).where("texts > 1")
@@ -211,9 +211,10 @@ def _can_reach(least: Fraction) -> Column:
     return (F.least(n, m) * below >= F.greatest(n, m) * top) & (after * (top + below) >= (n + m) * top)
 
 
-def _cells_of_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+def _hashes_of_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    # Short lists are those of little-used ranges of shingles, so these are spread over all cells.
     for batch in batches:
-        yield cells.cells(batch.column(0).flatten().to_numpy().view(np.uint64))
+        yield words.mix(batch.column(0).flatten().to_numpy().view(np.uint64))
 
 
 def _cells_of_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
@@ -229,7 +230,7 @@ def _common_lists(shared: Broadcast):
             sizes = batch.column("short").value_lengths().to_numpy()
             shingle, owner = batch.column("short").flatten().to_numpy(), np.repeat(np.arange(len(sizes)), sizes)
             rank = np.arange(len(shingle)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-            kept = np.flatnonzero(cells.holds(shared.value, shingle.view(np.uint64)))
+            kept = np.flatnonzero(cells.holds(shared.value, words.mix(shingle.view(np.uint64))))
             lone = np.full(len(sizes), len(shingle))
             np.minimum.at(lone, owner[kept], rank[kept])
             columns = [shingle[kept], *(batch.column(c).to_numpy()[owner[kept]] for c in ("id", "n")), rank[kept], lone[owner[kept]]]

@@ -13,7 +13,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from linkwise.llm import bpe, credentials, decontamination, exact_dedup, language, packed_ids, shingle_join, substring_dedup, toxicity, url_filter
+from linkwise.llm import bpe, cells, credentials, decontamination, exact_dedup, language, packed_ids, shingle_join, substring_dedup, toxicity, url_filter
 from linkwise.operators import components
 
 WHITE = re.compile(r"[^\x20\x09-\x0D]+")
@@ -284,3 +284,12 @@ def test_identity_terms_do_not_make_a_text_toxic(spark):
     assert a["worthless tree"] > 0.5
     assert a[None] == a[""]
     assert toxicity.score(frame, toxicity.fit(labelled.limit(0))).where("toxicity < 0.5").count() == 5
+
+
+def test_hashes_of_one_cell_are_not_taken_for_a_shared_one(spark):
+    """Made-up hashes, two to a cell: only the cell of the one that stands in two rows is set."""
+    width = 1 << 64 - cells.CELL_BITS
+    hashes = [c * width + at for c in range(0, 1 << cells.CELL_BITS - 1, 1 << 16) for at in (5, width - 7)]
+    rows = spark.createDataFrame([(h,) for h in [*hashes, hashes[3]]], "hash long").repartition(3)
+    table = cells.met_twice(rows, lambda batches: (b.column(0).to_numpy().view(np.uint64) for b in batches))
+    assert [h for h in hashes if cells.holds(table, np.array([h], np.uint64))[0]] == hashes[2:4]
