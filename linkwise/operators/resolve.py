@@ -65,7 +65,7 @@ log = logging.getLogger(__name__)
 # A rule key is numbered by its rule and the first row that holds it, which stands in this many bits.
 ROW_BITS = 59
 
-# Two 64-bit hashes of a rule key with different seeds; together they tell keys apart.
+# A 64-bit and a 32-bit hash of a rule key of different kinds; together they tell keys apart.
 DIGEST = ["digest_1", "digest_2"]
 
 # Stands for the loads before all those that are resolved.
@@ -103,11 +103,12 @@ def master_key_index(master: DataFrame) -> DataFrame:
     Under best-link resolution only that row of a key can be chosen, so every
     later join against the master is many-to-one.
     """
-    return (
-        leading_keys(master)
-        .groupBy(*RULE_KEY)
-        .agg(F.min(_link(F.col("EntityId"), F.col("ID"))).alias("m_best"))
-    )
+    return key_entries(master).groupBy(*RULE_KEY).agg(F.min("m_best").alias("m_best"))
+
+
+def key_entries(master: DataFrame) -> DataFrame:
+    """What ``master_key_index`` takes the least of: a row for each key of each master row.  No row is shuffled for it."""
+    return leading_keys(master).select(*RULE_KEY, _link(F.col("EntityId"), F.col("ID")).alias("m_best"))
 
 
 def _key_number(rule_no: Column, row_id: Column) -> Column:
@@ -117,7 +118,7 @@ def _key_number(rule_no: Column, row_id: Column) -> Column:
 
 def digested(keys: DataFrame, *carry: str | Column) -> DataFrame:
     """``carry`` and the digest of each rule key, which takes less room than the key's texts."""
-    return keys.select(*carry, F.xxhash64(*RULE_KEY).alias(DIGEST[0]), F.xxhash64(F.lit(1), *RULE_KEY).alias(DIGEST[1]))
+    return keys.select(*carry, F.xxhash64(*RULE_KEY).alias(DIGEST[0]), F.hash(*RULE_KEY).alias(DIGEST[1]))
 
 
 def key_holders(records: DataFrame, index: DataFrame | None) -> DataFrame:

@@ -4,7 +4,7 @@
 * ``staging``   - every cleansed record of every load;
 * ``links``     - why each version row was linked (best rule and matched row);
 * ``files``     - the source files that each load was read from;
-* ``keys``      - the key index: per pass and rule key, the row that a later record with that key is linked to;
+* ``keys``      - the key index: the rows of each rule key, the least of which a later record with that key is linked to;
 * ``ledger``    - one row per resolved label: ``batch, load_seq,
   first_landed_at, id_high`` (the highest master ID of that load) and the pass
   that wrote it;
@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from linkwise.operators.resolve import master_key_index
+from linkwise.operators.resolve import key_entries
 from linkwise.operators.rules import KEY_COLUMNS, RULE_KEY
 from linkwise.schemas import LANDED_SCHEMA, LEDGER_SCHEMA, MASTER_SCHEMA, STAGING_SCHEMA
 
@@ -116,7 +116,7 @@ class TableStore:
         return self._committed("files", FILES_SCHEMA)
 
     def keys(self) -> DataFrame:
-        """The key index, ``rule_no, k1..k4, m_best``: at most one row for each pass that holds the key, the least of which counts."""
+        """The key index, ``rule_no, k1..k4, m_best``: a key may have several rows, the least of which counts."""
         return self._committed("keys", KEYS_SCHEMA)
 
     def best_keys(self) -> DataFrame:
@@ -188,7 +188,7 @@ class TableStore:
         with ThreadPoolExecutor(len(tables)) as pool:
             list(pool.map(lambda table: write(*table), tables))
         written = self.spark.read.schema(MASTER_SCHEMA).parquet(f"{self.path('master')}/pass={this_pass}")
-        write("keys", KEYS_SCHEMA, master_key_index(written))
+        write("keys", KEYS_SCHEMA, key_entries(written))
         if before_ledger is not None:
             before_ledger()
         # Each load records its own highest ID (null when it wrote no rows); the

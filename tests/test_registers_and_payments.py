@@ -45,6 +45,25 @@ def test_a_small_load_reads_the_index_without_dealing_it_out(spark, store):
     assert "hashpartitioning(rule_no" not in text
 
 
+def test_the_index_of_a_load_is_written_without_a_shuffle(spark):
+    """Rows of one key need not meet: whoever reads the index takes the least of them."""
+    from linkwise.schemas import MASTER_SCHEMA
+    from linkwise.sources.store import KEYS_SCHEMA, TableStore
+    from linkwise.session import work_dir
+    from linkwise.operators.resolve import key_entries
+
+    row = dict.fromkeys(MASTER_SCHEMA.fieldNames()) | {"RelatedID": -1, "first_name": "Ann", "Postcode": "AB1", "load_seq": 1}
+    master = spark.createDataFrame([row | {"ID": i, "EntityId": i} for i in (4, 3, 9)], MASTER_SCHEMA)
+    entries = key_entries(master)
+    assert "Exchange" not in entries._jdf.queryExecution().executedPlan().toString()
+    assert {f.name for f in KEYS_SCHEMA} == set(entries.columns)
+    store = TableStore(spark, work_dir(spark, "index"))
+    nothing = {name: getattr(store, name)() for name in ("staging_with_ids", "links", "files")}
+    loads = spark.createDataFrame([("a", None, 1)], "batch string, first_landed_at timestamp, load_seq long")
+    store.write_loads(loads, master, nothing["staging_with_ids"], nothing["links"], nothing["files"])
+    assert [(r["rule_no"], r["k1"], r["k2"], tuple(r["m_best"])) for r in store.best_keys().collect()] == [(4, "Ann", "AB1", (3, 3))]
+
+
 def test_rule_impact_equals_nine_sequential_rebuilds(spark, store):
     loads = defaultdict(list)
     for r in sorted(store.staging_with_ids().collect(), key=lambda r: r["master_id"]):
